@@ -19,7 +19,9 @@ from starmart.operators import quality as Q
 from starmart.operators import reports as R
 from starmart.operators.keys import with_surrogate_key
 from starmart.operators.typing import accepted, cohort_dimension, typed_projection as _typed_projection, typed_rows
-from starmart.sources.tables import read_seed, read_stage
+from starmart.session import scratch_path
+from starmart.sources.csv_drops import load_drops, read_loaded
+from starmart.sources.tables import read_drops, read_seed, read_stage
 
 
 def _cohorts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -277,3 +279,12 @@ def latest_record_per_entity(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def forms_per_number(spark: SparkSession, data_dir: str) -> DataFrame:
     return R.forms_per_number(_entities(spark, data_dir))
+
+
+# Loading CSV deliveries.
+
+def load_catalogue_csv(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load every delivered file once into a fresh staging folder and read it back."""
+    target = scratch_path(spark, "staging")
+    load_drops(spark, read_drops(spark, data_dir), target)
+    return read_loaded(spark, target)

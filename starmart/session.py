@@ -41,3 +41,31 @@ def scratch_path(spark: SparkSession, name: str) -> str:
     """A fresh folder below the shared checkpoint folder for intermediate tables."""
     base = checkpoint_dir(spark).rstrip("/")
     return f"{base}/{name}-{uuid.uuid4().hex}"
+
+
+def ship_package(spark: SparkSession) -> None:
+    """Make this package importable in the session's Python workers.
+
+    Zips the installed package once per session and adds it with
+    ``addPyFile``, which distributes it to every executor. Needed only by
+    the few operators that run Python code inside tasks.
+    """
+    import os
+    import zipfile
+
+    import starmart
+
+    sc = spark.sparkContext
+    if getattr(sc, "_starmart_shipped", False):
+        return
+    root = os.path.dirname(os.path.abspath(starmart.__file__))
+    folder = tempfile.mkdtemp(prefix="starmart-pkg-")
+    archive = os.path.join(folder, "starmart.zip")
+    with zipfile.ZipFile(archive, "w", zipfile.ZIP_DEFLATED) as z:
+        for here, _, files in os.walk(root):
+            for f in files:
+                if f.endswith(".py"):
+                    full = os.path.join(here, f)
+                    z.write(full, os.path.relpath(full, os.path.dirname(root)))
+    sc.addPyFile(archive)
+    sc._starmart_shipped = True
