@@ -18,6 +18,7 @@ from starmart.operators import model as M
 from starmart.operators import quality as Q
 from starmart.operators import reports as R
 from starmart.operators.keys import with_surrogate_key
+from starmart.plans import pipeline as P
 from starmart.operators.typing import accepted, cohort_dimension, typed_projection as _typed_projection, typed_rows
 from starmart.session import scratch_path
 from starmart.sources.csv_drops import load_drops, read_loaded
@@ -63,7 +64,7 @@ def dim_tag(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def bridge_entity_tag(spark: SparkSession, data_dir: str) -> DataFrame:
-    return M.entity_tags(accepted(_typed(spark, data_dir)))
+    return R.tag_rows(_entities(spark, data_dir)).select("criatura_id", "nombre_habilidad", "es_oculta")
 
 
 def fact_build(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -214,7 +215,7 @@ def category_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def top_tags(spark: SparkSession, data_dir: str) -> DataFrame:
-    return R.top_tags(M.entity_tags(accepted(_typed(spark, data_dir))))
+    return R.top_tags(R.tag_rows(_entities(spark, data_dir)))
 
 
 def size_by_band(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -246,11 +247,11 @@ def flag_class_by_cohort(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def tag_power_summary(spark: SparkSession, data_dir: str) -> DataFrame:
-    return R.tag_power_summary(_entities(spark, data_dir))
+    return R.tag_power_summary(R.tag_rows(_entities(spark, data_dir)))
 
 
 def hidden_tag_share(spark: SparkSession, data_dir: str) -> DataFrame:
-    return R.hidden_tag_share(M.entity_tags(accepted(_typed(spark, data_dir))))
+    return R.hidden_tag_share(R.tag_rows(_entities(spark, data_dir)))
 
 
 def type_pair_counts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -258,7 +259,7 @@ def type_pair_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def tag_cooccurrence(spark: SparkSession, data_dir: str) -> DataFrame:
-    return R.tag_cooccurrence(_entities(spark, data_dir))
+    return R.tag_cooccurrence(R.tag_lists(_entities(spark, data_dir)))
 
 
 def cohort_category_share(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -288,3 +289,79 @@ def load_catalogue_csv(spark: SparkSession, data_dir: str) -> DataFrame:
     target = scratch_path(spark, "staging")
     load_drops(spark, read_drops(spark, data_dir), target)
     return read_loaded(spark, target)
+
+
+# Whole jobs that publish tables.
+
+def build_star_schema(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Build, validate and publish the raw and model layers; row counts read back."""
+    out = scratch_path(spark, "model")
+    counts = P.build_and_publish(spark, read_stage(spark, data_dir), read_seed(spark, data_dir), out,
+                                 with_reports=False)
+    return counts
+
+
+def publish_layers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Publish the three layers with descriptions and read each table back by name."""
+    out = scratch_path(spark, "layers")
+    counts = P.build_and_publish(spark, read_stage(spark, data_dir), read_seed(spark, data_dir), out)
+    names = [r["tabla"] for r in counts.select("tabla").collect()]
+    return P.published_layers(spark, names)
+
+
+def end_to_end_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load the deliveries, rebuild, validate and publish everything."""
+    out = scratch_path(spark, "refresh")
+    return P.refresh(spark, read_stage(spark, data_dir), read_drops(spark, data_dir),
+                     read_seed(spark, data_dir), out)
+
+
+def clustered_write(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write fact and bridge in their clustered layouts; fact rows per generation read back."""
+    tables = P.build_model(spark, read_stage(spark, data_dir), read_seed(spark, data_dir))
+    paths = P.clustered_write(tables[S.FACT_TABLE], tables[S.BRIDGE_TABLE], scratch_path(spark, "clustered"))
+    fact = spark.read.parquet(paths["fact"])
+    return fact.groupBy("generacion_id").agg(F.count(F.lit(1)).alias("filas"))
+
+
+def register_analytics(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Register the SQL views and the per-type summary function."""
+    return P.register_analytics(spark, _entities(spark, data_dir), _cohorts(spark, data_dir))
+
+
+def quality_audit_run(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Run the data-quality script on staging, writing each result as a table."""
+    out = scratch_path(spark, "quality")
+    stage = read_stage(spark, data_dir)
+    typed = typed_rows(stage, _cohorts(spark, data_dir))
+    tables = P.quality_tables(stage, typed)
+    tables["carga.stg_criatura_raw_rellenada"] = Q.fill_blank(stage)
+    paths = {}
+    for name, df in tables.items():
+        paths[name] = f"{out}/{name.replace('.', '/')}"
+        df.write.mode("errorifexists").parquet(paths[name])
+    return _counts_of(spark, paths)
+
+
+def analysis_report_run(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Build the model, then run every report over the written model tables."""
+    out = scratch_path(spark, "analysis")
+    tables = P.build_model(spark, read_stage(spark, data_dir), read_seed(spark, data_dir))
+    _, paths = P.write_version(spark, tables, out)
+    written = P.read_version(spark, paths)
+    entities, tag_rows_, tag_lists_ = P.model_entities(written)
+    reports = P.report_tables(entities, written[S.GENERATION_TABLE], tag_rows_, tag_lists_)
+    report_paths = {}
+    for name, df in reports.items():
+        report_paths[name] = f"{out}/reports/{name.replace('.', '/')}"
+        df.write.mode("errorifexists").parquet(report_paths[name])
+    return _counts_of(spark, report_paths)
+
+
+def _counts_of(spark: SparkSession, paths: dict[str, str]) -> DataFrame:
+    out = None
+    for name, path in paths.items():
+        c = spark.read.parquet(path).agg(F.count(F.lit(1)).alias("total_filas")).select(
+            F.lit(name).alias("tabla"), "total_filas")
+        out = c if out is None else out.unionByName(c)
+    return out

@@ -130,26 +130,11 @@ def tag_dimension(accepted: DataFrame) -> DataFrame:
 
 
 def entity_tags(accepted: DataFrame) -> DataFrame:
-    """Bridge by name: one row per (criatura_id, nombre_habilidad).
+    """Bridge by name: criatura_id, nombre_habilidad, es_oculta (one row per
+    entity and ability, worked out inside each record with no shuffle)."""
+    from starmart.operators.reports import tag_rows
 
-    Worked out inside each record, with no shuffle: the regular list is
-    de-duplicated, the hidden ability is added when not already regular, and
-    es_oculta marks the ability that is only hidden.
-    """
-    regular = F.array_distinct("habilidades")
-    hidden_only = F.when(
-        F.col("oculta").isNotNull() & ~F.array_contains(regular, F.col("oculta")),
-        F.array(F.struct(F.col("oculta").alias("n"), F.lit(True).alias("h"))),
-    ).otherwise(F.array().cast("array<struct<n:string,h:boolean>>"))
-    pairs = F.concat(
-        F.transform(regular, lambda x: F.struct(x.alias("n"), F.lit(False).alias("h"))),
-        hidden_only,
-    )
-    return accepted.select(F.col("raw_id").alias("criatura_id"), F.explode(pairs).alias("p")).select(
-        "criatura_id",
-        F.col("p.n").alias("nombre_habilidad"),
-        F.col("p.h").alias("es_oculta"),
-    )
+    return tag_rows(entity_rows(accepted)).select("criatura_id", "nombre_habilidad", "es_oculta")
 
 
 def bridge_table(tags_by_name: DataFrame, tag_dim: DataFrame) -> DataFrame:

@@ -316,21 +316,37 @@ def forms_per_number(entities: DataFrame) -> DataFrame:
     )
 
 
-# Per-ability reports over the bridge.
-
-def entity_tag_rows(entities: DataFrame) -> DataFrame:
-    """Each entity's distinct abilities (regular or hidden) with its total and
-    generation, built inside each row with no join."""
-    listed = F.concat("habilidades", F.when(F.col("oculta").isNotNull(), F.array("oculta")).otherwise(F.array()))
+# Per-ability reports. They read tag rows: one row per entity and ability
+# with criatura_id, nombre_habilidad, es_oculta, generacion_id and
+# total_estadisticas, built either inside each entity row (``tag_rows``) or
+# from a published bridge.
+
+def _listed(entities: DataFrame) -> Column:
+    hidden = F.when(F.col("oculta").isNotNull(), F.array("oculta")).otherwise(F.array().cast("array<string>"))
+    return F.concat("habilidades", hidden)
+
+
+def tag_rows(entities: DataFrame) -> DataFrame:
+    """Each entity's distinct abilities, regular or hidden, with its total and
+    generation; es_oculta marks an ability that is only hidden. Built inside
+    each row, with no join or shuffle."""
+    regular = F.array_distinct("habilidades")
+    only_hidden = F.when(
+        F.col("oculta").isNotNull() & ~F.array_contains(regular, F.col("oculta")),
+        F.array(F.struct(F.col("oculta").alias("n"), F.lit(True).alias("h"))),
+    ).otherwise(F.array().cast("array<struct<n:string,h:boolean>>"))
+    pairs = F.concat(F.transform(regular, lambda x: F.struct(x.alias("n"), F.lit(False).alias("h"))), only_hidden)
     return entities.select(
-        "criatura_id", "generacion_id", "total_estadisticas",
-        F.explode(F.array_distinct(listed)).alias("nombre_habilidad"),
+        "criatura_id", "generacion_id", "total_estadisticas", F.explode(pairs).alias("p")
+    ).select(
+        "criatura_id", F.col("p.n").alias("nombre_habilidad"), F.col("p.h").alias("es_oculta"),
+        "generacion_id", "total_estadisticas",
     )
 
 
-def tag_power_summary(entities: DataFrame) -> DataFrame:
+def tag_power_summary(tags: DataFrame) -> DataFrame:
     """Per ability: holders, their exact mean total and the highest total."""
-    return entity_tag_rows(entities).groupBy("nombre_habilidad").agg(
+    return tags.groupBy("nombre_habilidad").agg(
         F.count(F.lit(1)).alias("total_criaturas"),
         mean2("total_estadisticas").alias("media_total_estadisticas"),
         F.max("total_estadisticas").alias("max_total_estadisticas"),
@@ -346,14 +362,23 @@ def hidden_tag_share(tags: DataFrame) -> DataFrame:
     return agg.withColumn("porcentaje_oculta", share2(F.col("ocultas"), F.col("total_criaturas")))
 
 
-def tag_pairs(entities: DataFrame) -> DataFrame:
+def tag_lists(entities: DataFrame) -> DataFrame:
+    """criatura_id and the sorted distinct abilities of each entity row."""
+    return entities.select("criatura_id", F.array_sort(F.array_distinct(_listed(entities))).alias("names"))
+
+
+def tag_lists_from_rows(tags: DataFrame) -> DataFrame:
+    """The same lists regrouped from tag rows (one small group per entity)."""
+    return tags.groupBy("criatura_id").agg(F.array_sort(F.collect_set("nombre_habilidad")).alias("names"))
+
+
+def tag_pairs(lists: DataFrame) -> DataFrame:
     """One row per entity and unordered pair of different abilities it holds.
 
     Pairs are formed inside each entity's own ability list, which is bounded
     by the record, never across a group of records.
     """
-    listed = F.concat("habilidades", F.when(F.col("oculta").isNotNull(), F.array("oculta")).otherwise(F.array()))
-    names = F.array_sort(F.array_distinct(listed))
+    names = F.col("names")
     pairs = F.flatten(
         F.transform(
             names,
@@ -363,14 +388,14 @@ def tag_pairs(entities: DataFrame) -> DataFrame:
             ),
         )
     )
-    return entities.select("criatura_id", F.explode(pairs).alias("p")).select(
+    return lists.select("criatura_id", F.explode(pairs).alias("p")).select(
         "criatura_id", F.col("p.a").alias("habilidad_a"), F.col("p.b").alias("habilidad_b")
     )
 
 
-def tag_cooccurrence(entities: DataFrame) -> DataFrame:
+def tag_cooccurrence(lists: DataFrame) -> DataFrame:
     """Pairs of different abilities held together, with the number of holders."""
-    return tag_pairs(entities).groupBy("habilidad_a", "habilidad_b").agg(F.count(F.lit(1)).alias("total_criaturas"))
+    return tag_pairs(lists).groupBy("habilidad_a", "habilidad_b").agg(F.count(F.lit(1)).alias("total_criaturas"))
 
 
 def latest_per_key(entities: DataFrame) -> DataFrame:
