@@ -23,6 +23,7 @@ from starmart.operators.typing import accepted, cohort_dimension, typed_projecti
 from starmart.session import scratch_path
 from starmart.sources.csv_drops import load_drops, read_loaded
 from starmart.sources.tables import read_drops, read_seed, read_stage
+from starmart.streaming import incremental as ST
 
 
 def _cohorts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -365,3 +366,76 @@ def _counts_of(spark: SparkSession, paths: dict[str, str]) -> DataFrame:
             F.lit(name).alias("tabla"), "total_filas")
         out = c if out is None else out.unionByName(c)
     return out
+
+
+# Streaming: each job streams the table, runs to the end of what has
+# arrived and returns the final state read from its sink.
+
+def _stream_run(spark: SparkSession, name: str) -> tuple[str, str]:
+    base = scratch_path(spark, name)
+    return f"{base}/sink", f"{base}/checkpoint"
+
+
+def stream_load_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    sink, ckpt = _stream_run(spark, "stream-load-audit")
+    stream = ST.stage_stream(spark, data_dir, "dex_stage.parquet")
+    ST.run_aggregation(ST.load_audit_stream(stream), sink, ckpt)
+    return ST.current_state(spark, sink, ["dia_carga", "anio_carga"], ["registros_cargados"],
+                            "dia_carga date, anio_carga int, registros_cargados bigint")
+
+
+def stream_quality_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    sink, ckpt = _stream_run(spark, "stream-quality")
+    stream = ST.stage_stream(spark, data_dir, "dex_stage.parquet")
+    ST.run_aggregation(ST.quality_counts_stream(stream), sink, ckpt)
+    cols = ["filas", "nulos_nombre", "nulos_tipo_1", "nulos_generacion", "hp_no_numerico", "total_no_numerico"]
+    return ST.current_state(spark, sink, [], cols, ", ".join(f"{c} bigint" for c in cols))
+
+
+def stream_category_power(spark: SparkSession, data_dir: str) -> DataFrame:
+    sink, ckpt = _stream_run(spark, "stream-category-power")
+    stream = ST.stage_stream(spark, data_dir, "dex_stage.parquet")
+    ST.run_aggregation(ST.category_power_stream(stream, _cohorts(spark, data_dir)), sink, ckpt)
+    values = ["total_criaturas", "media_total_estadisticas", "media_ataque", "media_defensa", "media_velocidad"]
+    return ST.current_state(spark, sink, ["nombre_tipo"], values,
+                            "nombre_tipo string, total_criaturas bigint, media_total_estadisticas decimal(12,2), "
+                            "media_ataque decimal(12,2), media_defensa decimal(12,2), media_velocidad decimal(12,2)")
+
+
+def stream_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    sink, ckpt = _stream_run(spark, "stream-duplicates")
+    stream = ST.stage_stream(spark, data_dir, "dex_stage.parquet")
+    ST.run_aggregation(ST.duplicate_counts_stream(stream), sink, ckpt)
+    state = ST.current_state(spark, sink, ["dex_number", "name"], ["total_repeticiones"],
+                             "dex_number string, name string, total_repeticiones bigint")
+    return state.where(F.col("total_repeticiones") > 1)
+
+
+def stream_first_seen(spark: SparkSession, data_dir: str) -> DataFrame:
+    sink, ckpt = _stream_run(spark, "stream-first-seen")
+    stream = ST.stage_stream(spark, data_dir, "dex_stage.parquet")
+    keys = ["dex_number", "name"]
+    ST.run_batches(stream, ST.first_seen_writer(sink, keys), ckpt)
+    return ST.read_first_seen(spark, sink, keys)
+
+
+def stream_hourly_loads(spark: SparkSession, data_dir: str) -> DataFrame:
+    sink, ckpt = _stream_run(spark, "stream-hourly")
+    stream = ST.stage_stream(spark, data_dir, "dex_stage.parquet")
+    ST.run_aggregation(ST.hourly_loads_stream(stream), sink, ckpt)
+    return ST.current_state(spark, sink, ["ventana_inicio"], ["filas"], "ventana_inicio timestamp_ntz, filas bigint")
+
+
+def stream_daily_band_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    sink, ckpt = _stream_run(spark, "stream-daily-bands")
+    stream = ST.stage_stream(spark, data_dir, "dex_stage.parquet")
+    ST.run_aggregation(ST.daily_band_counts_stream(stream, _cohorts(spark, data_dir)), sink, ckpt)
+    return ST.current_state(spark, sink, ["dia_carga", "nombre_nivel"], ["total_criaturas"],
+                            "dia_carga date, nombre_nivel string, total_criaturas bigint")
+
+
+def stream_ingest_drops(spark: SparkSession, data_dir: str) -> DataFrame:
+    sink, ckpt = _stream_run(spark, "stream-ingest")
+    stream = ST.drops_stream(spark, data_dir, "dex_csv_drops.parquet")
+    ST.run_batches(stream, ST.ingest_writer(sink), ckpt)
+    return ST.read_ingested(spark, sink)
