@@ -14,6 +14,9 @@ from pyspark.sql import functions as F
 
 from starmart import schema as S
 from starmart.operators import constraints as C
+from starmart.operators import estimates as E
+from starmart.operators import graph as G
+from starmart.operators import learning as L
 from starmart.operators import model as M
 from starmart.operators import quality as Q
 from starmart.operators import reports as R
@@ -439,3 +442,91 @@ def stream_ingest_drops(spark: SparkSession, data_dir: str) -> DataFrame:
     stream = ST.drops_stream(spark, data_dir, "dex_csv_drops.parquet")
     ST.run_batches(stream, ST.ingest_writer(sink), ckpt)
     return ST.read_ingested(spark, sink)
+
+
+# Graphs, estimates, samples and models.
+
+def tag_components(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Abilities grouped into families linked by entities holding both.
+
+    Each entity links its abilities as a star from its smallest one, which
+    connects them all with one edge per ability instead of every pair.
+    """
+    ent = _entities(spark, data_dir)
+    lists = R.tag_lists(ent).where(F.size("names") > 1)
+    edges = lists.select(
+        F.col("names")[0].alias("a"),
+        F.explode(F.slice("names", F.lit(2), F.size("names") - 1)).alias("b"),
+    )
+    nodes = R.tag_rows(ent).select(F.col("nombre_habilidad").alias("node"))
+    cc = G.connected_components(edges, nodes)
+    return cc.select(F.col("node").alias("nombre_habilidad"), F.col("component").alias("componente"))
+
+
+def lineage_components(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Entities grouped into families sharing a catalogue number or an
+    evolution chain, each labelled by its smallest criatura_id.
+
+    Every entity links to the smallest entity of its number and of its
+    chain: two edges per entity, however large a family is.
+    """
+    ent = _entities(spark, data_dir).select("criatura_id", "numero_dex", "cadena_evolutiva")
+    by_number = ent.groupBy("numero_dex").agg(F.min("criatura_id").alias("b"))
+    by_chain = ent.where(F.col("cadena_evolutiva").isNotNull()).groupBy("cadena_evolutiva").agg(
+        F.min("criatura_id").alias("b"))
+    e1 = M.join_dimension(ent, by_number, "numero_dex").select(F.col("criatura_id").alias("a"), "b")
+    e2 = M.join_dimension(ent.where(F.col("cadena_evolutiva").isNotNull()), by_chain, "cadena_evolutiva").select(
+        F.col("criatura_id").alias("a"), "b")
+    cc = G.connected_components(e1.unionByName(e2), ent.select(F.col("criatura_id").alias("node")))
+    return cc.select(F.col("node").alias("criatura_id"), F.col("component").alias("familia"))
+
+
+def tag_rank(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Random-walk importance of each ability over the co-occurrence graph."""
+    ent = _entities(spark, data_dir)
+    pairs = R.tag_cooccurrence(R.tag_lists(ent)).select(
+        F.col("habilidad_a").alias("a"), F.col("habilidad_b").alias("b"), F.col("total_criaturas").alias("w"))
+    nodes = R.tag_rows(ent).select(F.col("nombre_habilidad").alias("node"))
+    ranks = G.page_rank(nodes, pairs)
+    return ranks.select(F.col("node").alias("nombre_habilidad"), F.col("score").alias("puntuacion"))
+
+
+def approx_distinct_keys_per_day(spark: SparkSession, data_dir: str) -> DataFrame:
+    return E.approx_distinct_keys_per_day(read_stage(spark, data_dir), ["dex_number", "name"])
+
+
+def approx_distinct_tags_per_cohort(spark: SparkSession, data_dir: str) -> DataFrame:
+    return E.approx_distinct_tags_per_cohort(R.tag_rows(_entities(spark, data_dir)))
+
+
+def approx_top_tags(spark: SparkSession, data_dir: str) -> DataFrame:
+    return E.frequent_tags(R.tag_rows(_entities(spark, data_dir)), 0.01)
+
+
+def approx_total_quantiles_by_category(spark: SparkSession, data_dir: str) -> DataFrame:
+    return E.approx_quantiles(R.type_contributions(_entities(spark, data_dir)), "nombre_tipo", "total_estadisticas")
+
+
+SAMPLE_SEED = 20240101
+
+
+def sample_per_cohort(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A reproducible 1% sample of entities; every generation at the same rate."""
+    ent = _entities(spark, data_dir)
+    return E.bernoulli_sample(ent, "criatura_id", 0.01, SAMPLE_SEED).select(
+        "criatura_id", "generacion_id", "nombre", "total_estadisticas")
+
+
+def stat_profile_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Eight k-means clusters of the standardised six-stat profiles."""
+    return L.stat_profile_clusters(_entities(spark, data_dir), k=8)
+
+
+def legendary_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Train on entities whose raw_id is not a multiple of 5, save the model,
+    and score the held-out ones."""
+    ent = _entities(spark, data_dir)
+    held_out = F.col("criatura_id") % 5 == 0
+    model = L.train_legendary(ent, held_out)
+    model.write().overwrite().save(scratch_path(spark, "legendary-model"))
+    return L.score_legendary(model, ent.where(held_out))
