@@ -214,4 +214,5 @@ def read_ingested(spark: SparkSession, sink: str) -> DataFrame:
             f"{c} string" for c in S.CSV_FIELDS))
     rows = spark.read.parquet(path)
     newest = rows.groupBy("file_path").agg(F.max("received_at").alias("received_at"))
-    return rows.join(newest, ["file_path", "received_at"]).dropDuplicates(["file_path", "record_no"]).select(*cols)
+    # Copies of one delivery taken in different batches give identical rows.
+    return rows.join(newest, ["file_path", "received_at"]).select(*cols).distinct()
