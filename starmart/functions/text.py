@@ -99,3 +99,37 @@ def split_pieces(c: str | Column, separator: str) -> Column:
     """
     parts = F.split(F.coalesce(col(c), F.lit("")), re.escape(separator))
     return F.filter(F.transform(parts, lambda x: F.trim(x)), lambda x: x != "")
+
+
+# The same conversions as SQL text over a column name, for projections that
+# convert many columns at once: one parsed expression list is far cheaper to
+# build than thousands of Column objects.
+
+def q(name: str) -> str:
+    return "`" + name.replace("`", "``") + "`"
+
+
+def clean_text_sql(name: str) -> str:
+    return f"nullif(trim({q(name)}), '')"
+
+
+def parse_int_sql(name: str) -> str:
+    return f"CASE WHEN {q(name)} RLIKE r'{INT_PATTERN}' THEN try_cast({q(name)} AS INT) END"
+
+
+def parse_decimal_sql(name: str, precision: int, scale: int) -> str:
+    return (f"CASE WHEN {q(name)} RLIKE r'{DECIMAL_PATTERN}' "
+            f"THEN try_cast({q(name)} AS DECIMAL({precision},{scale})) END")
+
+
+def parse_flag_sql(name: str, true_words: list[str], false_words: list[str]) -> str:
+    t = ", ".join(f"'{w}'" for w in true_words)
+    f = ", ".join(f"'{w}'" for w in false_words)
+    c = q(name)
+    return (f"CASE WHEN {c} IS NULL THEN false WHEN lower({c}) IN ({t}) THEN true "
+            f"WHEN lower({c}) IN ({f}) THEN false END")
+
+
+def split_pieces_sql(name: str, separator: str) -> str:
+    return (f"filter(transform(split(coalesce({q(name)}, ''), r'{re.escape(separator)}'), x -> trim(x)), "
+            f"x -> x != '')")

@@ -1,7 +1,7 @@
 """Typing and validation of staged records.
 
-One narrow projection turns every staged text field into its model type and
-collects a reason for each failed conversion or broken rule. A record is
+Projections over staging turn every staged text field into its model type
+and collect a reason for each failed conversion or broken rule. A record is
 accepted exactly when it has no reason. Everything is a built-in expression
 evaluated in one pass over staging, plus one broadcast join to the (at most
 nine row) generation dimension.
@@ -14,11 +14,11 @@ from pyspark.sql import functions as F
 
 from starmart import schema as S
 from starmart.functions.text import (
-    clean_text,
-    parse_decimal,
-    parse_flag,
-    parse_int,
-    split_pieces,
+    clean_text_sql,
+    parse_decimal_sql,
+    parse_flag_sql,
+    parse_int_sql,
+    split_pieces_sql,
 )
 
 # Public column order of the typed projection.
@@ -36,22 +36,25 @@ REQUIRED_COLUMNS = [
     "generacion_id", "es_legendario", "es_mitico", "es_bebe",
 ]
 
-# Value rules: (column, rule) with NULL treated as passing.
+# Value rules of the model, as (column, SQL predicate); NULL passes.
+VALUE_RULES = [
+    ("numero_dex", "numero_dex > 0"),
+    ("hp", "hp > 0"),
+    ("ataque", "ataque >= 0"),
+    ("defensa", "defensa >= 0"),
+    ("ataque_especial", "ataque_especial >= 0"),
+    ("defensa_especial", "defensa_especial >= 0"),
+    ("velocidad", "velocidad >= 0"),
+    ("total_estadisticas", "total_estadisticas > 0"),
+    ("altura_m", "altura_m >= 0"),
+    ("peso_kg", "peso_kg >= 0"),
+    ("generacion_id", f"generacion_id BETWEEN {S.GENERATION_MIN} AND {S.GENERATION_MAX}"),
+]
+
+
 def value_rules() -> list[tuple[str, Column]]:
-    c = F.col
-    return [
-        ("numero_dex", c("numero_dex") > 0),
-        ("hp", c("hp") > 0),
-        ("ataque", c("ataque") >= 0),
-        ("defensa", c("defensa") >= 0),
-        ("ataque_especial", c("ataque_especial") >= 0),
-        ("defensa_especial", c("defensa_especial") >= 0),
-        ("velocidad", c("velocidad") >= 0),
-        ("total_estadisticas", c("total_estadisticas") > 0),
-        ("altura_m", c("altura_m") >= 0),
-        ("peso_kg", c("peso_kg") >= 0),
-        ("generacion_id", c("generacion_id").between(S.GENERATION_MIN, S.GENERATION_MAX)),
-    ]
+    """The value rules as Columns."""
+    return [(name, F.expr(rule)) for name, rule in VALUE_RULES]
 
 
 def _reason(cond: Column, text: str) -> Column:
@@ -71,6 +74,10 @@ def cohort_dimension(seed: DataFrame) -> DataFrame:
     )
 
 
+def _case(cond: str, text: str) -> str:
+    return f"CASE WHEN {cond} THEN '{text}' END"
+
+
 def typed_rows(stage: DataFrame, cohorts: DataFrame) -> DataFrame:
     """Every staged record with typed model values, verdict and reasons.
 
@@ -78,75 +85,68 @@ def typed_rows(stage: DataFrame, cohorts: DataFrame) -> DataFrame:
     the cleaned descriptive texts, the ability list (``habilidades``, stripped
     and without empty pieces), the cleaned hidden ability (``oculta``), the
     cleaned evolution chain id and the load time.
+
+    Three projections, so that each field is stripped once and parsed once:
+    clean the text, convert it, then judge the converted values. They are
+    written as SQL expression lists, which the session parses in one call.
     """
-    cleaned = {c: clean_text(F.col(c)) for c in S.CSV_FIELDS}
-    cols: dict[str, Column] = {}
-    reasons: list[Column] = []
+    needed = [c for c in S.CSV_FIELDS if c not in ("base_experience", "capture_rate", "base_happiness", "abilities")]
+
+    def t(c: str) -> str:
+        return f"s_{c}"
 
+    cleaned = stage.selectExpr(
+        "raw_id", "fecha_carga",
+        *[f"{clean_text_sql(c)} AS {t(c)}" for c in needed],
+        f"{split_pieces_sql('abilities', S.ABILITY_SEPARATOR)} AS habilidades",
+    )
+
+    parsed: list[str] = []
+    reasons: list[str] = []
     for staged, model in S.INT_FIELDS:
-        v = parse_int(cleaned[staged])
-        cols[model] = v
-        reasons.append(_reason(cleaned[staged].isNotNull() & v.isNull(), f"{model}: entero no valido"))
+        parsed.append(f"{parse_int_sql(t(staged))} AS {model}")
+        reasons.append(_case(f"{t(staged)} IS NOT NULL AND {model} IS NULL", f"{model}: entero no valido"))
     for staged, model, p, s in S.DECIMAL_FIELDS:
-        v = parse_decimal(cleaned[staged], p, s)
-        cols[model] = v
-        reasons.append(_reason(cleaned[staged].isNotNull() & v.isNull(), f"{model}: decimal no valido"))
+        parsed.append(f"{parse_decimal_sql(t(staged), p, s)} AS {model}")
+        reasons.append(_case(f"{t(staged)} IS NOT NULL AND {model} IS NULL", f"{model}: decimal no valido"))
     for staged, model in S.FLAG_FIELDS:
-        v = parse_flag(cleaned[staged], S.TRUE_WORDS, S.FALSE_WORDS)
-        cols[model] = v
-        reasons.append(_reason(v.isNull(), f"{model}: indicador no valido"))
-    cols["nombre"] = cleaned["name"]
-    cols["tipo_1"] = cleaned["type_1"]
-    cols["tipo_2"] = cleaned["type_2"]
-
-    for model in REQUIRED_COLUMNS:
-        if model.startswith("es_"):
-            continue  # flags default to false; an unknown word is reported above
-        reasons.append(_reason(cols[model].isNull(), f"{model}: obligatorio"))
-
-    staged_text = stage.select(
-        "raw_id",
-        *[cols[m].alias(m) for m in [
-            "numero_dex", "nombre", "tipo_1", "tipo_2", "hp", "ataque", "defensa",
-            "ataque_especial", "defensa_especial", "velocidad", "total_estadisticas",
-            "altura_m", "peso_kg", "generacion_id", "es_legendario", "es_mitico", "es_bebe",
-        ]],
-        F.array_compact(F.array(*reasons)).alias("_parse_reasons"),
-        *[F.length(cleaned[c]).alias(f"_len_{c}") for c in S.TEXT_LIMITS],
-        split_pieces("abilities", S.ABILITY_SEPARATOR).alias("habilidades"),
-        cleaned["hidden_ability"].alias("oculta"),
-        *[cleaned[st].alias(m) for st, m in S.DESCRIPTIVE_FIELDS],
-        cleaned["evolution_chain_id"].alias("cadena_evolutiva"),
-        F.col("fecha_carga"),
+        parsed.append(f"{parse_flag_sql(t(staged), S.TRUE_WORDS, S.FALSE_WORDS)} AS {model}")
+        reasons.append(_case(f"{model} IS NULL", f"{model}: indicador no valido"))
+    renamed = {"name": "nombre", "type_1": "tipo_1", "type_2": "tipo_2"}
+    typed = cleaned.selectExpr(
+        "raw_id", "fecha_carga", "habilidades",
+        *[t(c) for c in needed],
+        *[f"{t(st)} AS {m}" for st, m in renamed.items()],
+        *parsed,
     )
 
-    # The generation dimension has at most nine rows: a proven bound.
-    known = cohorts.select(F.col("generacion_id").alias("_gen"), F.lit(True).alias("_known"))
-    joined = staged_text.join(F.broadcast(known), staged_text["generacion_id"] == known["_gen"], "left")
-
-    rule_reasons = [
-        _reason(~F.coalesce(rule, F.lit(True)), f"{model}: fuera de rango")
-        for model, rule in value_rules()
-    ]
-    width_reasons = [
-        _reason(F.col(f"_len_{c}") > limit, f"{c}: demasiado largo")
-        for c, limit in S.TEXT_LIMITS.items()
-    ]
-    width_reasons.append(_reason(
-        F.exists("habilidades", lambda x: F.length(x) > S.ABILITY_LIMIT)
-        | (F.length("oculta") > S.ABILITY_LIMIT),
+    for model in REQUIRED_COLUMNS:
+        if not model.startswith("es_"):  # a flag defaults to false; an unknown word is reported above
+            reasons.append(_case(f"{model} IS NULL", f"{model}: obligatorio"))
+    reasons += [_case(f"NOT coalesce({rule}, true)", f"{model}: fuera de rango") for model, rule in VALUE_RULES]
+    reasons += [_case(f"length({t(c)}) > {limit}", f"{c}: demasiado largo") for c, limit in S.TEXT_LIMITS.items()]
+    reasons.append(_case(
+        f"exists(habilidades, x -> length(x) > {S.ABILITY_LIMIT}) OR length({t('hidden_ability')}) > {S.ABILITY_LIMIT}",
         "abilities: demasiado largo",
     ))
-    fk_reason = _reason(
-        F.col("generacion_id").isNotNull() & F.col("_known").isNull(),
-        "generacion_id: sin generacion",
-    )
-    motivos = F.concat(
-        F.col("_parse_reasons"),
-        F.array_compact(F.array(*rule_reasons, *width_reasons, fk_reason)),
+    reasons.append(_case("generacion_id IS NOT NULL AND _known IS NULL", "generacion_id: sin generacion"))
+
+    # The generation dimension has at most nine rows: a proven bound.
+    known = cohorts.selectExpr("generacion_id AS _gen", "true AS _known")
+    joined = typed.join(F.broadcast(known), typed["generacion_id"] == known["_gen"], "left")
+    out = joined.selectExpr(
+        "raw_id",
+        "numero_dex", "nombre", "tipo_1", "tipo_2", "hp", "ataque", "defensa", "ataque_especial",
+        "defensa_especial", "velocidad", "total_estadisticas", "altura_m", "peso_kg", "generacion_id",
+        "es_legendario", "es_mitico", "es_bebe",
+        f"array_compact(array({', '.join(reasons)})) AS motivos",
+        "habilidades",
+        f"{t('hidden_ability')} AS oculta",
+        *[f"{t(st)} AS {m}" for st, m in S.DESCRIPTIVE_FIELDS],
+        f"{t('evolution_chain_id')} AS cadena_evolutiva",
+        "fecha_carga",
     )
-    out = joined.withColumn("motivos", motivos).withColumn("aceptada", F.size("motivos") == 0)
-    return out.drop("_parse_reasons", "_gen", "_known", *[f"_len_{c}" for c in S.TEXT_LIMITS])
+    return out.withColumn("aceptada", F.size("motivos") == 0)
 
 
 def typed_projection(typed: DataFrame) -> DataFrame:
