@@ -25,7 +25,8 @@ from starmart.plans import pipeline as P
 from starmart.operators.typing import accepted, cohort_dimension, typed_projection as _typed_projection, typed_rows
 from starmart.session import scratch_path
 from starmart.sources.csv_drops import load_drops, read_loaded
-from starmart.sources.tables import read_drops, read_seed, read_stage
+from starmart.sources.csv_drops import quarantine_by_file as quarantine_by_file_at
+from starmart.sources.tables import read_drops, read_seed, read_stage, spread
 from starmart.streaming import incremental as ST
 
 
@@ -34,7 +35,8 @@ def _cohorts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _typed(spark: SparkSession, data_dir: str) -> DataFrame:
-    return typed_rows(read_stage(spark, data_dir), _cohorts(spark, data_dir))
+    # Typing is the CPU-heavy step: spread a scan with too few splits first.
+    return typed_rows(spread(read_stage(spark, data_dir), "raw_id"), _cohorts(spark, data_dir))
 
 
 def _entities(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -530,3 +532,15 @@ def legendary_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
     model = L.train_legendary(ent, held_out)
     model.write().overwrite().save(scratch_path(spark, "legendary-model"))
     return L.score_legendary(model, ent.where(held_out))
+
+
+def stat_total_mismatch(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Accepted entities whose stated total differs from the sum of their six stats."""
+    return Q.stat_total_mismatch(_entities(spark, data_dir))
+
+
+def quarantine_by_file(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load the deliveries into a fresh folder and count rejected records per file and reason."""
+    target = scratch_path(spark, "staging")
+    load_drops(spark, read_drops(spark, data_dir), target)
+    return quarantine_by_file_at(spark, target)

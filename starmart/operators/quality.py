@@ -114,3 +114,17 @@ def out_of_range_rows(stage: DataFrame) -> DataFrame:
     return stage.where(hit).select(
         "raw_id", "name", "hp", "attack", "defense", "base_stat_total", "height_m", "weight_kg"
     )
+
+
+def stat_total_mismatch(entities: DataFrame) -> DataFrame:
+    """Accepted entities whose stated total is not the sum of their six
+    stats, with the difference. The model keeps the stated total; this
+    report shows where it disagrees."""
+    stats = ["hp", "ataque", "defensa", "ataque_especial", "defensa_especial", "velocidad"]
+    six = F.lit(0).cast("bigint")
+    for c in stats:
+        six = six + F.col(c).cast("bigint")
+    return entities.where(six != F.col("total_estadisticas")).select(
+        "criatura_id", "nombre", "total_estadisticas", six.alias("suma_estadisticas"),
+        (F.col("total_estadisticas") - six).alias("diferencia"),
+    )

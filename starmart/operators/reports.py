@@ -126,10 +126,9 @@ def above_mean(entities: DataFrame) -> DataFrame:
     ``total * n > sum`` compares in exact integer arithmetic; the one-row
     aggregate is a scalar subquery computed once.
     """
-    stats = entities.agg(F.sum(F.col("total_estadisticas").cast("decimal(38,0)")).alias("s"), F.count(F.lit(1)).alias("n"))
-    s = stats.select("s").scalar()
-    n = stats.select("n").scalar()
-    above = F.col("total_estadisticas").cast("decimal(38,0)") * n > s
+    stats = entities.agg(F.struct(
+        F.sum(F.col("total_estadisticas").cast("decimal(38,0)")).alias("s"), F.count(F.lit(1)).alias("n"))).scalar()
+    above = F.col("total_estadisticas").cast("decimal(38,0)") * stats["n"] > stats["s"]
     return (
         entities.where(above)
         .select("criatura_id", "nombre", "total_estadisticas")

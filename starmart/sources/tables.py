@@ -8,6 +8,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from starmart import schema as S
+
 
 def table_path(data_dir: str, name: str) -> str:
     return f"{data_dir.rstrip('/')}/{name}.parquet"
@@ -26,7 +28,7 @@ def spread(df: DataFrame, key: str) -> DataFrame:
 
 def read_stage(spark: SparkSession, data_dir: str) -> DataFrame:
     """Staged catalogue records: raw_id, the 31 text fields and fecha_carga."""
-    return spread(spark.read.parquet(table_path(data_dir, "dex_stage")), "raw_id")
+    return spark.read.schema(S.STAGE_SCHEMA).parquet(table_path(data_dir, "dex_stage"))
 
 
 def read_seed(spark: SparkSession, data_dir: str) -> DataFrame:
