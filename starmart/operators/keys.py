@@ -55,7 +55,7 @@ def rank_in_groups(df: DataFrame, group: list[str], order: str, name: str, block
     inside each (group, block) and shifted by the row counts of the group's
     earlier blocks. Group keys compare NULL-equal, as in GROUP BY.
     """
-    blk = F.floor(F.col(order) / F.lit(block)).cast("bigint")
+    blk = F.expr(f"`{order}` div {int(block)}")
     keyed = df.withColumn("_blk", blk)
     inside = Window.partitionBy(*group, "_blk").orderBy(order)
     local = keyed.withColumn("_pos", F.row_number().over(inside))

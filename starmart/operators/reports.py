@@ -123,19 +123,23 @@ def single_vs_dual(entities: DataFrame) -> DataFrame:
 def above_mean(entities: DataFrame) -> DataFrame:
     """Entities strictly above the unrounded mean total of all entities.
 
-    ``total * n > sum`` compares in exact integer arithmetic; the one-row
-    aggregate is a scalar subquery computed once.
+    Totals are integers, so ``total > sum / n`` exactly when
+    ``total > floor(sum / n)``: one exact integral threshold, computed once
+    as a scalar subquery over an exact decimal sum.
     """
-    stats = entities.agg(F.struct(
-        F.sum(F.col("total_estadisticas").cast("decimal(38,0)")).alias("s"), F.count(F.lit(1)).alias("n"))).scalar()
-    above = F.col("total_estadisticas").cast("decimal(38,0)") * stats["n"] > stats["s"]
+    threshold = entities.agg(_floor_mean("total_estadisticas")).scalar()
     return (
-        entities.where(above)
+        entities.where(F.col("total_estadisticas") > threshold)
         .select("criatura_id", "nombre", "total_estadisticas")
         .orderBy(F.col("total_estadisticas").desc(), "nombre", "criatura_id")
     )
 
 
+def _floor_mean(c: str) -> Column:
+    """floor(sum / count) of an integer column, exact; NULL without rows."""
+    return F.expr(f"sum(cast(`{c}` AS DECIMAL(38,0))) div nullif(count(`{c}`), 0)")
+
+
 def top_ranked(entities: DataFrame, by: str, k: int, rank_name: str) -> DataFrame:
     """Entities ranked by total (descending, ties share a rank) within ``by``,
     keeping ranks up to ``k``. Spark plans the rank filter as a group limit
@@ -293,14 +297,13 @@ def type_pair_counts(entities: DataFrame) -> DataFrame:
 def above_cohort_mean(entities: DataFrame) -> DataFrame:
     """Entities strictly above the unrounded mean total of their generation.
 
-    The per-generation sums have one row per generation, at most nine by the
-    model's rules, so they are broadcast back to the entities.
+    As in ``above_mean`` the comparison uses the exact integral threshold
+    floor(sum / n) per generation. That table has one row per generation, at
+    most nine by the model's rules, so it is broadcast back to the entities.
     """
-    stats = entities.groupBy("generacion_id").agg(
-        F.sum(F.col("total_estadisticas").cast("decimal(38,0)")).alias("_s"), F.count(F.lit(1)).alias("_n")
-    )
-    joined = entities.join(F.broadcast(stats), "generacion_id")
-    return joined.where(F.col("total_estadisticas").cast("decimal(38,0)") * F.col("_n") > F.col("_s")).select(
+    thresholds = entities.groupBy("generacion_id").agg(_floor_mean("total_estadisticas").alias("_floor"))
+    joined = entities.join(F.broadcast(thresholds), "generacion_id")
+    return joined.where(F.col("total_estadisticas") > F.col("_floor")).select(
         "criatura_id", "generacion_id", "nombre", "total_estadisticas"
     )
 

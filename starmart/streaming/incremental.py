@@ -197,11 +197,12 @@ def ingest_writer(sink: str) -> Callable[[DataFrame, int], None]:
                 F.col("file_path").alias("_p"), F.col("received_at").alias("_t")).distinct()
             latest = latest.join(taken, (latest["file_path"] == taken["_p"]) & (latest["received_at"] == taken["_t"]),
                                  "left_anti")
-        records = parse_deliveries(latest)
+        records = parse_deliveries(latest).persist()
         records.where("valido").drop("valido", "motivo").write.mode("overwrite").parquet(
             f"{taken_path}/batch={batch_id}")
         records.where(~F.col("valido")).select("file_path", "received_at", "record_no", "motivo").write.mode(
             "overwrite").parquet(f"{sink}/quarantine/batch={batch_id}")
+        records.unpersist()
     return write
 
 
