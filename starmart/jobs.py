@@ -356,7 +356,8 @@ def analysis_report_run(spark: SparkSession, data_dir: str) -> DataFrame:
     _, paths = P.write_version(spark, tables, out)
     written = P.read_version(spark, paths)
     entities, tag_rows_, tag_lists_ = P.model_entities(written)
-    reports = P.report_tables(entities, written[S.GENERATION_TABLE], tag_rows_, tag_lists_)
+    stamped = P.with_staged_times(entities, written[S.STAGE_TABLE])
+    reports = P.report_tables(entities, written[S.GENERATION_TABLE], tag_rows_, tag_lists_, stamped=stamped)
     report_paths = {}
     for name, df in reports.items():
         report_paths[name] = f"{out}/reports/{name.replace('.', '/')}"

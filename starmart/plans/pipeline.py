@@ -177,7 +177,7 @@ def row_counts(spark: SparkSession, names: list[str]) -> DataFrame:
 
 
 def report_tables(entities: DataFrame, cohorts: DataFrame, tag_rows: DataFrame, tag_lists: DataFrame,
-                  category: str = "Dragon") -> dict[str, DataFrame]:
+                  category: str = "Dragon", stamped: DataFrame | None = None) -> dict[str, DataFrame]:
     """The two summaries and twelve questions, plus the per-generation and
     per-ability reports, keyed by their analysis-layer table names."""
     by_cat = R.power_by_category(entities)
@@ -207,7 +207,7 @@ def report_tables(entities: DataFrame, cohorts: DataFrame, tag_rows: DataFrame,
         "analisis.top_por_tipo": R.top_ranked_per_category(entities),
         "analisis.sobre_media_generacion": R.above_cohort_mean(entities),
         "analisis.formas_por_numero": R.forms_per_number(entities),
-        "analisis.catalogo_vigente": R.latest_per_key(entities),
+        "analisis.catalogo_vigente": R.latest_per_key(stamped if stamped is not None else entities),
     }
 
 
@@ -230,7 +230,9 @@ def model_entities(t: dict[str, DataFrame]) -> tuple[DataFrame, DataFrame, DataF
 
     The fact joins its small dimensions by broadcast (types, generations,
     bands) and the entity dimension, which is as large as the fact, on its
-    unique key. The bridge joins the ability dimension and the fact.
+    unique key. The bridge joins the ability dimension and the fact. The
+    entity rows carry the fact's own load stamp; ``with_staged_times`` adds
+    each record's staged load time where a report needs it.
     """
     fact, ent = t[S.FACT_TABLE], t[S.ENTITY_TABLE]
     types = t[S.TYPE_TABLE]
@@ -252,6 +254,13 @@ def model_entities(t: dict[str, DataFrame]) -> tuple[DataFrame, DataFrame, DataF
     return entities, tags, R.tag_lists_from_rows(tags)
 
 
+def with_staged_times(entities: DataFrame, stage: DataFrame) -> DataFrame:
+    """Entity rows with fecha_carga replaced by their staged record's load
+    time (a join on the unique staged id)."""
+    times = stage.select(F.col("raw_id").alias("criatura_id"), "fecha_carga")
+    return entities.drop("fecha_carga").join(times, "criatura_id")
+
+
 def build_and_publish(spark: SparkSession, stage: DataFrame, seed: DataFrame, out: str,
                       loaded_at: dt.datetime | None = None, with_reports: bool = True) -> DataFrame:
     """Build, write, validate and publish the three layers; returns the
@@ -264,7 +273,8 @@ def build_and_publish(spark: SparkSession, stage: DataFrame, seed: DataFrame, ou
     if with_reports:
         entities, tag_rows_, tag_lists_ = model_entities(written)
         cohorts = written[S.GENERATION_TABLE]
-        reports = report_tables(entities, cohorts, tag_rows_, tag_lists_)
+        stamped = with_staged_times(entities, written[S.STAGE_TABLE])
+        reports = report_tables(entities, cohorts, tag_rows_, tag_lists_, stamped=stamped)
         typed = typed_rows(written[S.STAGE_TABLE], cohorts)
         reports.update(quality_tables(written[S.STAGE_TABLE], typed))
         for name, df in reports.items():
