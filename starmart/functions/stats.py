@@ -30,11 +30,6 @@ def mean2(c: str | Column) -> Column:
     return F.round(exact_sum(x) / F.count(x), 2).cast(MEAN_TYPE)
 
 
-def mean2_from(total: Column, n: Column) -> Column:
-    """mean2 from a pre-aggregated exact sum and a count (NULL when n is 0)."""
-    return F.round(total / F.when(n > 0, n.cast(T.DecimalType(20, 0))), 2).cast(MEAN_TYPE)
-
-
 def share2(part: Column, whole: Column) -> Column:
     """100 * part / whole, exact, rounded half away from zero to two places."""
     return F.round(

@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from starmart import schema as S
-from starmart.functions.stats import exact_sum, mean2, mean2_from, share2
+from starmart.functions.stats import mean2, share2
 
 
 def _order_desc_nulls_last(c: str) -> Column:

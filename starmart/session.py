@@ -67,5 +67,13 @@ def ship_package(spark: SparkSession) -> None:
                 if f.endswith(".py"):
                     full = os.path.join(here, f)
                     z.write(full, os.path.relpath(full, os.path.dirname(root)))
+    if not sc.master.startswith("local"):
+        # Executors fetch the archive from the shared folder, not from a
+        # folder that exists only on the driver's machine.
+        shared = f"{checkpoint_dir(spark).rstrip('/')}/packages/{uuid.uuid4().hex}/starmart.zip"
+        jvm = sc._jvm
+        dst = jvm.org.apache.hadoop.fs.Path(shared)
+        dst.getFileSystem(sc._jsc.hadoopConfiguration()).copyFromLocalFile(jvm.org.apache.hadoop.fs.Path(archive), dst)
+        archive = shared
     sc.addPyFile(archive)
     sc._starmart_shipped = True
