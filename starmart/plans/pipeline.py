@@ -106,13 +106,21 @@ def model_violations(t: dict[str, DataFrame]) -> dict[str, DataFrame]:
 
 
 def validate(tables: dict[str, DataFrame]) -> None:
-    """Raise IntegrityError naming every check with violations."""
-    failed = {}
+    """Raise IntegrityError naming every check with violations.
+
+    All checks run as one job: each violation frame becomes (check, detail)
+    rows, and one grouped count returns a row per failing check with its
+    number of violations and one example.
+    """
+    checks = None
     for name, v in model_violations(tables).items():
-        if not v.isEmpty():
-            failed[name] = v.limit(5).collect()
+        rows = v.select(F.lit(name).alias("check"), F.to_json(F.struct(*v.columns)).alias("detail"))
+        checks = rows if checks is None else checks.unionByName(rows)
+    failed = checks.groupBy("check").agg(
+        F.count(F.lit(1)).alias("violations"), F.min("detail").alias("example")).collect()
     if failed:
-        raise IntegrityError(f"model breaks {sorted(failed)}: {failed}")
+        summary = {r["check"]: (r["violations"], r["example"]) for r in failed}
+        raise IntegrityError(f"model breaks {sorted(summary)}: {summary}")
 
 
 def _table_dir(version_dir: str, name: str) -> str:
