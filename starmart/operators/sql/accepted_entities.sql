@@ -47,7 +47,7 @@ typed_rows AS (
          WHEN lower(s_baby) IN ('f', 'false', 'n', 'no', '0') THEN false END AS es_bebe
   FROM cleaned c
 ),
-judged AS (
+verdicts AS (
   SELECT t.*, COALESCE(
         numero_dex > 0
     AND s_name IS NOT NULL AND length(s_name) <= 120
@@ -75,7 +75,7 @@ accepted_entities AS (
     hp, ataque, defensa, ataque_especial, defensa_especial, velocidad, total_estadisticas, altura_m, peso_kg,
     es_legendario, es_mitico, es_bebe, habilidades, s_hidden AS oculta, s_chain AS cadena_evolutiva,
     fecha_carga, s_color, s_shape, s_egg, s_habitat, s_growth, s_genus, s_flavor, s_sprite
-  FROM judged WHERE aceptada
+  FROM verdicts WHERE aceptada
 ),
 entity_tags AS (
   SELECT criatura_id, n AS nombre_habilidad, false AS es_oculta, generacion_id, total_estadisticas

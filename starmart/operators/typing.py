@@ -87,7 +87,7 @@ def typed_rows(stage: DataFrame, cohorts: DataFrame) -> DataFrame:
     cleaned evolution chain id and the load time.
 
     Three projections, so that each field is stripped once and parsed once:
-    clean the text, convert it, then judge the converted values. They are
+    clean the text, convert it, then check the converted values. They are
     written as SQL expression lists, which the session parses in one call.
     """
     needed = [c for c in S.CSV_FIELDS if c not in ("base_experience", "capture_rate", "base_happiness", "abilities")]

@@ -1,5 +1,6 @@
 """CSV deliveries: record splitting, latest delivery per path, raw ids and
-reruns that load nothing twice."""
+reruns that load nothing twice. All CSV text built here is made up for the
+tests, malformed records included."""
 
 from __future__ import annotations
 

@@ -1,4 +1,5 @@
-"""Edge cases of typing, exact means, digit and range checks."""
+"""Edge cases of typing, exact means, digit and range checks. The staged
+values are made up for the tests, including the deliberately malformed ones."""
 
 from __future__ import annotations
 

@@ -31,7 +31,7 @@ def test_typed_values_and_verdicts(spark, odd):
     got = jobs.typed_projection(spark, odd)
     sql = _shared("SELECT raw_id, numero_dex, s_name, s_type_1, s_type_2, hp, ataque, defensa, ataque_especial, "
                   "defensa_especial, velocidad, total_estadisticas, altura_m, peso_kg, generacion_id, es_legendario, "
-                  "es_mitico, es_bebe, aceptada FROM judged")
+                  "es_mitico, es_bebe, aceptada FROM verdicts")
     assert diff(got.select(*TYPED_VALUES).collect(), duck(odd).execute(sql).fetchall()) == ""
     assert got.where(F.col("aceptada") != (F.size("motivos") == 0)).isEmpty()
 
