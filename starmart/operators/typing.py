@@ -57,10 +57,6 @@ def value_rules() -> list[tuple[str, Column]]:
     return [(name, F.expr(rule)) for name, rule in VALUE_RULES]
 
 
-def _reason(cond: Column, text: str) -> Column:
-    return F.when(cond, F.lit(text))
-
-
 def cohort_dimension(seed: DataFrame) -> DataFrame:
     """Generation dimension: seed rows inside the allowed id range and name widths."""
     return seed.where(
