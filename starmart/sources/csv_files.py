@@ -6,6 +6,9 @@ inference. An empty unquoted field is NULL and a quoted empty field stays
 ''. ``multiLine`` keeps newlines inside quoted fields, at the price of
 reading each file as one split; turn it off for files known to have none.
 Records that do not fit the schema are returned apart, with their text.
+
+Spark's reader rewrites a line break inside a quoted field to the file's
+line separator; ``sources.csv_drops`` keeps such text byte for byte.
 """
 
 from __future__ import annotations
@@ -49,19 +52,26 @@ def read_catalogue_files(spark: SparkSession, path: str, multiline: bool = True)
         "_pos", F.monotonically_increasing_id())
 
 
+def stamp_load(spark: SparkSession, records: DataFrame, order: list, loaded_at: dt.datetime | None = None,
+               first_id: int = 1) -> DataFrame:
+    """Staging rows: ``raw_id`` numbered from ``first_id`` in ``order`` (a
+    total order), the 31 text fields and the load time ``fecha_carga``."""
+    loaded_at = loaded_at or dt.datetime.now()
+    numbered = ordered_row_number(spark, records, order, "raw_id", start=first_id)
+    return numbered.select(
+        "raw_id", *S.CSV_FIELDS, F.lit(loaded_at).cast(T.TimestampNTZType()).alias("fecha_carga"))
+
+
 def stage_catalogue_files(spark: SparkSession, path: str, loaded_at: dt.datetime | None = None,
                           first_id: int = 1, multiline: bool = True) -> tuple[DataFrame, DataFrame]:
     """(staged, rejected): staged rows numbered from ``first_id`` by file
     path and position, stamped with the load time; rejected rows with their
     file and text."""
-    loaded_at = loaded_at or dt.datetime.now()
     checkpoint_dir(spark)
     # Parse each file once; the good and the bad records both come from the
     # saved result (Spark will not query the bad-record column of raw files alone).
     records = read_catalogue_files(spark, path, multiline).checkpoint(eager=True)
     good = records.where(F.col("_corrupt").isNull()).drop("_corrupt")
-    numbered = ordered_row_number(spark, good, [F.col("file_path"), F.col("_pos")], "raw_id", start=first_id)
-    staged = numbered.select(
-        "raw_id", *S.CSV_FIELDS, F.lit(loaded_at).cast(T.TimestampNTZType()).alias("fecha_carga"))
+    staged = stamp_load(spark, good, [F.col("file_path"), F.col("_pos")], loaded_at, first_id)
     rejected = records.where(F.col("_corrupt").isNotNull()).select("file_path", F.col("_corrupt").alias("registro"))
     return staged, rejected
