@@ -108,3 +108,17 @@ def test_stage_files_from_a_folder(spark, scratch):
     assert rows[0]["name"] == 'Zed, the "first"' and rows[1]["name"] == "two\nlines"
     assert rows[1]["type_2"] == "" and rows[0]["base_experience"] == "v11"
     assert rejected.count() == 1
+
+
+def test_uncommitted_load_is_ignored_and_redone(spark, scratch):
+    """Records written by a load that stopped before its manifest entry are
+    not staging rows; the next run loads the file again, once."""
+    t0 = dt.datetime(2025, 1, 1, 10, 0, 0)
+    drops = spark.createDataFrame([("a.csv", t0, "\n".join([HEADER, ",".join(_record(1))]))], S.DROPS_SCHEMA)
+    target = f"{scratch}/staging"
+    orphan = spark.createDataFrame([(1, "a.csv", 1)], "raw_id bigint, file_path string, record_no int")
+    orphan.write.parquet(f"{target}/records/load_id=stopped")
+    assert read_loaded(spark, target).count() == 0
+    load_drops(spark, drops, target, loaded_at=t0)
+    rows = read_loaded(spark, target).collect()
+    assert [(r["file_path"], r["record_no"]) for r in rows] == [("a.csv", 1)]

@@ -32,12 +32,16 @@ def test_publish_and_rerun_give_identical_tables(spark, sf0001, scratch):
 def test_invalid_model_is_not_published(spark, scratch):
     stage = spark.createDataFrame(stage_rows(), S.STAGE_SCHEMA)
     seed = spark.createDataFrame(seed_rows(), S.SEED_SCHEMA)
+    P.build_and_publish(spark, stage, seed, scratch, with_reports=False)
+    before = sorted(spark.table(S.FACT_TABLE).drop("fecha_carga").collect())
     tables = P.build_model(spark, stage, seed)
     # Break the fact: a type id that the type dimension does not have.
     tables[S.FACT_TABLE] = tables[S.FACT_TABLE].withColumn("tipo_1_id", F.lit(999).cast("bigint"))
     _, paths = P.write_version(spark, tables, scratch)
     with pytest.raises(P.IntegrityError):
         P.validate(P.read_version(spark, paths))
+    # The earlier version stays published.
+    assert sorted(spark.table(S.FACT_TABLE).drop("fecha_carga").collect()) == before
 
 
 def test_registered_sql_objects(spark, sf0001):

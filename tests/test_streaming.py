@@ -80,3 +80,27 @@ def test_ingest_stream_takes_latest_delivery(spark, sf001, scratch):
     batch = jobs.load_catalogue_csv(spark, sf001).drop("raw_id", "fecha_carga")
     assert got.count() == batch.count()
     assert got.exceptAll(batch).isEmpty()
+
+
+def test_restart_after_new_files_arrive(spark, sf001, scratch):
+    """Stop after part of the table has arrived, then restart when the rest
+    lands: the final state equals the batch answer, nothing counted twice."""
+    stage = read_stage(spark, sf001)
+    parts = f"{scratch}/parts"
+    _split(spark, stage, parts, 4, "raw_id")
+    src = f"{scratch}/src"
+    os.makedirs(src)
+    sink, ckpt = f"{scratch}/audit", f"{scratch}/audit-ckpt"
+    first_sink, first_ckpt = f"{scratch}/first", f"{scratch}/first-ckpt"
+    keys = ["dex_number", "name"]
+    for wave in ([0, 1], [2, 3]):
+        for i in wave:
+            os.replace(f"{parts}/chunk-{i:03d}.parquet", f"{src}/chunk-{i:03d}.parquet")
+        ST.run_aggregation(ST.load_audit_stream(ST.stage_stream(spark, src)), sink, ckpt)
+        ST.run_batches(ST.stage_stream(spark, src), ST.first_seen_writer(first_sink, keys), first_ckpt)
+    got = ST.current_state(spark, sink, ["dia_carga", "anio_carga"], ["registros_cargados"], "x int")
+    expected = Q.load_audit(stage)
+    assert got.exceptAll(expected).isEmpty() and expected.exceptAll(got).isEmpty()
+    first = ST.read_first_seen(spark, first_sink, keys)
+    exp_first = Q.first_occurrence_rows(stage)
+    assert first.exceptAll(exp_first).isEmpty() and exp_first.exceptAll(first).isEmpty()
