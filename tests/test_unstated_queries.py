@@ -153,3 +153,13 @@ def test_tag_rank_matches_dense_power_iteration(spark, sf0001):
     for _ in range(1000):
         s = 0.15 / n + 0.85 * (s @ P + s[out == 0].sum() / n)
     assert max(abs(ranks[k] - s[idx[k]]) for k in names) < 1e-9
+
+
+def test_merging_loads_equals_recomputing(spark, sf001):
+    from starmart.operators import reports as R
+
+    ent = jobs._entities(spark, sf001)
+    cut = ent.agg(F.expr("percentile_approx(criatura_id, 0.5)")).first()[0]
+    current = R.latest_per_key(ent.where(F.col("criatura_id") <= cut))
+    merged = R.merge_latest(current, ent.where(F.col("criatura_id") > cut))
+    assert diff(merged.collect(), R.latest_per_key(ent).collect()) == ""
