@@ -545,3 +545,8 @@ def quarantine_by_file(spark: SparkSession, data_dir: str) -> DataFrame:
     target = scratch_path(spark, "staging")
     load_drops(spark, read_drops(spark, data_dir), target)
     return quarantine_by_file_at(spark, target)
+
+
+def stage_field_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """NULL, blank, plain-digit and over-long counts for every staged text column."""
+    return Q.stage_field_profile(read_stage(spark, data_dir))

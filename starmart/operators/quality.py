@@ -128,3 +128,28 @@ def stat_total_mismatch(entities: DataFrame) -> DataFrame:
         "criatura_id", "nombre", "total_estadisticas", six.alias("suma_estadisticas"),
         (F.col("total_estadisticas") - six).alias("diferencia"),
     )
+
+
+def stage_field_profile(stage: DataFrame, columns: list[str] = S.CSV_FIELDS) -> DataFrame:
+    """Per staged text column: NULL values, blank values (spaces only, not
+    NULL), values that are plain digits, and values longer than 120
+    characters after stripping.
+
+    One aggregate computes every counter in a single pass; only its one-row
+    result is unpivoted into a row per column, never the data itself.
+    """
+    counters = []
+    for c in columns:
+        counters += [
+            F.count_if(F.col(c).isNull()).alias(f"{c}__nulos"),
+            F.count_if(F.col(c).isNotNull() & (F.trim(c) == "")).alias(f"{c}__vacios"),
+            F.count_if(F.col(c).rlike(r"\A[0-9]+\z")).alias(f"{c}__digitos"),
+            F.count_if(F.length(F.trim(c)) > 120).alias(f"{c}__largos"),
+        ]
+    wide = stage.agg(*counters)
+    rows = F.array(*[
+        F.struct(F.lit(c).alias("columna"), F.col(f"{c}__nulos").alias("nulos"), F.col(f"{c}__vacios").alias("vacios"),
+                 F.col(f"{c}__digitos").alias("digitos"), F.col(f"{c}__largos").alias("largos"))
+        for c in columns
+    ])
+    return wide.select(F.inline(rows))
