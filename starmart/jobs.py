@@ -550,3 +550,13 @@ def quarantine_by_file(spark: SparkSession, data_dir: str) -> DataFrame:
 def stage_field_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """NULL, blank, plain-digit and over-long counts for every staged text column."""
     return Q.stage_field_profile(read_stage(spark, data_dir))
+
+
+def generation_load_trend(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Entities and mean total per generation and load month."""
+    return R.generation_load_trend(_entities(spark, data_dir))
+
+
+def type_pair_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Type pairs ranked by rounded mean total."""
+    return R.type_pair_ranking(_entities(spark, data_dir))

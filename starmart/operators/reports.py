@@ -430,3 +430,21 @@ def merge_latest(current: DataFrame, batch_entities: DataFrame) -> DataFrame:
         "numero_dex", "nombre", F.col("criatura_id").alias("raw_id"), "fecha_carga", "tipo_1", "total_estadisticas"
     )
     return _latest(current.unionByName(incoming))
+
+
+def generation_load_trend(entities: DataFrame) -> DataFrame:
+    """Entities and exact mean total per generation and load month (the
+    first day of the month of fecha_carga; NULL stamps form their own month)."""
+    month = F.trunc(F.to_date("fecha_carga"), "month")
+    return entities.groupBy("generacion_id", month.alias("mes_carga")).agg(
+        F.count(F.lit(1)).alias("total_criaturas"),
+        mean2("total_estadisticas").alias("media_total_estadisticas"),
+    )
+
+
+def type_pair_ranking(entities: DataFrame) -> DataFrame:
+    """Rank the (primary, secondary) type pairs by their rounded mean total,
+    ties sharing a rank; the window runs over the aggregated pairs."""
+    w = Window.orderBy(F.col("media_total_estadisticas").desc())
+    return type_pair_counts(entities).withColumn("ranking_par", F.rank().over(w)).orderBy(
+        "ranking_par", "tipo_principal", "tipo_secundario")
