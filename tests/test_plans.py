@@ -33,3 +33,39 @@ def test_scan_reads_only_needed_columns(spark, sf0001):
     plan = _plan(jobs.blank_profile(spark, sf0001))
     schema = plan[plan.index("ReadSchema"):].split("\n")[0]
     assert "flavor_text" not in schema and "name" in schema
+
+
+def test_repeat_rank_shuffles_on_key_and_block(spark, sf0001):
+    plan = _plan(jobs.duplicate_rows(spark, sf0001))
+    assert "Exchange hashpartitioning(dex_number" in plan
+    assert any("_blk" in line for line in plan.split("\n") if "Exchange hashpartitioning" in line)
+
+
+def test_hot_key_ranks_match_window(spark):
+    """One key holding a third of the rows, spread over many blocks."""
+    from pyspark.sql import Window
+    from pyspark.sql import functions as F
+
+    from starmart.operators.keys import rank_in_groups
+
+    df = spark.range(1, 30001).select(
+        F.col("id").alias("raw_id"),
+        F.when(F.col("id") % 3 == 0, F.lit("hot")).otherwise((F.col("id") % 97).cast("string")).alias("k"))
+    ours = rank_in_groups(df, ["k"], "raw_id", "r", block=512)
+    exact = df.withColumn("r", F.row_number().over(Window.partitionBy("k").orderBy("raw_id")))
+    assert ours.select("raw_id", "k", "r").exceptAll(exact).isEmpty()
+
+
+def test_dimension_broadcast_only_within_limit(spark):
+    from starmart.operators.model import join_dimension
+
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    spark.conf.set("spark.sql.adaptive.autoBroadcastJoinThreshold", "-1")
+    try:
+        big = spark.range(0, 1000).withColumnRenamed("id", "k")
+        dim = spark.range(0, 10).withColumnRenamed("id", "k")
+        assert "BroadcastHashJoin" in _plan(join_dimension(big, dim, "k", limit=100))
+        assert "BroadcastHashJoin" not in _plan(join_dimension(big, dim, "k", limit=5))
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+        spark.conf.unset("spark.sql.adaptive.autoBroadcastJoinThreshold")
