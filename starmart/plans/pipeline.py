@@ -148,7 +148,8 @@ def publish(spark: SparkSession, paths: dict[str, str], descriptions: dict[str,
     """Point the catalog names at a written version, dropping every table the
     layers held before, and record the version in ``out/CURRENT``."""
     for layer in LAYERS:
-        spark.sql(f"CREATE DATABASE IF NOT EXISTS {layer}")
+        where = f"{out.rstrip('/')}/catalog/{layer}.db".replace("'", "\\'")
+        spark.sql(f"CREATE DATABASE IF NOT EXISTS {layer} LOCATION '{where}'")
         for t in spark.catalog.listTables(layer):
             if t.tableType != "TEMPORARY":
                 spark.sql(f"DROP TABLE IF EXISTS {layer}.{t.name}")
