@@ -1 +1,2 @@
-"""functions of the catalogue pipeline."""
+"""Column expressions shared by the operators: space-only stripping, strict
+number and flag parsing, exact decimal means and shares."""

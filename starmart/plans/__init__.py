@@ -1 +1,2 @@
-"""plans of the catalogue pipeline."""
+"""Whole jobs that build, validate and publish the layers and run the
+quality and analysis scripts."""

@@ -1 +1,2 @@
-"""streaming of the catalogue pipeline."""
+"""Structured Streaming jobs that keep the staging reports current and ingest
+CSV deliveries as they arrive, exactly once across restarts."""
