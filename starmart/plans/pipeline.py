@@ -376,10 +376,9 @@ def refresh(spark: SparkSession, stage: DataFrame, drops: DataFrame, seed: DataF
     """
     from starmart.sources.csv_drops import load_drops, read_loaded
 
-    run_time = run_time or dt.datetime.now()
     landing = f"{out.rstrip('/')}/landing"
     top = stage.agg(F.max("raw_id")).first()[0] or 0
-    load_drops(spark, drops, landing, loaded_at=run_time, first_id=int(top) + 1)
+    load_drops(spark, drops, landing, loaded_at=run_time or dt.datetime.now(), first_id=int(top) + 1)
     loaded = read_loaded(spark, landing).select(*[f.name for f in S.STAGE_SCHEMA.fields])
     staging = stage.select(*[f.name for f in S.STAGE_SCHEMA.fields]).unionByName(loaded)
     counts = build_and_publish(spark, staging, seed, out, loaded_at=run_time, with_reports=True)

@@ -66,3 +66,13 @@ def test_clustered_layout_reads_back(spark, sf0001, scratch):
     assert spark.read.parquet(paths["bridge"]).count() == tables[S.BRIDGE_TABLE].count()
     plan = fact.where("generacion_id = 3")._jdf.queryExecution().executedPlan().toString()
     assert "PartitionFilters: [isnotnull(generacion_id" in plan
+
+
+def test_rebuild_gives_identical_fact(spark, sf0001):
+    from starmart.sources.tables import read_seed, read_stage
+
+    def fact():
+        return P.build_model(spark, read_stage(spark, sf0001), read_seed(spark, sf0001))[S.FACT_TABLE]
+
+    a, b = fact(), fact()
+    assert a.exceptAll(b).isEmpty() and b.exceptAll(a).isEmpty()
