@@ -21,8 +21,9 @@ from starmart.operators import model as M
 from starmart.operators import quality as Q
 from starmart.operators import reports as R
 from starmart.operators.keys import with_surrogate_key
+from starmart.operators.typing import accepted, cohort_dimension, typed_rows
+from starmart.operators.typing import typed_projection as _typed_projection
 from starmart.plans import pipeline as P
-from starmart.operators.typing import accepted, cohort_dimension, typed_projection as _typed_projection, typed_rows
 from starmart.session import scratch_path
 from starmart.sources.csv_drops import load_drops, read_loaded
 from starmart.sources.csv_drops import quarantine_by_file as quarantine_by_file_at
