@@ -17,11 +17,18 @@ RECOMMENDED_CONF = {
     "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "4",
     "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "256m",
     "spark.sql.session.timeZone": "UTC",
+    # Keyed streaming state (such as every catalogue key seen) lives on disk
+    # in RocksDB instead of the executor heap.
+    "spark.sql.streaming.stateStore.providerClass":
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
 }
 
 
 def tune(spark: SparkSession) -> None:
-    """Apply ``RECOMMENDED_CONF`` for every key the session has not set."""
+    """Apply ``RECOMMENDED_CONF`` for every key the session has not set.
+
+    Call it before a stream's first run: a stream's checkpoint keeps the
+    state store it started with."""
     for key, value in RECOMMENDED_CONF.items():
         if spark.conf.get(key, None) in (None, ""):
             spark.conf.set(key, value)
