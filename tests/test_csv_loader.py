@@ -32,7 +32,7 @@ def test_split_matches_csv_module_on_well_formed_text():
 
 
 def test_split_null_versus_empty_and_bad_records():
-    body = "﻿h1,h2\n,\"\"\n\"open,1\n"
+    body = "\ufeffh1,h2\n,\"\"\n\"open,1\n"
     got = list(split_records(body))
     assert got[0] == (["h1", "h2"], None)
     assert got[1] == ([None, ""], None)

@@ -71,7 +71,7 @@ def test_csv_load_round_trips_python_csv(spark, sf001):
             latest[path] = (at, body)
     expected = []
     for path, (at, body) in latest.items():
-        text = body[1:] if body.startswith("﻿") else body
+        text = body[1:] if body.startswith("\ufeff") else body
         records = list(csv.reader(io.StringIO(text, newline=""), quoting=csv.QUOTE_NOTNULL))
         header = records[0]
         for n, rec in enumerate(records[1:], start=1):
