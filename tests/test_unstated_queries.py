@@ -163,3 +163,23 @@ def test_merging_loads_equals_recomputing(spark, sf001):
     current = R.latest_per_key(ent.where(F.col("criatura_id") <= cut))
     merged = R.merge_latest(current, ent.where(F.col("criatura_id") > cut))
     assert diff(merged.collect(), R.latest_per_key(ent).collect()) == ""
+
+
+def test_quality_audit_tables_equal_direct_queries(spark, sf0001):
+    from starmart.plans import pipeline as P
+    from starmart.operators.typing import cohort_dimension, typed_rows
+    from starmart.sources.tables import read_seed, read_stage
+
+    stage = read_stage(spark, sf0001)
+    tables = P.quality_tables(stage, typed_rows(stage, cohort_dimension(read_seed(spark, sf0001))))
+    direct = {
+        "analisis.conteo_por_capa": jobs.layer_row_counts, "analisis.auditoria_carga": jobs.load_audit,
+        "analisis.nulos_clave": jobs.blank_profile, "analisis.duplicados": jobs.duplicate_groups,
+        "analisis.filas_duplicadas": jobs.duplicate_rows, "analisis.no_numericos": jobs.non_numeric_profile,
+        "analisis.fuera_de_rango": jobs.out_of_range_rows, "analisis.motivos_cuarentena": jobs.quarantine_reasons,
+    }
+    assert set(tables) == set(direct)
+    for name, job in direct.items():
+        assert diff(tables[name].collect(), job(spark, sf0001).collect()) == "", name
+    counts = {r["tabla"]: r["total_filas"] for r in jobs.quality_audit_run(spark, sf0001).collect()}
+    assert counts["carga.stg_criatura_raw_rellenada"] == stage.count()
