@@ -183,3 +183,35 @@ def test_quality_audit_tables_equal_direct_queries(spark, sf0001):
         assert diff(tables[name].collect(), job(spark, sf0001).collect()) == "", name
     counts = {r["tabla"]: r["total_filas"] for r in jobs.quality_audit_run(spark, sf0001).collect()}
     assert counts["carga.stg_criatura_raw_rellenada"] == stage.count()
+
+
+REPORT_JOBS = {
+    "analisis.resumen_general": "overall_summary", "analisis.distribucion_nivel": "band_distribution",
+    "analisis.vw_poder_por_tipo": "power_by_category", "analisis.vw_poder_por_generacion": "power_by_cohort",
+    "analisis.categorias_especiales": "flag_class_summary", "analisis.tipo_simple_doble": "single_vs_dual",
+    "analisis.sobre_la_media": "above_mean", "analisis.top_por_generacion": "top_ranked_per_cohort",
+    "analisis.ranking_tipos": "category_ranking", "analisis.top_habilidades": "top_tags",
+    "analisis.tamano_por_nivel": "size_by_band", "analisis.top_con_tipos": "top_with_roles",
+    "analisis.resumen_tipo": "category_summary", "analisis.porcentaje_generacion": "cohort_share",
+    "analisis.tipo_por_generacion": "category_by_cohort", "analisis.nivel_por_generacion": "band_by_cohort",
+    "analisis.categoria_por_generacion": "flag_class_by_cohort", "analisis.poder_por_habilidad": "tag_power_summary",
+    "analisis.habilidades_ocultas": "hidden_tag_share", "analisis.pares_de_tipos": "type_pair_counts",
+    "analisis.habilidades_juntas": "tag_cooccurrence", "analisis.tipo_principal_por_generacion": "cohort_category_share",
+    "analisis.top_por_tipo": "top_ranked_per_category", "analisis.sobre_media_generacion": "above_cohort_mean",
+    "analisis.formas_por_numero": "forms_per_number", "analisis.catalogo_vigente": "latest_record_per_entity",
+}
+
+
+def test_every_model_report_equals_its_direct_job(spark, sf0001, scratch):
+    from starmart.plans import pipeline as P
+    from starmart.sources.tables import read_seed, read_stage
+
+    tables = P.build_model(spark, read_stage(spark, sf0001), read_seed(spark, sf0001))
+    _, paths = P.write_version(spark, tables, scratch)
+    written = P.read_version(spark, paths)
+    entities, tags, lists = P.model_entities(written)
+    stamped = P.with_staged_times(entities, written[S.STAGE_TABLE])
+    reports = P.report_tables(entities, written[S.GENERATION_TABLE], tags, lists, stamped=stamped)
+    assert set(reports) == set(REPORT_JOBS)
+    for name, job in REPORT_JOBS.items():
+        assert diff(reports[name].collect(), getattr(jobs, job)(spark, sf0001).collect()) == "", name
