@@ -532,7 +532,7 @@ def legendary_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
     ent = _entities(spark, data_dir)
     held_out = F.col("criatura_id") % 5 == 0
     model = L.train_legendary(ent, held_out)
-    model.write().overwrite().save(scratch_path(spark, "legendary-model"))
+    model.write().save(scratch_path(spark, "legendary-model"))
     return L.score_legendary(model, ent.where(held_out))
 
 

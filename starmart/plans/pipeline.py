@@ -146,7 +146,7 @@ def read_version(spark: SparkSession, paths: dict[str, str]) -> dict[str, DataFr
 
 def publish(spark: SparkSession, paths: dict[str, str], descriptions: dict[str, str], out: str) -> None:
     """Point the catalog names at a written version, dropping every table the
-    layers held before, and record the version in ``out/CURRENT``."""
+    layers held before, and record the version in ``out/current/``."""
     for layer in LAYERS:
         where = f"{out.rstrip('/')}/catalog/{layer}.db".replace("'", "\\'")
         spark.sql(f"CREATE DATABASE IF NOT EXISTS {layer} LOCATION '{where}'")
@@ -157,22 +157,30 @@ def publish(spark: SparkSession, paths: dict[str, str], descriptions: dict[str,
         comment = descriptions.get(name, name).replace("'", "\\'")
         location = path.replace("'", "\\'")
         spark.sql(f"CREATE TABLE {name} USING parquet LOCATION '{location}' COMMENT '{comment}'")
-    _write_text(spark, f"{out.rstrip('/')}/CURRENT", json.dumps(paths, sort_keys=True))
+    # One pointer file per published version, named to sort by time; the
+    # newest names the current version and no earlier file is touched.
+    stamp = f"{dt.datetime.now():%Y%m%dT%H%M%S%f}-{uuid.uuid4().hex[:8]}"
+    _write_text(spark, f"{out.rstrip('/')}/current/{stamp}.json", json.dumps(paths, sort_keys=True))
 
 
 def _write_text(spark: SparkSession, path: str, text: str) -> None:
-    """Replace a small file through a temporary name and a rename."""
+    """Write a small new file (the path must not exist yet)."""
     jvm = spark.sparkContext._jvm
     conf = spark.sparkContext._jsc.hadoopConfiguration()
     target = jvm.org.apache.hadoop.fs.Path(path)
-    fs = target.getFileSystem(conf)
-    tmp = jvm.org.apache.hadoop.fs.Path(path + f".{uuid.uuid4().hex}.tmp")
-    stream = fs.create(tmp, True)
+    stream = target.getFileSystem(conf).create(target, False)
     stream.write(bytearray(text.encode("utf-8")))
     stream.close()
-    if fs.exists(target):
-        fs.delete(target, False)
-    fs.rename(tmp, target)
+
+
+def current_version(spark: SparkSession, out: str) -> dict[str, str]:
+    """Table paths of the version last published below ``out``."""
+    jvm = spark.sparkContext._jvm
+    folder = jvm.org.apache.hadoop.fs.Path(f"{out.rstrip('/')}/current")
+    fs = folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    names = sorted(st.getPath().getName() for st in fs.listStatus(folder))
+    text = spark.sparkContext.wholeTextFiles(f"{out.rstrip('/')}/current/{names[-1]}").first()[1]
+    return json.loads(text)
 
 
 def row_counts(spark: SparkSession, names: list[str]) -> DataFrame:
@@ -323,10 +331,10 @@ def clustered_write(fact: DataFrame, bridge: DataFrame, out: str, partitions: in
     fact_path, bridge_path = f"{out}/fact", f"{out}/bridge"
     (fact.repartitionByRange(n, "generacion_id", "tipo_1_id")
      .sortWithinPartitions("generacion_id", "tipo_1_id")
-     .write.mode("overwrite").partitionBy("generacion_id").parquet(fact_path))
+     .write.mode("errorifexists").partitionBy("generacion_id").parquet(fact_path))
     (bridge.repartitionByRange(n, "habilidad_id")
      .sortWithinPartitions("habilidad_id")
-     .write.mode("overwrite").parquet(bridge_path))
+     .write.mode("errorifexists").parquet(bridge_path))
     return {"fact": fact_path, "bridge": bridge_path}
 
 

@@ -3,9 +3,10 @@
 Staged records arrive as Parquet files read by a file stream; CSV deliveries
 arrive the same way. Aggregating queries keep their running state in Spark's
 state store and emit changed groups each micro-batch (update mode). Every
-micro-batch is written by ``foreachBatch`` into its own ``batch=<id>``
-folder, overwritten if the batch is replayed after a failure, so the sink
-is exactly-once. The current result is, per key, the row of the latest
+micro-batch is written by ``foreachBatch`` into a new
+``batch=<id>/attempt=<uuid>`` folder; a batch replayed after a failure
+writes the same rows again under a new attempt, and readers count each
+batch once, so the sink is exactly-once without deleting anything. The current result is, per key, the row of the latest
 batch that changed it.
 
 All runs use ``Trigger.AvailableNow``: they process what has arrived, in as
@@ -15,6 +16,7 @@ the checkpoint folder, so a rerun or a restart resumes where it stopped.
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
@@ -73,10 +75,15 @@ def run_batches(stream: DataFrame, write_batch: Callable[[DataFrame, int], None]
         raise RuntimeError(str(query.exception()))
 
 
+def attempt_path(sink: str, batch_id: int) -> str:
+    """A new folder for one attempt at writing micro-batch ``batch_id``."""
+    return f"{sink}/batch={batch_id}/attempt={uuid.uuid4().hex}"
+
+
 def batch_writer(sink: str) -> Callable[[DataFrame, int], None]:
-    """A foreachBatch function writing each micro-batch to ``sink/batch=<id>``."""
+    """A foreachBatch function writing each micro-batch to a new attempt folder."""
     def write(df: DataFrame, batch_id: int) -> None:
-        df.write.mode("overwrite").parquet(f"{sink}/batch={batch_id}")
+        df.write.mode("errorifexists").parquet(attempt_path(sink, batch_id))
     return write
 
 
@@ -168,14 +175,15 @@ def first_seen_writer(sink: str, keys: list[str], order: str = "raw_id") -> Call
                 *[F.col(k).alias(f"_s_{k}") for k in keys])
             cond = [firsts[k].eqNullSafe(seen[f"_s_{k}"]) for k in keys]
             firsts = firsts.join(seen, cond, "left_anti")
-        firsts.select(order, *keys).write.mode("overwrite").parquet(f"{sink}/batch={batch_id}")
+        firsts.select(order, *keys).write.mode("errorifexists").parquet(attempt_path(sink, batch_id))
     return write
 
 
 def read_first_seen(spark: SparkSession, sink: str, keys: list[str], order: str = "raw_id") -> DataFrame:
     if not _exists(spark, sink):
         return spark.createDataFrame([], f"{order} bigint, " + ", ".join(f"{k} string" for k in keys))
-    return spark.read.parquet(sink).select(order, *keys)
+    # A replayed batch repeats its rows under another attempt.
+    return spark.read.parquet(sink).select(order, *keys).distinct()
 
 
 def ingest_writer(sink: str) -> Callable[[DataFrame, int], None]:
@@ -198,10 +206,10 @@ def ingest_writer(sink: str) -> Callable[[DataFrame, int], None]:
             latest = latest.join(taken, (latest["file_path"] == taken["_p"]) & (latest["received_at"] == taken["_t"]),
                                  "left_anti")
         records = parse_deliveries(latest).persist()
-        records.where("valido").drop("valido", "motivo").write.mode("overwrite").parquet(
-            f"{taken_path}/batch={batch_id}")
+        records.where("valido").drop("valido", "motivo").write.mode("errorifexists").parquet(
+            attempt_path(taken_path, batch_id))
         records.where(~F.col("valido")).select("file_path", "received_at", "record_no", "motivo").write.mode(
-            "overwrite").parquet(f"{sink}/quarantine/batch={batch_id}")
+            "errorifexists").parquet(attempt_path(f"{sink}/quarantine", batch_id))
         records.unpersist()
     return write
 

@@ -76,3 +76,15 @@ def test_rebuild_gives_identical_fact(spark, sf0001):
 
     a, b = fact(), fact()
     assert a.exceptAll(b).isEmpty() and b.exceptAll(a).isEmpty()
+
+
+def test_current_version_points_at_the_last_publish(spark, sf0001, scratch):
+    from starmart.sources.tables import read_seed, read_stage
+
+    stage, seed = read_stage(spark, sf0001), read_seed(spark, sf0001)
+    P.build_and_publish(spark, stage, seed, scratch, with_reports=False)
+    first = P.current_version(spark, scratch)
+    P.build_and_publish(spark, stage, seed, scratch, with_reports=False)
+    second = P.current_version(spark, scratch)
+    assert set(second) == set(S.MODEL_TABLES) and second != first
+    assert spark.read.parquet(second[S.FACT_TABLE]).count() == spark.table(S.FACT_TABLE).count()
