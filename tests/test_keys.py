@@ -21,3 +21,16 @@ def test_ordered_row_number(spark):
     out = ordered_row_number(spark, df, [F.col("v")], "n", start=10)
     got = sorted((r["v"], r["n"]) for r in out.collect())
     assert got == [(v, v + 10) for v in range(1000)]
+
+
+def test_tune_keeps_explicit_settings(spark):
+    from starmart.session import RECOMMENDED_CONF, tune
+
+    key = "spark.sql.adaptive.skewJoin.skewedPartitionFactor"
+    spark.conf.set(key, "7")
+    try:
+        tune(spark)
+        assert spark.conf.get(key) == "7"
+        assert spark.conf.get("spark.sql.adaptive.enabled") == RECOMMENDED_CONF["spark.sql.adaptive.enabled"]
+    finally:
+        spark.conf.unset(key)
