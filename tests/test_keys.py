@@ -27,10 +27,12 @@ def test_tune_keeps_explicit_settings(spark):
     from starmart.session import RECOMMENDED_CONF, tune
 
     key = "spark.sql.adaptive.skewJoin.skewedPartitionFactor"
+    unset_before = [k for k in RECOMMENDED_CONF if spark.conf.get(k, None) in (None, "")]
     spark.conf.set(key, "7")
     try:
         tune(spark)
         assert spark.conf.get(key) == "7"
         assert spark.conf.get("spark.sql.adaptive.enabled") == RECOMMENDED_CONF["spark.sql.adaptive.enabled"]
     finally:
-        spark.conf.unset(key)
+        for k in set(unset_before) | {key}:
+            spark.conf.unset(k)
