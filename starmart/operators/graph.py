@@ -53,10 +53,14 @@ def connected_components(edges: DataFrame, nodes: DataFrame | None = None, max_r
     spark = edges.sparkSession
     checkpoint_dir(spark)
     e = _normalise(edges).checkpoint(eager=True)
+    size = e.count()
     for _ in range(max_rounds):
         nxt = _small_star(_large_star(e)).checkpoint(eager=True)
-        same = nxt.exceptAll(e).isEmpty() and e.exceptAll(nxt).isEmpty()
-        e = nxt
+        nxt_size = nxt.count()
+        # Both edge sets are distinct: equal sizes and one-sided containment
+        # mean equal sets, and unequal sizes settle it without a join.
+        same = nxt_size == size and nxt.exceptAll(e).isEmpty()
+        e, size = nxt, nxt_size
         if same:
             break
     else:
