@@ -29,10 +29,23 @@ def test_top_k_per_group_limits_before_shuffle(spark, sf0001):
     assert "WindowGroupLimit" in plan
 
 
+def _stage_read_schemas(df) -> list[str]:
+    plan = _plan(df)
+    return [line[line.index("ReadSchema"):] for line in plan.split("\n")
+            if "ReadSchema" in line and "base_stat_total" in line]
+
+
 def test_scan_reads_only_needed_columns(spark, sf0001):
-    plan = _plan(jobs.blank_profile(spark, sf0001))
-    schema = plan[plan.index("ReadSchema"):].split("\n")[0]
-    assert "flavor_text" not in schema and "name" in schema
+    spark.conf.set("spark.sql.maxMetadataStringLength", "100000")
+    try:
+        (profile,) = _stage_read_schemas(jobs.blank_profile(spark, sf0001))
+        assert "flavor_text" not in profile and "type_2" in profile and "hp:" not in profile
+        (report,) = _stage_read_schemas(jobs.overall_summary(spark, sf0001))
+        assert "flavor_text" not in report and "sprite_url" not in report
+        (entity,) = _stage_read_schemas(jobs.dim_entity(spark, sf0001))
+        assert "flavor_text" in entity
+    finally:
+        spark.conf.unset("spark.sql.maxMetadataStringLength")
 
 
 def test_repeat_rank_shuffles_on_key_and_block(spark, sf0001):
