@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -9,6 +11,8 @@ from starmart.llm.benchmark_overlap import benchmark_overlap
 from starmart.llm.secrets import COMMON_RULES, find_secrets
 from starmart.llm.similar_documents import similar_documents
 from starmart.llm.tables import read_table
+from starmart.llm.token_counts import count_tokens
+from starmart.llm.token_files import read_token_files, token_folder, write_token_files
 
 
 def secrets(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -46,3 +50,22 @@ def contamination(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def contaminated():
     return (F.col("n_hit") > 0) & (F.col("n_hit") * 20 >= F.col("n_words"))
+
+
+def _vocabulary(name: str) -> str:
+    """A file of the folder of public vocabularies."""
+    return os.path.join(os.environ["TOKENIZER_DIR"], name)
+
+
+def token_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Encode all documents into binary token files, then read each document's
+    place, length and checksum back from the files."""
+    docs = read_table(spark, data_dir, "documents")
+    files = write_token_files(docs, _vocabulary("word_bpe_49k.json"), token_folder(docs), end_id=1)
+    return read_token_files(files).select("doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32"))
+
+
+def token_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Bytes and tokens of every document, and whether it exceeds a context of 512 tokens."""
+    counts = count_tokens(read_table(spark, data_dir, "documents"), _vocabulary("byte_bpe_50k.json"))
+    return counts.select("doc_id", "n_bytes", "n_tokens", (F.col("n_tokens") > 512).alias("over_limit"))
