@@ -8,11 +8,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starmart.llm.benchmark_overlap import benchmark_overlap
+from starmart.llm.sampled_pieces import decode_pieces, encode_pieces
 from starmart.llm.secrets import COMMON_RULES, find_secrets
 from starmart.llm.similar_documents import similar_documents
 from starmart.llm.tables import read_table
 from starmart.llm.token_counts import count_tokens
 from starmart.llm.token_files import read_token_files, token_folder, write_token_files
+from starmart.llm.web_archive import archive_folder, read_archives, write_archives
 
 
 def secrets(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -69,3 +71,21 @@ def token_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Bytes and tokens of every document, and whether it exceeds a context of 512 tokens."""
     counts = count_tokens(read_table(spark, data_dir, "documents"), _vocabulary("byte_bpe_50k.json"))
     return counts.select("doc_id", "n_bytes", "n_tokens", (F.col("n_tokens") > 512).alias("over_limit"))
+
+
+def piece_model() -> str:
+    return _vocabulary("piece_bpe_32k.model")
+
+
+def sampled_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A sampled segmentation of every document, and the text decoded from it."""
+    encoded = encode_pieces(read_table(spark, data_dir, "documents"), piece_model())
+    return decode_pieces(encoded, piece_model()).select(
+        "doc_id", F.size("piece_ids").cast("bigint").alias("n_pieces"), "piece_ids", "text")
+
+
+def web_archives(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write all pages to WARC files and list the records read back from them."""
+    pages = read_table(spark, data_dir, "pages")
+    return read_archives(write_archives(pages, archive_folder(pages))).where("last").select(
+        "page_id", "payload_bytes", "payload_digest", "record_type", "refers_to")
