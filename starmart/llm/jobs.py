@@ -8,12 +8,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starmart.llm.benchmark_overlap import benchmark_overlap
+from starmart.llm.quality import judge_quality, train_quality
 from starmart.llm.sampled_pieces import decode_pieces, encode_pieces
 from starmart.llm.secrets import COMMON_RULES, find_secrets
 from starmart.llm.similar_documents import similar_documents
 from starmart.llm.tables import read_table
 from starmart.llm.token_counts import count_tokens
 from starmart.llm.token_files import read_token_files, token_folder, write_token_files
+from starmart.llm.toxicity import score_toxicity, train_toxicity
 from starmart.llm.web_archive import archive_folder, read_archives, write_archives
 
 
@@ -89,3 +91,28 @@ def web_archives(spark: SparkSession, data_dir: str) -> DataFrame:
     pages = read_table(spark, data_dir, "pages")
     return read_archives(write_archives(pages, archive_folder(pages))).where("last").select(
         "page_id", "payload_bytes", "payload_digest", "record_type", "refers_to")
+
+
+def remainder(column: str, n: int):
+    """Splits ids into n parts that don't depend on the order of the ids."""
+    return F.crc32(F.col(column).cast("string").cast("binary")) % n
+
+
+def toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Toxicity score of every document; a fifth of the ids is held out from training."""
+    docs = read_table(spark, data_dir, "documents")
+    labels = read_table(spark, data_dir, "labels").where(remainder("doc_id", 5) != 0)
+    model = train_toxicity(docs.select(F.col("doc_id").alias("id"), "text"), labels.select(F.col("doc_id").alias("id"), "toxic"))
+    return score_toxicity(docs, model).select(
+        "doc_id", (remainder("doc_id", 5) == 0).alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted"))
+
+
+def quality_rules(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Quality measures and verdict of every document."""
+    docs = read_table(spark, data_dir, "documents")
+    return judge_quality(docs, quality_model(spark, docs, data_dir)).drop("probability")
+
+
+def quality_model(spark: SparkSession, docs: DataFrame, data_dir: str):
+    labels = read_table(spark, data_dir, "labels").select(F.col("doc_id").alias("id"), "quality")
+    return train_quality(docs.select(F.col("doc_id").alias("id"), "text"), labels)
