@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starmart.llm.benchmark_overlap import benchmark_overlap
+from starmart.llm.language_model import score_texts, train_language_model
 from starmart.llm.quality import judge_quality, train_quality
 from starmart.llm.sampled_pieces import decode_pieces, encode_pieces
 from starmart.llm.secrets import COMMON_RULES, find_secrets
@@ -116,3 +117,12 @@ def quality_rules(spark: SparkSession, data_dir: str) -> DataFrame:
 def quality_model(spark: SparkSession, docs: DataFrame, data_dir: str):
     labels = read_table(spark, data_dir, "labels").select(F.col("doc_id").alias("id"), "quality")
     return train_quality(docs.select(F.col("doc_id").alias("id"), "text"), labels)
+
+
+def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Probability of every document by a model of nine tenths of them."""
+    docs = read_table(spark, data_dir, "documents")
+    model = train_language_model(docs.where(remainder("doc_id", 10) != 0))
+    return score_texts(docs, model).select(
+        "doc_id", (remainder("doc_id", 10) == 0).alias("held_out"), "n_tokens", "n_known",
+        F.lit(model.tokens).cast("bigint").alias("train_tokens"), "base_score", "score")
