@@ -127,10 +127,18 @@ def _calibrate(logits: np.ndarray, labels: np.ndarray, importance: np.ndarray) -
     x, theta = np.stack([logits, np.ones_like(logits)], 1), np.array([1.0, 0.0])
     # A little doubt about every label keeps the slope finite.
     target = np.where(labels == 1, 0.99, 0.01)
-    for _ in range(30):
+
+    def loss(t: np.ndarray) -> float:
+        z = x @ t
+        return float(importance @ (np.logaddexp(0, z) - target * z) + 5e-4 * ((t - [1, 0]) ** 2).sum())
+
+    for _ in range(50):
         p = 1 / (1 + np.exp(-np.clip(x @ theta, -30, 30)))
         curve = (x * (importance * p * (1 - p))[:, None]).T @ x + np.eye(2) * 1e-3
-        theta = theta - np.linalg.solve(curve, x.T @ (importance * (p - target)) + 1e-3 * (theta - [1, 0]))
+        step = np.linalg.solve(curve, x.T @ (importance * (p - target)) + 1e-3 * (theta - [1, 0]))
+        while loss(theta - step) > loss(theta) and np.abs(step).max() > 1e-9:
+            step = step / 2
+        theta = theta - step
     return float(max(theta[0], 0.05)), float(theta[1])
 
 

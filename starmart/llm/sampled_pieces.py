@@ -143,7 +143,8 @@ class PieceSampler:
         target = source + length
         depth = start + length - begins[word[start]]
         size = len(raw) + len(sizes)
-        order = np.argsort(depth * size + target)
+        # Stable, so that a word's pieces have the same order in every batch.
+        order = np.argsort(depth * size + target, kind="stable")
         source, target, piece, weight, depth = source[order], target[order], piece[order], weight[order], depth[order]
         reach, share, edge = np.zeros(size), np.empty(len(source)), np.zeros(size, np.int64)
         bounds = np.flatnonzero(np.concatenate([[True], depth[1:] != depth[:-1], [True]]))
@@ -159,7 +160,8 @@ class PieceSampler:
             edge[node[heads]] = a + heads
         heads = np.flatnonzero(np.concatenate([[True], target[1:] != target[:-1]]))
         running = np.cumsum(share)
-        upto = running - np.repeat((running - share)[heads], np.diff(np.append(heads, len(target))))
+        # Rounded, since the sum of other words' shares leaves a trace in the last digits.
+        upto = np.round(running - np.repeat((running - share)[heads], np.diff(np.append(heads, len(target)))), 5)
         upto[np.append(heads[1:], len(target)) - 1] = 2.0
         first = begins + np.arange(len(sizes)) + self.nodes.size
         self.words.add(first=first, last=first + sizes)

@@ -213,11 +213,15 @@ def _opened_pairs(stars: DataFrame, members: DataFrame, lists: DataFrame, percen
         alone, ["pivot", "id"], "left").withColumn("common", F.col("size") - F.coalesce("alone", F.lit(0))).drop("alone")
     # The best partner has no shingle that this member lacks.
     bounded = saved(bounded.where(_similar(F.col("common"), F.col("size"), F.col("common"), percent)), "open-members")
-    at = members.join(bounded, ["pivot", "id"]).where("id != pivot")
-    a = at.where("not linked").select("part", *(F.col(c).alias(f"a_{c}") for c in ("id", "size", "common")))
-    b = at.select("part", "linked", *(F.col(c).alias(f"b_{c}") for c in ("id", "size", "common")))
+    at = members.where("id != pivot").groupBy("pivot", "id").agg(F.collect_set("part").alias("parts")).join(
+        bounded, ["pivot", "id"]).withColumn("part", F.explode("parts"))
+    columns = ("id", "size", "common", "parts")
+    a = at.where("not linked").select("part", *(F.col(c).alias(f"a_{c}") for c in columns))
+    b = at.select("part", "linked", *(F.col(c).alias(f"b_{c}") for c in columns))
     most = F.least("a_common", "b_common")
     return a.join(b, (a["part"] == b["part"]) & (F.col("a_id") != F.col("b_id"))
                   & (F.col("linked") | (F.col("a_id") < F.col("b_id")))
-                  & _similar(most, F.col("a_size"), F.col("b_size"), percent)).select(
+                  & _similar(most, F.col("a_size"), F.col("b_size"), percent)
+                  # A pair meets in all parts that it shares; it counts in the first.
+                  & (F.array_min(F.array_intersect("a_parts", "b_parts")) == a["part"])).select(
         F.col("a_id").alias("a"), F.col("b_id").alias("b")).distinct()
