@@ -17,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from starmart.llm.text_arrays import SLICE_BYTES, mix, slices
+from starmart.llm.text_arrays import mix, slices
 from starmart.session import ship_package
 
 _SPACE = 0x2581
@@ -29,7 +29,9 @@ _BYTES = 1 << 24
 
 
 #: A worker keeps the lattices of words seen before, up to so many pieces.
-_CACHED_EDGES = 12_000_000
+_CACHED_EDGES = 5_000_000
+#: New words whose lattices are built at once.
+_LEARNED = 20_000
 
 
 class _Rows:
@@ -175,8 +177,8 @@ class PieceSampler:
         if self.edges.size > _CACHED_EDGES:
             self._forget()
         fresh = list(set().union(*split).difference(self.number))
-        if fresh:
-            self._learn(fresh)
+        for a in range(0, len(fresh), _LEARNED):
+            self._learn(fresh[a: a + _LEARNED])
         counts = np.fromiter(map(len, split), np.int64, len(split))
         of = np.fromiter(map(self.number.__getitem__, chain.from_iterable(split)), np.int64, int(counts.sum()))
         if not len(of):
@@ -262,7 +264,7 @@ def encode_pieces(docs: DataFrame, model_file: str, id_col: str = "doc_id", text
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         sampler = _sampler(model.value, sharpness)
-        for batch in slices(batches, "text", 2 * SLICE_BYTES):
+        for batch in slices(batches, "text"):
             keys = batch.column("id").fill_null(0).to_numpy(zero_copy_only=False)
             ids, offsets = sampler.encode(batch.column("text").to_pylist(), keys, seed)
             yield pa.RecordBatch.from_arrays([batch.column("id"), pa.ListArray.from_arrays(
