@@ -176,7 +176,10 @@ def similar_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
 
     repeats = placed.where("id != rep").select("id")
     parts = sets.where("id is not null").join(repeats, "id", "left_anti").select("id", F.explode("parts").alias("part"))
-    shared = parts.groupBy("part").agg(F.count("*").alias("members")).where("members > 1")
+    # One shuffle serves both the counts and the join; a row is two numbers.
+    parts = parts.repartition("part")
+    shared = parts.groupBy("part").agg(F.count("*").alias("members"), F.min("id").alias("low"), F.max("id").alias("high"))
+    shared = shared.where("low < high").select("part", "members")
     shared = saved(parts.join(shared, "part"), "shared-parts")
 
     weight = shared.groupBy("id").agg(F.sum("members").alias("weight"))
