@@ -85,7 +85,7 @@ def page_rank(nodes: DataFrame, edges: DataFrame, damping: float = 0.85, tol: fl
     A walker follows an edge with probability proportional to its weight and
     jumps to a uniformly chosen node with probability ``1 - damping``; from a
     node without edges it jumps uniformly. Scores sum to 1. Iterates until
-    the L1 change is below ``tol``.
+    the L1 change is below ``tol``; raises if ``max_iter`` rounds don't reach it.
     """
     spark = nodes.sparkSession
     checkpoint_dir(spark)
@@ -120,4 +120,6 @@ def page_rank(nodes: DataFrame, edges: DataFrame, damping: float = 0.85, tol: fl
         dangling = stats["dangling"] or 0.0
         if stats["delta"] < tol:
             break
+    else:
+        raise RuntimeError("page rank did not converge")
     return state.select("node", "score")

@@ -372,21 +372,26 @@ RETURN SELECT p, n, mh, ma, md, mt, mx FROM (
 """
 
 
+#: First raw id of records loaded from deliveries; staged ids lie below.
+LOADED_IDS = 1 << 40
+
+
 def refresh(spark: SparkSession, stage: DataFrame, drops: DataFrame, seed: DataFrame, out: str,
             run_time: dt.datetime | None = None) -> DataFrame:
     """Single entry point: load new CSV deliveries, rebuild, validate and
     publish the model and refresh every report.
 
     New records land in ``out/landing`` (see ``csv_drops.load_drops``) with
-    raw ids after the largest staged one; a restart resumes without loading
+    raw ids from ``LOADED_IDS`` on, so that staging can grow beside them; a restart resumes without loading
     a file twice, and a rerun with no new deliveries republishes the same
     tables. Nothing is published unless every check passes.
     """
     from starmart.sources.csv_drops import load_drops, read_loaded
 
     landing = f"{out.rstrip('/')}/landing"
-    top = stage.agg(F.max("raw_id")).first()[0] or 0
-    load_drops(spark, drops, landing, loaded_at=run_time or dt.datetime.now(), first_id=int(top) + 1)
+    if (stage.agg(F.max("raw_id")).first()[0] or 0) >= LOADED_IDS:
+        raise ValueError("staged raw ids reach into the range of loaded records")
+    load_drops(spark, drops, landing, loaded_at=run_time or dt.datetime.now(), first_id=LOADED_IDS)
     loaded = read_loaded(spark, landing).select(*[f.name for f in S.STAGE_SCHEMA.fields])
     staging = stage.select(*[f.name for f in S.STAGE_SCHEMA.fields]).unionByName(loaded)
     counts = build_and_publish(spark, staging, seed, out, loaded_at=run_time, with_reports=True)

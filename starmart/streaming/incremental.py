@@ -21,6 +21,7 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamReader
 
 from starmart import schema as S
 from starmart.functions.stats import mean2
@@ -30,28 +31,23 @@ from starmart.operators.reports import type_contributions
 from starmart.operators.typing import accepted, typed_rows
 
 
+def _files(reader: DataStreamReader, per_batch: int | None) -> DataStreamReader:
+    """A batch takes all waiting files unless the caller sets a limit."""
+    return reader if per_batch is None else reader.option("maxFilesPerTrigger", per_batch)
+
+
 def stage_stream(spark: SparkSession, folder: str, pattern: str = "*.parquet",
-                 files_per_batch: int = 1) -> DataFrame:
+                 files_per_batch: int | None = None) -> DataFrame:
     """Staged records as a stream of the Parquet files in ``folder`` whose
     names match ``pattern``, oldest files first."""
-    return (
-        spark.readStream.schema(S.STAGE_SCHEMA)
-        .option("maxFilesPerTrigger", files_per_batch)
-        .option("pathGlobFilter", pattern)
-        .parquet(folder)
-    )
+    return _files(spark.readStream.schema(S.STAGE_SCHEMA).option("pathGlobFilter", pattern), files_per_batch).parquet(folder)
 
 
 def drops_stream(spark: SparkSession, folder: str, pattern: str = "*.parquet",
-                 files_per_batch: int = 1) -> DataFrame:
+                 files_per_batch: int | None = None) -> DataFrame:
     """CSV deliveries as a stream of the Parquet files in ``folder`` whose
     names match ``pattern``, oldest files first."""
-    return (
-        spark.readStream.schema(S.DROPS_SCHEMA)
-        .option("maxFilesPerTrigger", files_per_batch)
-        .option("pathGlobFilter", pattern)
-        .parquet(folder)
-    )
+    return _files(spark.readStream.schema(S.DROPS_SCHEMA).option("pathGlobFilter", pattern), files_per_batch).parquet(folder)
 
 
 def _exists(spark: SparkSession, path: str) -> bool:

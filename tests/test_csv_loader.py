@@ -73,6 +73,23 @@ def test_load_keeps_latest_delivery_and_never_loads_twice(spark, scratch):
     assert read_loaded(spark, target).count() == 4
 
 
+def test_paths_sent_again_in_later_loads(spark, scratch):
+    t0 = dt.datetime(2025, 1, 1, 10, 0, 0)
+    target = f"{scratch}/staging"
+
+    def load(hour, n):
+        body = "\n".join([HEADER, *(",".join(_record(i)) for i in range(1, n + 1))])
+        sent = spark.createDataFrame([("a.csv", t0 + dt.timedelta(hours=hour), body)], S.DROPS_SCHEMA)
+        load_drops(spark, sent, target, loaded_at=t0 + dt.timedelta(hours=hour))
+        return sorted((r["record_no"], r["raw_id"]) for r in read_loaded(spark, target).collect())
+
+    load(0, 2)
+    second = load(1, 3)
+    assert [n for n, _ in second] == [1, 2, 3]
+    assert load(1, 3) == second  # nothing new, so nothing changes
+    assert [n for n, _ in load(2, 4)] == [1, 2, 3, 4]
+
+
 def test_loads_real_drops(spark, sf001, scratch):
     from starmart.sources.tables import read_drops
 

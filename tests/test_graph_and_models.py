@@ -10,6 +10,8 @@ import numpy as np
 from pyspark.sql import functions as F
 
 from starmart import jobs
+import pytest
+
 from starmart.operators.graph import connected_components, page_rank
 
 
@@ -42,6 +44,13 @@ def test_components_match_union_find(spark):
     assert got == _union_find([p for p in edges if p[0] != p[1]], nodes)
 
 
+def test_page_rank_raises_without_convergence(spark):
+    nodes = spark.createDataFrame([(1,), (2,), (3,)], "node int")
+    edges = spark.createDataFrame([(1, 2, 1.0), (2, 3, 5.0)], "a int, b int, w double")
+    with pytest.raises(RuntimeError):
+        page_rank(nodes, edges, max_iter=1)
+
+
 def test_page_rank_matches_power_iteration(spark):
     edges = [("a", "b", 3), ("b", "c", 1), ("c", "a", 2), ("c", "d", 1)]
     names = ["a", "b", "c", "d", "e"]
