@@ -19,6 +19,7 @@ from __future__ import annotations
 import os
 import struct
 import uuid
+from array import array
 from collections.abc import Iterator
 
 import numpy as np
@@ -168,7 +169,7 @@ class WordEncoder:
             self.known.clear()
         fresh = list(set().union(*split).difference(self.known))
         for word, e in zip(fresh, self.tokenizer.encode_batch_fast(fresh, add_special_tokens=False)):
-            self.known[word] = np.array(e.ids, "<u4").tobytes()
+            self.known[word] = array("I", e.ids).tobytes()
         for words in split:
             yield np.frombuffer(b"".join(map(self.known.__getitem__, words)), "<u4")
 
