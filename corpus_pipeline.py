@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from starmart.llm import jobs
 from starmart.llm.benchmark_overlap import benchmark_overlap
-from starmart.llm.quality import judge_quality
+from starmart.llm.quality import keep_good
 from starmart.llm.sampled_pieces import decode_pieces, encode_pieces
 from starmart.llm.secrets import find_secrets, redact
 from starmart.llm.similar_documents import similar_documents
@@ -20,20 +20,19 @@ from starmart.llm.tables import read_table, saved
 
 def keep_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents that pass the quality rules and the quality model."""
-    judged = judge_quality(docs, jobs.quality_model(spark, docs, sf_dir)).where("kept").select("doc_id")
-    return docs.join(judged, "doc_id", "left_semi").select(*docs.columns)
+    return keep_good(docs, jobs.quality_model(spark, docs, sf_dir))
 
 
 def keep_one_of_similar(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """The document with the smallest id of each group of near-duplicates."""
-    firsts = similar_documents(docs).where("doc_id = component_id").select("doc_id")
+    firsts = saved(similar_documents(docs).where("doc_id = component_id").select("doc_id"), "first-documents")
     return docs.join(firsts, "doc_id", "left_semi").select(*docs.columns)
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents in which benchmark passages make up less than a twentieth of the words."""
     found = benchmark_overlap(docs, read_table(spark, sf_dir, "benchmark")).where(jobs.contaminated()).select("doc_id")
-    return docs.join(found, "doc_id", "left_anti").select(*docs.columns)
+    return docs.join(saved(found, "contaminated-documents"), "doc_id", "left_anti").select(*docs.columns)
 
 
 def hide_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -181,6 +181,15 @@ def train_quality(docs: DataFrame, labels: DataFrame, label: str = "quality", ro
 
 
 MEASURES = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
+_VERDICT = ", ".join(f"{m} bigint" for m in MEASURES) + ", probability double, base_failed boolean, kept boolean"
+
+
+def _judge(texts: pa.Array, model: QualityModel) -> dict[str, np.ndarray]:
+    """The columns of ``_VERDICT`` for each text."""
+    found = {m: x.astype(np.int64) for m, x in text_measures(texts).items()}
+    failed = (found["n_words"] < LEAST_WORDS) | (found["n_repeat_words"] * 100 > found["n_words"] * MOST_REPEATED)
+    chance = model.probabilities(texts)
+    return found | {"probability": chance, "base_failed": failed, "kept": ~failed & (chance >= LEAST_PROBABILITY)}
 
 
 def judge_quality(docs: DataFrame, model: QualityModel, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -198,14 +207,23 @@ def judge_quality(docs: DataFrame, model: QualityModel, id_col: str = "doc_id",
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches, "text"):
-            texts = batch.column("text")
-            measures = text_measures(texts)
-            yield pa.RecordBatch.from_arrays(
-                [batch.column("id"), *(pa.array(measures[m].astype(np.int64)) for m in MEASURES),
-                 pa.array(shared.value.probabilities(texts))], names=["id", *MEASURES, "probability"])
+            found = _judge(batch.column("text"), shared.value)
+            yield pa.RecordBatch.from_arrays([batch.column("id"), *map(pa.array, found.values())], names=["id", *found])
 
     rows = docs.select(F.col(id_col).cast("bigint").alias("id"), F.col(text_col).alias("text"))
-    judged = rows.mapInArrow(run, f"id bigint, {', '.join(m + ' bigint' for m in MEASURES)}, probability double")
-    failed = (F.col("n_words") < LEAST_WORDS) | (F.col("n_repeat_words") * 100 > F.col("n_words") * MOST_REPEATED)
-    return judged.withColumnRenamed("id", id_col).withColumn("base_failed", failed).withColumn(
-        "kept", ~failed & (F.col("probability") >= LEAST_PROBABILITY))
+    return rows.mapInArrow(run, f"id bigint, {_VERDICT}").withColumnRenamed("id", id_col)
+
+
+def keep_good(docs: DataFrame, model: QualityModel, text_col: str = "text") -> DataFrame:
+    """The rows, with all their columns, that ``judge_quality`` keeps.
+
+    Each row is judged where it lies, so ids don't matter and nothing is shuffled.
+    """
+    ship_package(docs.sparkSession)
+    shared = docs.sparkSession.sparkContext.broadcast(model)
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in slices(batches, text_col):
+            yield batch.filter(pa.array(_judge(batch.column(text_col), shared.value)["kept"]))
+
+    return docs.mapInArrow(run, docs.schema)

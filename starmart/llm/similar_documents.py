@@ -105,8 +105,8 @@ def _sets(batch: pa.RecordBatch, width: int) -> tuple[np.ndarray, np.ndarray]:
     return T.distinct_by_row(*T.shingles_of(words, width), batch.num_rows)
 
 
-def shingle_parts(docs: DataFrame, width: int, percent: int) -> DataFrame:
-    """id, size of its shingle set, two digests of the set and the hashes of its parts."""
+def shingle_digests(docs: DataFrame, width: int) -> DataFrame:
+    """id, size of its shingle set and two digests of the set."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in T.slices(batches, "text"):
@@ -115,13 +115,22 @@ def shingle_parts(docs: DataFrame, width: int, percent: int) -> DataFrame:
             sizes = np.diff(offsets)
             sums = [np.where(sizes > 0, np.add.reduceat(x, offsets[:-1]), np.uint64(0))
                     for x in (padded, T.mix(padded + np.uint64(1)))]
-            hashes, at = _part_hashes(values, offsets, percent)
             yield pa.RecordBatch.from_arrays(
-                [batch.column("id"), pa.array(sizes), *(pa.array(x.view(np.int64)) for x in sums), T.lists(at, hashes)],
-                names=["id", "size", "digest_1", "digest_2", "parts"])
+                [batch.column("id"), pa.array(sizes), *(pa.array(x.view(np.int64)) for x in sums)],
+                names=["id", "size", "digest_1", "digest_2"])
+
+    return docs.select("id", "text").mapInArrow(run, "id bigint, size bigint, digest_1 bigint, digest_2 bigint")
+
+
+def shingle_parts(docs: DataFrame, width: int, percent: int) -> DataFrame:
+    """id and the hashes of the parts of its shingle set."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in T.slices(batches, "text"):
+            hashes, at = _part_hashes(*_sets(batch, width), percent)
+            yield pa.RecordBatch.from_arrays([batch.column("id"), T.lists(at, hashes)], names=["id", "parts"])
 
-    return docs.select("id", "text").mapInArrow(
-        run, "id bigint, size bigint, digest_1 bigint, digest_2 bigint, parts array<bigint>")
+    return docs.select("id", "text").mapInArrow(run, "id bigint, parts array<bigint>")
 
 
 def shingle_lists(docs: DataFrame, width: int) -> DataFrame:
@@ -140,9 +149,10 @@ def _similar(common, size_a, size_b, percent: int):
 
 
 def _overlaps(pairs: DataFrame, lists: DataFrame, percent: int) -> DataFrame:
-    """Compare the pairs (a, b): adds whether they are linked."""
+    """Compare the pairs (a, b), a saved table: adds whether they are linked."""
     left = lists.select(F.col("id").alias("a"), F.col("shingles").alias("of_a"))
-    right = lists.select(F.col("id").alias("b"), F.col("shingles").alias("of_b"))
+    right = lists.select(F.col("id").alias("b"), F.col("shingles").alias("of_b")).join(
+        pairs.select("b").distinct(), "b", "left_semi")
     common = F.size(F.array_intersect("of_a", "of_b"))
     return pairs.join(left, "a").join(right, "b").select(
         *pairs.columns, _similar(common, F.size("of_a"), F.size("of_b"), percent).alias("linked"))
@@ -164,18 +174,20 @@ def similar_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
         raise ValueError("percent must be over 50 and at most 100")
     ship_package(docs.sparkSession)
     docs = docs.select(F.col(id_col).cast("bigint").alias("id"), F.col(text_col).alias("text"))
-    sets = saved(shingle_parts(docs, width, percent), "shingle-parts")
+    sets = saved(shingle_digests(docs, width), "shingle-digests")
 
     same = ["size", "digest_1", "digest_2"]
     classes = sets.where("size > 0 and id is not null").groupBy(*same).agg(F.min("id").alias("rep"), F.count("*").alias("n"))
     copies = saved(classes.where("n > 1"), "copy-classes")
     # Documents with their representative; most sets are alone in their class.
-    placed = sets.drop("parts").join(copies.drop("n"), same, "left").select(
+    placed = sets.join(copies.drop("n"), same, "left").select(
         "id", "size", F.when(F.col("id").isNotNull(), F.coalesce("rep", "id")).alias("rep"))
     placed = saved(placed, "classes")
 
     repeats = placed.where("id != rep").select("id")
-    parts = sets.where("id is not null").join(repeats, "id", "left_anti").select("id", F.explode("parts").alias("part"))
+    # The parts take about as much room as the texts, so they aren't saved but made here.
+    parts = shingle_parts(docs.where("id is not null"), width, percent).join(repeats, "id", "left_anti").select(
+        "id", F.explode("parts").alias("part"))
     # One shuffle serves both the counts and the join; a row is two numbers.
     parts = parts.repartition("part")
     shared = parts.groupBy("part").agg(F.count("*").alias("members"), F.min("id").alias("low"), F.max("id").alias("high"))
@@ -187,11 +199,12 @@ def similar_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
         F.max(F.struct("weight", (-F.col("id")).alias("id"))).alias("top")).select("part", (-F.col("top.id")).alias("pivot"))
     members = saved(shared.select("id", "part").join(pivots, "part"), "part-members")
 
-    lists = saved(shingle_lists(docs.join(members.select("id").distinct(), "id", "left_semi"), width), "shingle-lists")
-    stars = members.where("id != pivot").select(F.col("id").alias("a"), F.col("pivot").alias("b")).distinct()
+    alike = saved(members.select("id").distinct(), "members")
+    lists = saved(shingle_lists(docs.join(alike, "id", "left_semi"), width), "shingle-lists")
+    stars = saved(members.where("id != pivot").select(F.col("id").alias("a"), F.col("pivot").alias("b")).distinct(), "star-pairs")
     stars = saved(_overlaps(stars, lists, percent), "stars")
 
-    opened = _opened_pairs(stars, members, lists, percent)
+    opened = saved(_opened_pairs(stars, members, lists, percent), "opened-pairs")
     links = stars.where("linked").select("a", "b").unionByName(
         _overlaps(opened, lists, percent).where("linked").select("a", "b"))
     joined = connected_components(saved(links, "links"))
@@ -208,7 +221,7 @@ def _opened_pairs(stars: DataFrame, members: DataFrame, lists: DataFrame, percen
         "n > 1 and not all_linked").select(F.col("b").alias("pivot"))
     inside = stars.select(F.col("b").alias("pivot"), F.col("a").alias("id"), "linked").join(groups, "pivot")
     inside = inside.unionByName(groups.select("pivot", F.col("pivot").alias("id"), F.lit(True).alias("linked")))
-    filled = inside.join(lists, "id")
+    filled = saved(inside, "open-groups").join(lists, "id")
     matrix = filled.select("pivot", "id", F.explode("shingles").alias("shingle")).groupBy("pivot", "shingle").agg(
         F.count("*").alias("n"), F.min("id").alias("id"))
     alone = matrix.where("n = 1").groupBy("pivot", "id").agg(F.count("*").alias("alone"))

@@ -12,12 +12,22 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(data_dir, name))
 
 
+#: Spark removes a query's shuffle files as soon as the query ends.
+_FREE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
+
 def saved(df: DataFrame, name: str) -> DataFrame:
     """Write an intermediate table to the session's shared folder and read it back.
 
     A lost executor then costs its running tasks only, and Spark plans the
-    next joins by the measured size of the table.
+    next joins by the measured size of the table. Shuffle files of the write
+    aren't needed afterwards and are freed at once.
     """
-    path = scratch_path(df.sparkSession, name)
-    df.write.parquet(path)
+    conf, path = df.sparkSession.conf, scratch_path(df.sparkSession, name)
+    before = conf.get(_FREE_SHUFFLES)
+    conf.set(_FREE_SHUFFLES, "true")
+    try:
+        df.write.parquet(path)
+    finally:
+        conf.set(_FREE_SHUFFLES, before)
     return df.sparkSession.read.schema(df.schema).parquet(path)
