@@ -478,8 +478,8 @@ def lineage_components(spark: SparkSession, data_dir: str) -> DataFrame:
     by_number = ent.groupBy("numero_dex").agg(F.min("criatura_id").alias("b"))
     by_chain = ent.where(F.col("cadena_evolutiva").isNotNull()).groupBy("cadena_evolutiva").agg(
         F.min("criatura_id").alias("b"))
-    e1 = M.join_dimension(ent, by_number, "numero_dex").select(F.col("criatura_id").alias("a"), "b")
-    e2 = M.join_dimension(ent.where(F.col("cadena_evolutiva").isNotNull()), by_chain, "cadena_evolutiva").select(
+    e1 = ent.join(by_number, "numero_dex").select(F.col("criatura_id").alias("a"), "b")
+    e2 = ent.where(F.col("cadena_evolutiva").isNotNull()).join(by_chain, "cadena_evolutiva").select(
         F.col("criatura_id").alias("a"), "b")
     cc = G.connected_components(e1.unionByName(e2), ent.select(F.col("criatura_id").alias("node")))
     return cc.select(F.col("node").alias("criatura_id"), F.col("component").alias("familia"))

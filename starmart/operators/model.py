@@ -1,9 +1,9 @@
 """Star-schema construction from typed, accepted records.
 
 Entities are 1:1 with accepted staged records, so the entity dimension and
-the fact table grow with the data and are never broadcast. The type and
-ability dimensions are joined by name through ``join_dimension``, which
-broadcasts them only after their row count is checked against a bound.
+the fact table grow with the data. The type and ability dimensions are joined
+by name without a hint: Spark broadcasts them while their measured size
+allows it, and splits skewed keys of a shuffle join otherwise.
 """
 
 from __future__ import annotations
@@ -15,10 +15,6 @@ from pyspark.sql import types as T
 from starmart import schema as S
 from starmart.operators.keys import with_surrogate_key
 
-# Largest dimension (in rows) joined by broadcast; above it the join is a
-# shuffle join, where adaptive execution splits skewed keys.
-BROADCAST_ROW_LIMIT = 2_000_000
-
 ENTITY_COLUMNS = [
     "criatura_id", "raw_id_origen", "numero_dex", "nombre", "es_legendario",
     "es_mitico", "es_bebe", "color", "forma", "grupo_huevo", "habitat",
@@ -31,14 +27,6 @@ MEASURES = [
 ]
 
 
-def join_dimension(big: DataFrame, dim: DataFrame, cond, how: str = "inner",
-                   limit: int = BROADCAST_ROW_LIMIT) -> DataFrame:
-    """Join ``big`` to a dimension, broadcasting it only when its checked row
-    count is within ``limit``. A hot key then never meets a single reducer."""
-    small = dim.count() <= limit
-    return big.join(F.broadcast(dim) if small else dim, cond, how)
-
-
 def band_table(spark: SparkSession, bands=S.BANDS) -> DataFrame:
     """Band dimension: nivel_poder_id, nombre_nivel, stat_min, stat_max."""
     check_bands(bands)
@@ -139,7 +127,7 @@ def entity_tags(accepted: DataFrame) -> DataFrame:
 
 def bridge_table(tags_by_name: DataFrame, tag_dim: DataFrame) -> DataFrame:
     """Stored bridge: criatura_id, habilidad_id, es_oculta."""
-    joined = join_dimension(tags_by_name, tag_dim, "nombre_habilidad")
+    joined = tags_by_name.join(tag_dim, "nombre_habilidad")
     return joined.select("criatura_id", "habilidad_id", "es_oculta")
 
 
@@ -158,8 +146,8 @@ def fact_table(entities: DataFrame, type_dim: DataFrame, loaded_at, bands=S.BAND
     secondary role as a left join because tipo_2 may be NULL."""
     t1 = type_dim.select(F.col("nombre_tipo").alias("_t1"), F.col("tipo_id").alias("tipo_1_id"))
     t2 = type_dim.select(F.col("nombre_tipo").alias("_t2"), F.col("tipo_id").alias("tipo_2_id"))
-    f = join_dimension(entities, t1, entities["tipo_1"] == t1["_t1"])
-    f = join_dimension(f, t2, f["tipo_2"] == t2["_t2"], "left")
+    f = entities.join(t1, entities["tipo_1"] == t1["_t1"])
+    f = f.join(t2, f["tipo_2"] == t2["_t2"], "left")
     # A given run time stamps every row; without one each row keeps its
     # record's staged load time, so a rerun on the same input is identical.
     stamp = F.lit(loaded_at).cast(T.TimestampNTZType()) if loaded_at is not None else F.col("fecha_carga")

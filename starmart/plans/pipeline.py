@@ -63,7 +63,7 @@ def model_violations(t: dict[str, DataFrame]) -> dict[str, DataFrame]:
     types, gens, bands, tags = t[S.TYPE_TABLE], t[S.GENERATION_TABLE], t[S.BAND_TABLE], t[S.ABILITY_TABLE]
     fact_required = ["estadistica_id", "criatura_id", "tipo_1_id", "generacion_id", "nivel_poder_id",
                      "hp", "ataque", "defensa", "ataque_especial", "defensa_especial", "velocidad",
-                     "total_estadisticas"]
+                     "total_estadisticas", "fecha_carga"]
     entity_required = ["criatura_id", "raw_id_origen", "numero_dex", "nombre", "es_legendario", "es_mitico", "es_bebe"]
     fact_rules = [(n, r) for n, r in value_rules() if n != "numero_dex"]
     width_rules = [(c, F.length(c) > n) for c, n in
@@ -74,6 +74,7 @@ def model_violations(t: dict[str, DataFrame]) -> dict[str, DataFrame]:
         "not_null_entity": C.not_null_violations(ent, "criatura_id", entity_required),
         "not_null_bridge": C.not_null_violations(bridge, "criatura_id", ["habilidad_id", "es_oculta"]),
         "unique": C.check_unique([
+            (S.STAGE_TABLE, t[S.STAGE_TABLE], ["raw_id"]),
             (S.ENTITY_TABLE, ent, ["criatura_id"]), (S.ENTITY_TABLE, ent, ["raw_id_origen"]),
             (S.TYPE_TABLE, types, ["tipo_id"]), (S.TYPE_TABLE, types, ["nombre_tipo"]),
             (S.GENERATION_TABLE, gens, ["generacion_id"]), (S.GENERATION_TABLE, gens, ["nombre_generacion"]),
@@ -145,18 +146,28 @@ def read_version(spark: SparkSession, paths: dict[str, str]) -> dict[str, DataFr
 
 
 def publish(spark: SparkSession, paths: dict[str, str], descriptions: dict[str, str], out: str) -> None:
-    """Point the catalog names at a written version, dropping every table the
-    layers held before, and record the version in ``out/current/``."""
+    """Point the catalog names at a written version and record it in ``out/current/``.
+
+    A table that keeps its columns moves to its new files in one step, so
+    every name stays readable if the run stops midway. Tables that the new
+    version lacks are dropped last.
+    """
+    held = set()
     for layer in LAYERS:
         where = f"{out.rstrip('/')}/catalog/{layer}.db".replace("'", "\\'")
         spark.sql(f"CREATE DATABASE IF NOT EXISTS {layer} LOCATION '{where}'")
-        for t in spark.catalog.listTables(layer):
-            if t.tableType != "TEMPORARY":
-                spark.sql(f"DROP TABLE IF EXISTS {layer}.{t.name}")
+        held |= {f"{layer}.{t.name}" for t in spark.catalog.listTables(layer) if t.tableType != "TEMPORARY"}
     for name, path in paths.items():
         comment = descriptions.get(name, name).replace("'", "\\'")
         location = path.replace("'", "\\'")
-        spark.sql(f"CREATE TABLE {name} USING parquet LOCATION '{location}' COMMENT '{comment}'")
+        if name in held and spark.table(name).schema == spark.read.parquet(path).schema:
+            spark.sql(f"ALTER TABLE {name} SET LOCATION '{location}'")
+            spark.catalog.refreshTable(name)
+        else:
+            spark.sql(f"DROP TABLE IF EXISTS {name}")
+            spark.sql(f"CREATE TABLE {name} USING parquet LOCATION '{location}' COMMENT '{comment}'")
+    for name in sorted(held - set(paths)):
+        spark.sql(f"DROP TABLE IF EXISTS {name}")
     # One pointer file per published version, named to sort by time; the
     # newest names the current version and no earlier file is touched.
     stamp = f"{dt.datetime.now():%Y%m%dT%H%M%S%f}-{uuid.uuid4().hex[:8]}"
@@ -245,8 +256,7 @@ def quality_tables(stage: DataFrame, typed: DataFrame) -> dict[str, DataFrame]:
 def model_entities(t: dict[str, DataFrame]) -> tuple[DataFrame, DataFrame, DataFrame]:
     """Entity rows, tag rows and tag lists rebuilt from published model tables.
 
-    The fact joins its small dimensions by broadcast (types, generations,
-    bands) and the entity dimension, which is as large as the fact, on its
+    The fact joins its small dimensions (types, bands) and the entity dimension, which is as large as the fact, on its
     unique key. The bridge joins the ability dimension and the fact. The
     entity rows carry the fact's own load stamp; ``with_staged_times`` adds
     each record's staged load time where a report needs it.
@@ -256,8 +266,8 @@ def model_entities(t: dict[str, DataFrame]) -> tuple[DataFrame, DataFrame, DataF
     t1 = types.select(F.col("tipo_id").alias("tipo_1_id"), F.col("nombre_tipo").alias("tipo_1"))
     t2 = types.select(F.col("tipo_id").alias("tipo_2_id"), F.col("nombre_tipo").alias("tipo_2"))
     bands = t[S.BAND_TABLE].select("nivel_poder_id", "nombre_nivel")
-    f = M.join_dimension(fact, t1, "tipo_1_id")
-    f = M.join_dimension(f, t2, "tipo_2_id", "left")
+    f = fact.join(t1, "tipo_1_id")
+    f = f.join(t2, "tipo_2_id", "left")
     f = f.join(F.broadcast(bands), "nivel_poder_id")
     attrs = ent.select("criatura_id", "numero_dex", "nombre", "es_legendario", "es_mitico", "es_bebe")
     entities = f.join(attrs, "criatura_id").select(
@@ -265,7 +275,7 @@ def model_entities(t: dict[str, DataFrame]) -> tuple[DataFrame, DataFrame, DataF
         *M.MEASURES, "es_legendario", "es_mitico", "es_bebe", "fecha_carga",
     )
     names = t[S.ABILITY_TABLE]
-    tags = M.join_dimension(t[S.BRIDGE_TABLE], names, "habilidad_id").join(
+    tags = t[S.BRIDGE_TABLE].join(names, "habilidad_id").join(
         fact.select("criatura_id", "generacion_id", "total_estadisticas"), "criatura_id"
     ).select("criatura_id", "nombre_habilidad", "es_oculta", "generacion_id", "total_estadisticas")
     return entities, tags, R.tag_lists_from_rows(tags)
@@ -281,8 +291,9 @@ def with_staged_times(entities: DataFrame, stage: DataFrame) -> DataFrame:
 def build_and_publish(spark: SparkSession, stage: DataFrame, seed: DataFrame, out: str,
                       loaded_at: dt.datetime | None = None, with_reports: bool = True) -> DataFrame:
     """Build, write, validate and publish the three layers; returns the
-    published tables with their row counts read back by name."""
-    tables = build_model(spark, stage, seed, loaded_at)
+    published tables with their row counts read back by name. Every fact row is
+    stamped with ``loaded_at``, or else with the time of this run."""
+    tables = build_model(spark, stage, seed, loaded_at or dt.datetime.now())
     version_dir, paths = write_version(spark, tables, out)
     written = read_version(spark, paths)
     validate(written)
@@ -321,19 +332,19 @@ def clustered_write(fact: DataFrame, bridge: DataFrame, out: str, partitions: in
     """Lay out the fact for filters on generation and primary type, and the
     bridge for filters on ability.
 
-    The fact is range-partitioned on (generation, primary type) so that a
-    hot generation spreads over many tasks, sorted within each task, and
+    The fact is range-partitioned on (generation, primary type, entity) so that
+    a hot generation or type spreads over many tasks, sorted within each task, and
     written in one folder per generation: a filter on generation prunes
     folders and one on primary type skips row groups by their statistics.
-    The bridge is range-partitioned and sorted by ability id.
+    The bridge is range-partitioned and sorted by ability, then entity.
     """
     n = partitions or int(fact.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     fact_path, bridge_path = f"{out}/fact", f"{out}/bridge"
-    (fact.repartitionByRange(n, "generacion_id", "tipo_1_id")
+    (fact.repartitionByRange(n, "generacion_id", "tipo_1_id", "criatura_id")
      .sortWithinPartitions("generacion_id", "tipo_1_id")
      .write.mode("errorifexists").partitionBy("generacion_id").parquet(fact_path))
-    (bridge.repartitionByRange(n, "habilidad_id")
-     .sortWithinPartitions("habilidad_id")
+    (bridge.repartitionByRange(n, "habilidad_id", "criatura_id")
+     .sortWithinPartitions("habilidad_id", "criatura_id")
      .write.mode("errorifexists").parquet(bridge_path))
     return {"fact": fact_path, "bridge": bridge_path}
 

@@ -188,36 +188,39 @@ def ingest_writer(sink: str) -> Callable[[DataFrame, int], None]:
     Per micro-batch: keep the latest delivery of each path, drop deliveries
     already taken by earlier batches (same path and time), split the files
     into records and write the good and the malformed ones to their batch
-    folders. A later delivery of a path supersedes it when read back.
+    folders. The list of taken deliveries, one small row for each, is written
+    last. A later delivery of a path supersedes it when read back.
     """
     from starmart.sources.csv_drops import latest_deliveries, parse_deliveries
 
     def write(df: DataFrame, batch_id: int) -> None:
         spark = df.sparkSession
         latest = latest_deliveries(df)
-        taken_path = f"{sink}/records"
+        taken_path = f"{sink}/taken"
         if _exists(spark, taken_path):
             taken = spark.read.parquet(taken_path).where(F.col("batch") < batch_id).select(
-                F.col("file_path").alias("_p"), F.col("received_at").alias("_t")).distinct()
+                F.col("file_path").alias("_p"), F.col("received_at").alias("_t"))
             latest = latest.join(taken, (latest["file_path"] == taken["_p"]) & (latest["received_at"] == taken["_t"]),
                                  "left_anti")
         records = parse_deliveries(latest).persist()
         records.where("valido").drop("valido", "motivo").write.mode("errorifexists").parquet(
-            attempt_path(taken_path, batch_id))
+            attempt_path(f"{sink}/records", batch_id))
         records.where(~F.col("valido")).select("file_path", "received_at", "record_no", "motivo").write.mode(
             "errorifexists").parquet(attempt_path(f"{sink}/quarantine", batch_id))
+        latest.select("file_path", "received_at").write.mode("errorifexists").parquet(attempt_path(taken_path, batch_id))
         records.unpersist()
     return write
 
 
 def read_ingested(spark: SparkSession, sink: str) -> DataFrame:
-    """Records of the latest delivery of each path, one row per (path, record)."""
+    """Records of the latest delivery of each path, one row per (path, record).
+    A latest delivery without a valid record leaves none."""
     cols = ["file_path", "record_no", *S.CSV_FIELDS]
     path = f"{sink}/records"
-    if not _exists(spark, path):
+    if not _exists(spark, f"{sink}/taken"):
         return spark.createDataFrame([], "file_path string, record_no int, " + ", ".join(
             f"{c} string" for c in S.CSV_FIELDS))
     rows = spark.read.parquet(path)
-    newest = rows.groupBy("file_path").agg(F.max("received_at").alias("received_at"))
+    newest = spark.read.parquet(f"{sink}/taken").groupBy("file_path").agg(F.max("received_at").alias("received_at"))
     # Copies of one delivery taken in different batches give identical rows.
     return rows.join(newest, ["file_path", "received_at"]).select(*cols).distinct()

@@ -88,3 +88,28 @@ def test_current_version_points_at_the_last_publish(spark, sf0001, scratch):
     second = P.current_version(spark, scratch)
     assert set(second) == set(S.MODEL_TABLES) and second != first
     assert spark.read.parquet(second[S.FACT_TABLE]).count() == spark.table(S.FACT_TABLE).count()
+
+
+def test_tables_stay_readable_when_publishing_stops(spark, scratch, monkeypatch):
+    stage = spark.createDataFrame(stage_rows(), S.STAGE_SCHEMA)
+    seed = spark.createDataFrame(seed_rows(), S.SEED_SCHEMA)
+    P.build_and_publish(spark, stage, seed, scratch, with_reports=False)
+    _, paths = P.write_version(spark, P.build_model(spark, stage, seed), scratch)
+    run, moved = type(spark).sql, []
+
+    def stops(self, query, *args, **kwargs):
+        if query.startswith("ALTER TABLE"):
+            moved.append(query)
+            if len(moved) == 3:
+                raise RuntimeError("stopped")
+        return run(self, query, *args, **kwargs)
+
+    monkeypatch.setattr(type(spark), "sql", stops)
+    with pytest.raises(RuntimeError, match="stopped"):
+        P.publish(spark, paths, {}, scratch)
+    assert all(spark.table(name).count() > 0 for name in S.MODEL_TABLES if name != S.QUARANTINE_TABLE)
+
+
+def test_every_fact_row_has_a_load_time(spark, sf0001, scratch):
+    P.build_and_publish(spark, read_stage(spark, sf0001), read_seed(spark, sf0001), scratch, with_reports=False)
+    assert spark.table(S.FACT_TABLE).where("fecha_carga is null").isEmpty()

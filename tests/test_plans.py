@@ -69,16 +69,15 @@ def test_hot_key_ranks_match_window(spark):
     assert ours.select("raw_id", "k", "r").exceptAll(exact).isEmpty()
 
 
-def test_dimension_broadcast_only_within_limit(spark):
-    from starmart.operators.model import join_dimension
+def test_dimensions_are_not_forced_into_a_broadcast(spark):
+    from starmart.operators.model import bridge_table
 
+    tags = spark.createDataFrame([(1, "a", False)], "criatura_id long, nombre_habilidad string, es_oculta boolean")
+    names = spark.createDataFrame([(7, "a")], "habilidad_id long, nombre_habilidad string")
     spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
-    spark.conf.set("spark.sql.adaptive.autoBroadcastJoinThreshold", "-1")
     try:
-        big = spark.range(0, 1000).withColumnRenamed("id", "k")
-        dim = spark.range(0, 10).withColumnRenamed("id", "k")
-        assert "BroadcastHashJoin" in _plan(join_dimension(big, dim, "k", limit=100))
-        assert "BroadcastHashJoin" not in _plan(join_dimension(big, dim, "k", limit=5))
+        bridge = bridge_table(tags, names)
+        assert "BroadcastHashJoin" not in _plan(bridge)
+        assert [tuple(r) for r in bridge.collect()] == [(1, 7, False)]
     finally:
         spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
-        spark.conf.unset("spark.sql.adaptive.autoBroadcastJoinThreshold")

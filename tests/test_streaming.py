@@ -3,6 +3,7 @@ restart in the middle."""
 
 from __future__ import annotations
 
+import datetime as dt
 import os
 
 from pyspark.sql import functions as F
@@ -104,3 +105,17 @@ def test_restart_after_new_files_arrive(spark, sf001, scratch):
     first = ST.read_first_seen(spark, first_sink, keys)
     exp_first = Q.first_occurrence_rows(stage)
     assert first.exceptAll(exp_first).isEmpty() and exp_first.exceptAll(first).isEmpty()
+
+
+def test_malformed_newer_delivery_removes_the_old_records(spark, sf001, scratch):
+    """The broken file is made up for the test."""
+    from starmart.sources.tables import read_drops
+
+    drops = read_drops(spark, sf001)
+    first = drops.orderBy("file_path", "received_at").first()
+    src, sink, ckpt = f"{scratch}/resent", f"{scratch}/resent-sink", f"{scratch}/resent-ckpt"
+    for body, later in ((first["body"], 0), ("not,the,header\n1,2,3\n", 1)):
+        spark.createDataFrame([(first["file_path"], first["received_at"] + dt.timedelta(days=later), body)],
+                              S.DROPS_SCHEMA).write.mode("append").parquet(src)
+        ST.run_batches(ST.drops_stream(spark, src), ST.ingest_writer(sink), ckpt)
+        assert ST.read_ingested(spark, sink).isEmpty() == bool(later)
