@@ -10,7 +10,8 @@ reaches a threshold; linked documents form components. The search is exact.
 3. Of the documents that share a part, the best connected one becomes the
    pivot of a group. Every member is compared with its pivot only.
 4. A token-group matrix holds the union of the shingles of each group, with
-   the number of members that have each. The shingles that a member shares
+   the number of members that have each. Groups whose members are already
+   connected by links to pivots stay closed. The shingles that a member shares
    with anyone in its group bound its similarity to all other members. Only
    members whose bound reaches the threshold open the group, and are compared
    with those members that share a part with them.
@@ -204,7 +205,8 @@ def similar_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
     stars = saved(members.where("id != pivot").select(F.col("id").alias("a"), F.col("pivot").alias("b")).distinct(), "star-pairs")
     stars = saved(_overlaps(stars, lists, percent), "stars")
 
-    opened = saved(_opened_pairs(stars, members, lists, percent), "opened-pairs")
+    families = saved(connected_components(stars.where("linked").select("a", "b")), "star-families")
+    opened = saved(_opened_pairs(stars, families, members, lists, percent), "opened-pairs")
     links = stars.where("linked").select("a", "b").unionByName(
         _overlaps(opened, lists, percent).where("linked").select("a", "b"))
     joined = connected_components(saved(links, "links"))
@@ -213,29 +215,36 @@ def similar_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
         F.coalesce("component", "rep").alias("component_id"))
 
 
-def _opened_pairs(stars: DataFrame, members: DataFrame, lists: DataFrame, percent: int) -> DataFrame:
-    """Pairs (a, b) of members of one group that its pivot doesn't connect and
+def _opened_pairs(stars: DataFrame, families: DataFrame, members: DataFrame, lists: DataFrame, percent: int) -> DataFrame:
+    """Pairs (a, b) of members of one group that no links to pivots connect and
     that the token-group matrix can't rule out."""
-    # A group matters when a member isn't linked to the pivot and there is a third.
-    groups = stars.groupBy("b").agg(F.count("*").alias("n"), F.min("linked").alias("all_linked")).where(
-        "n > 1 and not all_linked").select(F.col("b").alias("pivot"))
-    inside = stars.select(F.col("b").alias("pivot"), F.col("a").alias("id"), "linked").join(groups, "pivot")
-    inside = inside.unionByName(groups.select("pivot", F.col("pivot").alias("id"), F.lit(True).alias("linked")))
+    inside = stars.select(F.col("b").alias("pivot"), F.col("a").alias("id")).unionByName(
+        stars.select(F.col("b").alias("pivot"), F.col("b").alias("id")).distinct())
+    inside = saved(inside.join(families.withColumnRenamed("node", "id"), "id", "left").select(
+        "pivot", "id", F.coalesce("component", "id").alias("family")), "group-members")
+    # A group matters when it has a third member and isn't connected yet.
+    groups = inside.groupBy("pivot").agg(
+        F.count("*").alias("n"), F.min("family").alias("low"), F.max("family").alias("high"),
+        F.max(F.when(F.col("id") == F.col("pivot"), F.col("family"))).alias("home")).where("n > 2 and low < high")
+    inside = inside.join(groups.select("pivot", "home"), "pivot").select(
+        "pivot", "id", "family", (F.col("family") == F.col("home")).alias("linked"))
     filled = saved(inside, "open-groups").join(lists, "id")
-    matrix = filled.select("pivot", "id", F.explode("shingles").alias("shingle")).groupBy("pivot", "shingle").agg(
+    # Half of each hash will do: shingles taken for equal only raise the bound.
+    matrix = filled.select("pivot", "id", F.explode("shingles").alias("shingle")).withColumn(
+        "shingle", F.shiftright("shingle", 32).cast("int")).groupBy("pivot", "shingle").agg(
         F.count("*").alias("n"), F.min("id").alias("id"))
     alone = matrix.where("n = 1").groupBy("pivot", "id").agg(F.count("*").alias("alone"))
-    bounded = filled.select("pivot", "id", "linked", F.size("shingles").alias("size")).join(
+    bounded = filled.select("pivot", "id", "family", "linked", F.size("shingles").alias("size")).join(
         alone, ["pivot", "id"], "left").withColumn("common", F.col("size") - F.coalesce("alone", F.lit(0))).drop("alone")
     # The best partner has no shingle that this member lacks.
     bounded = saved(bounded.where(_similar(F.col("common"), F.col("size"), F.col("common"), percent)), "open-members")
     at = members.where("id != pivot").groupBy("pivot", "id").agg(F.collect_set("part").alias("parts")).join(
         bounded, ["pivot", "id"]).withColumn("part", F.explode("parts"))
-    columns = ("id", "size", "common", "parts")
+    columns = ("id", "family", "size", "common", "parts")
     a = at.where("not linked").select("part", *(F.col(c).alias(f"a_{c}") for c in columns))
     b = at.select("part", "linked", *(F.col(c).alias(f"b_{c}") for c in columns))
     most = F.least("a_common", "b_common")
-    return a.join(b, (a["part"] == b["part"]) & (F.col("a_id") != F.col("b_id"))
+    return a.join(b, (a["part"] == b["part"]) & (F.col("a_family") != F.col("b_family"))
                   & (F.col("linked") | (F.col("a_id") < F.col("b_id")))
                   & _similar(most, F.col("a_size"), F.col("b_size"), percent)
                   # A pair meets in all parts that it shares; it counts in the first.
