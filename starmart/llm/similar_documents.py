@@ -14,7 +14,8 @@ reaches a threshold; linked documents form components. The search is exact.
    connected by links to pivots stay closed. The shingles that a member shares
    with anyone in its group bound its similarity to all other members. Only
    members whose bound reaches the threshold open the group, and are compared
-   with those members that share a part with them.
+   with those members that share a part with them. Of parts that the same
+   members share, one is joined.
 """
 
 from __future__ import annotations
@@ -238,15 +239,18 @@ def _opened_pairs(stars: DataFrame, families: DataFrame, members: DataFrame, lis
         alone, ["pivot", "id"], "left").withColumn("common", F.col("size") - F.coalesce("alone", F.lit(0))).drop("alone")
     # The best partner has no shingle that this member lacks.
     bounded = saved(bounded.where(_similar(F.col("common"), F.col("size"), F.col("common"), percent)), "open-members")
-    at = members.where("id != pivot").groupBy("pivot", "id").agg(F.collect_set("part").alias("parts")).join(
-        bounded, ["pivot", "id"]).withColumn("part", F.explode("parts"))
-    columns = ("id", "family", "size", "common", "parts")
+    at = members.where("id != pivot").join(bounded, ["pivot", "id"])
+    # Parts with the same members bring the same pairs together, so one of them will do.
+    held = at.groupBy("pivot", "part").agg(
+        F.min("family").alias("low"), F.max("family").alias("high"), F.count("*").alias("n"),
+        F.bit_xor(F.xxhash64("id")).alias("who_1"), F.bit_xor(F.xxhash64("id", F.lit(1))).alias("who_2")).where("low < high")
+    held = held.groupBy("pivot", "n", "who_1", "who_2").agg(F.min("part").alias("part")).select("pivot", "part")
+    at = saved(at.join(saved(held, "open-parts"), ["pivot", "part"], "left_semi"), "parts-of-members")
+    columns = ("id", "family", "size", "common")
     a = at.where("not linked").select("part", *(F.col(c).alias(f"a_{c}") for c in columns))
     b = at.select("part", "linked", *(F.col(c).alias(f"b_{c}") for c in columns))
     most = F.least("a_common", "b_common")
     return a.join(b, (a["part"] == b["part"]) & (F.col("a_family") != F.col("b_family"))
                   & (F.col("linked") | (F.col("a_id") < F.col("b_id")))
-                  & _similar(most, F.col("a_size"), F.col("b_size"), percent)
-                  # A pair meets in all parts that it shares; it counts in the first.
-                  & (F.array_min(F.array_intersect("a_parts", "b_parts")) == a["part"])).select(
+                  & _similar(most, F.col("a_size"), F.col("b_size"), percent)).select(
         F.col("a_id").alias("a"), F.col("b_id").alias("b")).distinct()
