@@ -25,7 +25,7 @@ def keep_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame
 
 def keep_one_of_similar(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """The document with the smallest id of each group of near-duplicates."""
-    firsts = saved(similar_documents(docs).where("doc_id = component_id").select("doc_id"), "first-documents")
+    firsts = saved(similar_documents(docs, count_links=False).where("doc_id = component_id").select("doc_id"), "first-documents")
     return docs.join(firsts, "doc_id", "left_semi").select(*docs.columns)
 
 

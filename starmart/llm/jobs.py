@@ -40,7 +40,7 @@ def secrets(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Component of every document by links of 0.9 similarity over three-word shingles."""
+    """Number of links and component of every document, linked at 0.9 similarity over three-word shingles."""
     return similar_documents(read_table(spark, data_dir, "documents"), width=3, percent=90)
 
 

@@ -16,6 +16,8 @@ reaches a threshold; linked documents form components. The search is exact.
    members whose bound reaches the threshold open the group, and are compared
    with those members that share a part with them. Of parts that the same
    members share, one is joined.
+5. All links lie within components. To count them, every two sets of a
+   component are compared; large components are dealt out as pairs of blocks.
 """
 
 from __future__ import annotations
@@ -25,6 +27,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -33,6 +36,11 @@ from starmart.llm.tables import saved
 from starmart.operators.graph import connected_components
 from starmart.session import ship_package
 
+#: Sets and shingles that a block of a component has at most, on average.
+BLOCK_SETS, BLOCK_SHINGLES = 1024, 1 << 20
+#: Cells of the token-set matrix that a task fills at once.
+_CELLS = 1 << 22
+
 
 class Parts:
     """How many parts a set of each size is cut into.
@@ -160,14 +168,76 @@ def _overlaps(pairs: DataFrame, lists: DataFrame, percent: int) -> DataFrame:
         *pairs.columns, _similar(common, F.size("of_a"), F.size("of_b"), percent).alias("linked"))
 
 
+def _common(values: np.ndarray, rows: np.ndarray, left: np.ndarray, right: np.ndarray) -> np.ndarray:
+    """How many values each set in ``left`` has in common with each in ``right``.
+
+    ``rows`` has the set of each value; a set holds a value once.
+    """
+    order = np.argsort(values)
+    values, rows = values[order], rows[order]
+    column = np.cumsum(np.concatenate([[False], values[1:] != values[:-1]]))
+    # Values of a single set are in common with nobody.
+    shared = np.bincount(column)[column] > 1
+    rows, column = rows[shared], np.unique(column[shared], return_inverse=True)[1]
+    n = len(left)
+    common = np.zeros((int(left.sum()), int(right.sum())))
+    step = max(1, _CELLS // n)
+    for at in range(0, int(column.max(initial=-1)) + 1, step):
+        a, b = np.searchsorted(column, [at, at + step])
+        has = np.zeros((n, min(step, int(column[-1]) + 1 - at)), np.float32)
+        has[rows[a:b], column[a:b] - at] = 1
+        common += has[left] @ has[right].T
+    return common
+
+
+def _links_in_blocks(percent: int):
+    """For the sets of one or two blocks: id and the documents linked to it across the blocks."""
+
+    def run(table: pa.Table) -> pa.Table:
+        table = table.combine_chunks()
+        block, low, high, copies = (table[c].to_numpy() for c in ("block", "low", "high", "copies"))
+        shingles = table["shingles"]
+        sizes = pc.list_value_length(shingles).to_numpy().astype(np.int64)
+        left, right = block == low, block == high
+        common = _common(pc.list_flatten(shingles).to_numpy(), np.repeat(np.arange(len(sizes)), sizes), left, right)
+        linked = _similar(common, sizes[left][:, None], sizes[right][None, :], percent)
+        links = np.zeros(len(sizes), np.int64)
+        if low[0] == high[0]:
+            np.fill_diagonal(linked, False)
+        else:
+            links[right] = copies[left] @ linked
+        links[left] = linked @ copies[right]
+        return pa.table({"id": table["id"], "links": links})
+
+    return run
+
+
+def _count_links(reps: DataFrame, lists: DataFrame, percent: int) -> DataFrame:
+    """rep and links, the documents with other sets that are linked to it.
+
+    ``reps`` has id, size, copies and component of all linked representatives.
+    """
+    blocks = reps.groupBy("component").agg(F.greatest(
+        F.ceil(F.count("*") / BLOCK_SETS), F.ceil(F.sum("size") / BLOCK_SHINGLES)).alias("blocks"))
+    dealt = reps.join(blocks, "component").withColumn("block", F.pmod(F.xxhash64("id"), "blocks")).withColumn(
+        "other", F.explode(F.sequence(F.lit(0).cast("bigint"), F.col("blocks") - 1)))
+    dealt = dealt.select("component", "id", "copies", "block", F.least("block", "other").alias("low"),
+                         F.greatest("block", "other").alias("high"))
+    found = dealt.join(lists, "id").groupBy("component", "low", "high").applyInArrow(
+        _links_in_blocks(percent), "id bigint, links bigint")
+    return found.groupBy(F.col("id").alias("rep")).agg(F.sum("links").alias("links"))
+
+
 def similar_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", width: int = 5,
-                      percent: int = 80) -> DataFrame:
-    """id_col, n_shingles and component_id of every document.
+                      percent: int = 80, count_links: bool = True) -> DataFrame:
+    """id_col, n_shingles, n_links and component_id of every document.
 
     A document's set holds its distinct runs of ``width`` words, A-Z taken as
     a-z; with fewer words, the whole sequence is its only shingle. Documents
-    are linked when 100 * common >= percent * united shingles. component_id
-    is the smallest id that can be reached by links. NULL, empty and blank
+    are linked when 100 * common >= percent * united shingles. n_links is the
+    number of documents linked to this one, exact copies among them; without
+    ``count_links`` the column is left out, which saves comparing all sets of
+    a component. component_id is the smallest id that can be reached by links. NULL, empty and blank
     texts have no shingles and are linked with nothing. Ids must be integers
     without repeats or NULL; a row with a NULL id comes back as a component
     of its own with a NULL component_id. Other columns are ignored.
@@ -182,8 +252,9 @@ def similar_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
     classes = sets.where("size > 0 and id is not null").groupBy(*same).agg(F.min("id").alias("rep"), F.count("*").alias("n"))
     copies = saved(classes.where("n > 1"), "copy-classes")
     # Documents with their representative; most sets are alone in their class.
-    placed = sets.join(copies.drop("n"), same, "left").select(
-        "id", "size", F.when(F.col("id").isNotNull(), F.coalesce("rep", "id")).alias("rep"))
+    placed = sets.join(copies, same, "left").select(
+        "id", "size", F.when(F.col("id").isNotNull(), F.coalesce("rep", "id")).alias("rep"),
+        F.when(F.col("id").isNotNull() & F.col("n").isNotNull(), F.col("n")).otherwise(1).alias("copies"))
     placed = saved(placed, "classes")
 
     repeats = placed.where("id != rep").select("id")
@@ -210,9 +281,15 @@ def similar_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
     opened = saved(_opened_pairs(stars, families, members, lists, percent), "opened-pairs")
     links = stars.where("linked").select("a", "b").unionByName(
         _overlaps(opened, lists, percent).where("linked").select("a", "b"))
-    joined = connected_components(saved(links, "links"))
-    return placed.join(joined.withColumnRenamed("node", "rep"), "rep", "left").select(
-        F.col("id").alias(id_col), F.col("size").alias("n_shingles"),
+    joined = connected_components(saved(links, "links")).withColumnRenamed("node", "rep")
+    n_links = []
+    if count_links:
+        joined = saved(joined, "components")
+        reps = placed.where("id = rep").join(joined, "rep").select("id", "size", "copies", "component")
+        joined = joined.join(saved(_count_links(reps, lists, percent), "link-counts"), "rep")
+        n_links = [(F.coalesce("links", F.lit(0)) + F.col("copies") - 1).alias("n_links")]
+    return placed.join(joined, "rep", "left").select(
+        F.col("id").alias(id_col), F.col("size").alias("n_shingles"), *n_links,
         F.coalesce("component", "rep").alias("component_id"))
 
 

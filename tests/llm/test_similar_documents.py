@@ -15,7 +15,11 @@ def expected(rows, width, percent):
         words = "".join(c.lower() if "A" <= c <= "Z" else c for c in text or "").split()
         runs = [tuple(words[i:i + width]) for i in range(len(words) - width + 1)] or ([tuple(words)] if words else [])
         sets[doc] = set(runs)
-    label = {doc: doc for doc in sets}
+    label, links = {doc: doc for doc in sets}, dict.fromkeys(sets, 0)
+    for a in sets:
+        for b in sets:
+            common = len(sets[a] & sets[b])
+            links[a] += a != b and common > 0 and common * 100 >= percent * len(sets[a] | sets[b])
     changed = True
     while changed:
         changed = False
@@ -25,7 +29,7 @@ def expected(rows, width, percent):
                 if a < b and common and common * 100 >= percent * len(sets[a] | sets[b]) and label[a] != label[b]:
                     label[a] = label[b] = min(label[a], label[b])
                     changed = True
-    return {doc: (len(sets[doc]), label[doc]) for doc in sets}
+    return {doc: (len(sets[doc]), links[doc], label[doc]) for doc in sets}
 
 
 def texts():
@@ -42,16 +46,25 @@ def texts():
                 copy[draw.randrange(len(copy))] = draw.choice(words)
             rows.append(" ".join(copy[: len(copy) - draw.randint(0, 6)] + draw.choices(words, k=draw.randint(0, 4))))
     rows += [" ".join(passage + draw.choices(words, k=60)) for _ in range(10)]
+    rows += rows[8:12]
     return [(i * 3 % 101, t) for i, t in enumerate(rows)]
 
 
 @pytest.mark.parametrize("width, percent", [(3, 90), (5, 80)])
-def test_same_components_as_all_pairs(spark, width, percent):
+def test_same_links_and_components_as_all_pairs(spark, width, percent):
     rows = texts()
     docs = spark.createDataFrame([(i, t, 7, "x", None) for i, t in rows], SCHEMA)
-    got = {r[0]: (r[1], r[2]) for r in similar_documents(docs, width=width, percent=percent).collect()}
+    got = {r[0]: tuple(r[1:]) for r in similar_documents(docs, width=width, percent=percent).collect()}
     assert got == expected(rows, width, percent)
 
 
+def test_links_across_blocks(spark, monkeypatch):
+    monkeypatch.setattr("starmart.llm.similar_documents.BLOCK_SETS", 3)
+    rows = texts()
+    docs = spark.createDataFrame(rows, "doc_id bigint, text string")
+    got = {r[0]: tuple(r[1:]) for r in similar_documents(docs).collect()}
+    assert got == expected(rows, 5, 80)
+
+
 def test_empty_table(spark):
     assert similar_documents(spark.createDataFrame([], SCHEMA)).collect() == []
