@@ -61,7 +61,8 @@ class Parts:
         parts, spare = [0], [0]
         for j in range(1, len(lows) + 1):
             top = (lows[j] if j < len(lows) else lows[-1] * 100 // percent + 1) - 1
-            differ = 2 * top * (100 - percent) // (100 + percent)
+            # The larger set may lie in the next class, with up to top * 100 / percent shingles.
+            differ = top * (100 - percent) // percent
             empty = math.ceil(1.5 * (differ + 1) * math.exp(-lows[max(0, j - 1)] / (differ + 1)))
             # Distinct sets of sizes that allow no difference can't be linked.
             parts.append(differ + 1 + empty if differ else 0)

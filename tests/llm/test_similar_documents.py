@@ -2,9 +2,10 @@
 
 import random
 
+import numpy as np
 import pytest
 
-from starmart.llm.similar_documents import similar_documents
+from starmart.llm.similar_documents import Parts, similar_documents
 
 SCHEMA = "doc_id bigint, text string, id bigint, part string, size int"
 
@@ -58,6 +59,20 @@ def test_same_links_and_components_as_all_pairs(spark, width, percent):
     assert got == expected(rows, width, percent)
 
 
+@pytest.mark.parametrize("percent", [80, 90])
+def test_linked_sets_of_all_sizes_agree_in_enough_parts(percent):
+    plan = Parts(percent, 600)
+    for a in range(1, 400):
+        for b in range(a, a * 100 // percent + 1):
+            common = -(-(a + b) * percent // (100 + percent))
+            differ = a + b - 2 * common
+            low, high = plan.of(np.array([a, b]))
+            assert high - low <= 1
+            if common <= a and differ:
+                tag = low + 1
+                assert plan.parts[tag] - differ > plan.spare[tag], (a, b)
+
+
 def test_links_across_blocks(spark, monkeypatch):
     monkeypatch.setattr("starmart.llm.similar_documents.BLOCK_SETS", 3)
     rows = texts()
