@@ -37,9 +37,18 @@ COMMON_RULES = (
     Rule("access", r"AKIA[A-Z0-9]+", 0, 20),
     Rule("hex", r"(?<![0-9a-f])[0-9a-f]{24,}", 0, 24),
 )
+#: From the first line of a private key to its last. Where the last line is
+#: missing, the key ends with its long runs of key characters and one more run,
+#: since a key's last row can be short.
+_PRIVATE_KEY = (
+    r"-----BEGIN [A-Z ]*PRIVATE KEY-----(?:"
+    r"[^-]*+(?:-{1,4}+[^-]++)*+-----END [A-Z ]*PRIVATE KEY-----"
+    r"|(?:\s*+(?:Proc-Type|DEK-Info):[^\n]*+)*+"
+    r"(?:(?:[\s\\\"'>#,]*+[A-Za-z0-9+/=]{16,}+)++(?:[\s\\\"'>#,]++[A-Za-z0-9+/=]++)?+)?+)"
+)
 #: Formats that issuers of keys document.
 ISSUED_KEY_RULES = (
-    Rule("private_key", r"-----BEGIN [A-Z ]*PRIVATE KEY-----"),
+    Rule("private_key", _PRIVATE_KEY),
     Rule("repository_token", r"gh[pousr]_[A-Za-z0-9]{36,}"),
     Rule("chat_token", r"xox[abprs]-[A-Za-z0-9-]{10,}"),
     Rule("web_token", r"eyJ[A-Za-z0-9_-]{10,}\.eyJ[A-Za-z0-9_-]{10,}\.[A-Za-z0-9_-]+"),
