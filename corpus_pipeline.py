@@ -13,7 +13,7 @@ from starmart.llm import jobs
 from starmart.llm.benchmark_overlap import benchmark_overlap
 from starmart.llm.quality import keep_good
 from starmart.llm.sampled_pieces import decode_pieces, encode_pieces
-from starmart.llm.secrets import find_secrets, redact
+from starmart.llm.secrets import find_secrets, redact, secrets_of
 from starmart.llm.similar_documents import similar_documents
 from starmart.llm.tables import read_table, saved
 
@@ -24,9 +24,10 @@ def keep_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame
 
 
 def keep_one_of_similar(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The document with the smallest id of each group of near-duplicates."""
+    """The document with the smallest id of each group of near-duplicates, and
+    all documents without an id."""
     firsts = saved(similar_documents(docs, count_links=False).where("doc_id = component_id").select("doc_id"), "first-documents")
-    return docs.join(firsts, "doc_id", "left_semi").select(*docs.columns)
+    return docs.join(firsts, "doc_id", "left_semi").select(*docs.columns).unionByName(docs.where("doc_id is null"))
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -37,9 +38,11 @@ def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
 def hide_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """All documents, with a mark in place of each secret."""
-    found = saved(find_secrets(docs).where(F.size("spans") > 0), "secret-spans")
+    found = saved(find_secrets(docs.where("doc_id is not null")).where(F.size("spans") > 0), "secret-spans")
+    unnamed = docs.where("doc_id is null").withColumn("spans", secrets_of(F.col("text")))
+    unnamed = unnamed.withColumn("spans", F.when(F.size("spans") > 0, F.col("spans")))
     text = F.when(F.col("spans").isNull(), F.col("text")).otherwise(redact(F.col("text"), F.col("spans")))
-    return docs.join(found, "doc_id", "left").withColumn("text", text).withColumn(
+    return docs.where("doc_id is not null").join(found, "doc_id", "left").unionByName(unnamed).withColumn("text", text).withColumn(
         "n_chars", F.when(F.col("spans").isNull(), F.col("n_chars")).otherwise(F.length("text").cast("bigint"))).select(*docs.columns)
 
 

@@ -124,14 +124,20 @@ def _spans(text: Column, rank: int, rule: Rule) -> Column:
         F.expr(f"cast(array() as {SPANS})"))
 
 
+def secrets_of(text: Column, rules: Sequence[Rule] = RULES) -> Column:
+    """The spans that find_secrets gives, from reading the text for every rule."""
+    text = F.coalesce(text, F.lit(""))
+    return F.array_sort(F.concat(F.expr(f"cast(array() as {SPANS})"), *(_spans(text, i, rule) for i, rule in enumerate(rules))))
+
+
 def find_secrets(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
                  rules: Sequence[Rule] = RULES) -> DataFrame:
     """id_col and spans (start, rank, kind, end) of the secrets of every document.
 
     Positions count characters, the end is exclusive. Spans are ordered by
     start, then by the order of the rules. NULL and empty texts have none.
-    Ids must be unique; a document with a NULL id is searched only for rules
-    that read every text. Other columns are ignored.
+    Ids must be unique, but any number may be NULL: those documents aren't in
+    the index and are read for every rule. Other columns are ignored.
     """
     docs = docs.select(F.col(id_col).alias("id"), F.coalesce(F.col(text_col), F.lit("")).alias("text"))
     queries = {rule: trigram_query(rule.pattern) for rule in rules}
@@ -139,10 +145,11 @@ def find_secrets(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text"
     scanned = [(i, rule) for i, rule in enumerate(rules) if not queries[rule]]
     none = F.expr(f"cast(array() as {SPANS})")
     everywhere = F.concat(none, *(_spans(F.col("text"), i, rule) for i, rule in scanned))
-    result = docs.select("id", everywhere.alias("spans"))
+    result = docs.select("id", F.when(F.col("id").isNull(), secrets_of(F.col("text"), rules)).otherwise(
+        everywhere).alias("spans"))
     if indexed:
         trigrams = sorted({t for _, rule in indexed for grams in queries[rule] for t in grams})
-        holds = trigram_index(docs, trigrams).groupBy("id").agg(F.collect_set("trigram").alias("held"))
+        holds = trigram_index(docs.where("id is not null"), trigrams).groupBy("id").agg(F.collect_set("trigram").alias("held"))
 
         def possible(rule: Rule) -> Column:
             wanted = F.lit(False)

@@ -6,6 +6,14 @@ import random
 import corpus_pipeline
 
 
+def test_documents_without_id_are_kept_and_redacted(spark):
+    rows = [(None, "clean text", 10), (None, "password=made-up-123 end", 24), (None, None, 0), (1, "clean text", 10)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, n_chars long")
+    kept = corpus_pipeline.hide_secrets(spark, corpus_pipeline.keep_one_of_similar(spark, docs, ""), "")
+    rows[1] = (None, "[secret] end", 12)
+    assert sorted(map(str, map(tuple, kept.collect()))) == sorted(map(str, rows))
+
+
 def test_stages(spark, scratch):
     draw = random.Random(4)
 
