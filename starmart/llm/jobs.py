@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starmart.llm.benchmark_overlap import benchmark_overlap
+from starmart.llm.byte_pairs import decode_texts, encode_texts
 from starmart.llm.language_model import score_texts, train_language_model
 from starmart.llm.quality import judge_quality, train_quality
 from starmart.llm.sampled_pieces import decode_pieces, encode_pieces
@@ -76,6 +77,14 @@ def token_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     return counts.select("doc_id", "n_bytes", "n_tokens", (F.col("n_tokens") > 512).alias("over_limit"))
 
 
+def byte_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Number and digest of every document's token ids, and a digest of the text decoded from them."""
+    vocabulary = _vocabulary("byte_bpe_50k.json")
+    decoded = decode_texts(encode_texts(read_table(spark, data_dir, "documents"), vocabulary), vocabulary)
+    return decoded.select("doc_id", F.expr("octet_length(token_ids) div 4").alias("n_tokens"),
+                          F.sha2("token_ids", 256).alias("ids_sha256"), F.sha2("text", 256).alias("decoded_sha256"))
+
+
 def piece_model() -> str:
     return _vocabulary("piece_bpe_32k.model")
 

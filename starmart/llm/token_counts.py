@@ -27,7 +27,7 @@ CACHE_WORDS = 1 << 20
 _CACHED_LENGTH = 64
 
 
-def _byte_letters() -> list[str]:
+def byte_letters() -> list[str]:
     """The printable character that stands for each byte in byte-level vocabularies."""
     plain = {*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)}
     others = iter(range(0x100, 0x200))
@@ -45,7 +45,7 @@ class TokenCounter:
         special = [t["content"] for t in settings["added_tokens"]]
         self.special = re.compile("|".join(map(re.escape, sorted(special, key=len, reverse=True)))) if special else None
         number = {token: i for i, token in enumerate(model["vocab"])}
-        self.bytes = [number[letter] for letter in _byte_letters()]
+        self.bytes = [number[letter] for letter in byte_letters()]
         if len(number) > 1 << 20:
             raise ValueError("the vocabulary has more than 2^20 tokens")
         # A heap entry is the rank of a pair above 32 bits for its position.

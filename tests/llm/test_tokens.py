@@ -1,5 +1,6 @@
 """Token counts, token files and sampled pieces against the tokenizer libraries."""
 
+import hashlib
 import os
 import zlib
 
@@ -7,6 +8,8 @@ import numpy as np
 import pytest
 from tokenizers import Tokenizer
 
+from starmart.llm import jobs
+from starmart.llm.byte_pairs import BytePairs, decode_texts, encode_texts
 from starmart.llm.sampled_pieces import decode_pieces, encode_pieces
 from starmart.llm.token_counts import count_tokens
 from starmart.llm.token_files import BLOCK, pack, read_token_files, unpack, write_token_files
@@ -65,3 +68,38 @@ def test_empty_table(spark, scratch):
     assert count_tokens(none, vocabulary("byte_bpe_50k.json")).collect() == []
     assert read_token_files(write_token_files(none, vocabulary("word_bpe_49k.json"), scratch)).collect() == []
     assert encode_pieces(none, vocabulary("piece_bpe_32k.model")).collect() == []
+
+
+def test_byte_pairs_match_the_tokenizers_library_both_ways(docs, spark):
+    file = vocabulary("byte_bpe_50k.json")
+    own = Tokenizer.from_file(file)
+    got = {r.doc_id: (r.token_ids, r.text) for r in decode_texts(encode_texts(docs, file), file).collect()}
+    for i, text in enumerate(TEXTS):
+        ids = own.encode(text or "", add_special_tokens=False).ids
+        assert np.frombuffer(got[50 - i][0], "<u4").tolist() == ids
+        assert got[50 - i][1] == own.decode(ids, skip_special_tokens=False)
+    repeated = spark.createDataFrame([(None, "a b"), (1, "a b"), (1, "c"), (2, None)], "doc_id long, text string")
+    assert sorted(r.text for r in decode_texts(encode_texts(repeated, file), file).collect()) == ["", "a b", "a b", "c"]
+
+
+def test_byte_pairs_with_a_small_memory_of_words_and_broken_characters(monkeypatch):
+    monkeypatch.setattr("starmart.llm.byte_pairs.RECENT_WORDS", 2)
+    with open(vocabulary("byte_bpe_50k.json"), encoding="utf-8") as f:
+        text = f.read()
+    pairs, own = BytePairs(text), Tokenizer.from_str(text)
+    for t in ["one two three", "two four " + "x" * 100, "é one", "two"]:
+        ids = own.encode(t).ids
+        assert np.frombuffer(pairs.encode(t), "<u4").tolist() == ids
+    half = pairs.encode("\U0001f600 a")[:4]
+    assert pairs.decode(half) == own.decode(np.frombuffer(half, "<u4").tolist())
+
+
+def test_byte_pair_job(spark, sf0001):
+    own = Tokenizer.from_file(vocabulary("byte_bpe_50k.json"))
+    found = jobs.byte_pairs(spark, sf0001)
+    assert found.columns == ["doc_id", "n_tokens", "ids_sha256", "decoded_sha256"]
+    got = {r[0]: r[1:] for r in found.collect()}
+    for doc_id, text in spark.read.parquet(f"{sf0001}/documents.parquet").select("doc_id", "text").collect():
+        ids = own.encode(text or "", add_special_tokens=False).ids
+        assert got[doc_id] == (len(ids), hashlib.sha256(np.array(ids, "<u4").tobytes()).hexdigest(),
+                               hashlib.sha256(own.decode(ids, skip_special_tokens=False).encode()).hexdigest())
