@@ -229,3 +229,17 @@ def periodic_runs(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text
     rows = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
     return rows.mapInArrow(run, f"id {rows.schema['id'].dataType.simpleString()}, runs {RUNS}, collapsed string").withColumnRenamed(
         "id", id_col)
+
+
+def summarise_runs(found: DataFrame, id_col: str = "doc_id") -> DataFrame:
+    """id_col, the number of runs of every document, its longest run (of equals
+    the one that starts first, then the shorter period) with 1000 times its
+    exponent, rounded down, and digests of all runs and of the collapsed text."""
+    # Runs lie in order of start, then period.
+    longest = F.expr("filter(runs, r -> r.length = array_max(runs.length))[0]")
+    lines = F.transform("runs", lambda r: F.concat_ws(",", r["start"], r["length"], r["period"]))
+    return found.withColumn("longest", F.when(F.size("runs") > 0, longest)).select(
+        id_col, F.size("runs").cast("bigint").alias("n_runs"), "longest.start", "longest.length", "longest.period",
+        F.expr("1000 * longest.length div longest.period").alias("exponent_milli"),
+        F.sha2(F.array_join(F.transform(lines, lambda line: F.concat(line, F.lit("\n"))), ""), 256).alias("runs_sha256"),
+        F.sha2("collapsed", 256).alias("collapsed_sha256"))
