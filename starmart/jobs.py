@@ -24,10 +24,12 @@ from starmart.operators.keys import with_surrogate_key
 from starmart.operators.typing import accepted, cohort_dimension, typed_rows
 from starmart.operators.typing import typed_projection as _typed_projection
 from starmart.plans import pipeline as P
+from starmart.plans import versions as V
+from starmart.plans.refreshes import next_run, run_log
 from starmart.session import scratch_path
 from starmart.sources.csv_drops import load_drops, read_loaded
 from starmart.sources.csv_drops import quarantine_by_file as quarantine_by_file_at
-from starmart.sources.tables import read_drops, read_seed, read_stage, spread
+from starmart.sources.tables import read_drops, read_seed, read_stage
 from starmart.streaming import incremental as ST
 
 
@@ -36,8 +38,7 @@ def _cohorts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _typed(spark: SparkSession, data_dir: str) -> DataFrame:
-    # Typing is the CPU-heavy step: spread a scan with too few splits first.
-    return typed_rows(spread(read_stage(spark, data_dir), "raw_id"), _cohorts(spark, data_dir))
+    return typed_rows(read_stage(spark, data_dir), _cohorts(spark, data_dir))
 
 
 def _entities(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -323,6 +324,38 @@ def end_to_end_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
                      read_seed(spark, data_dir), out)
 
 
+def successive_refreshes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Take the deliveries of every path one after the other, in one run each,
+    until a run finds nothing new; returns the log of the runs."""
+    out = scratch_path(spark, "refreshes")
+    stage, drops, seed = read_stage(spark, data_dir), read_drops(spark, data_dir), read_seed(spark, data_dir)
+    while next_run(spark, stage, drops, seed, out)["rutas_tomadas"]:
+        pass
+    return run_log(spark, out)
+
+
+def restore_previous_version(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Publish the staged catalogue, then the one with all deliveries, then the
+    first again from its stored tables; returns what readers get after each step."""
+    out = scratch_path(spark, "versions")
+    stage, seed = read_stage(spark, data_dir), read_seed(spark, data_dir)
+    seen = []
+
+    def look() -> None:
+        step = len(seen) // len(S.MODEL_TABLES) + 1
+        counts = {r["tabla"]: r["total_filas"] for r in P.row_counts(spark, S.MODEL_TABLES).collect()}
+        seen.extend((step, name, V.version_read_by(spark, out, name), counts[name]) for name in S.MODEL_TABLES)
+
+    P.build_and_publish(spark, stage, seed, out, with_reports=False)
+    look()
+    P.load_beside(spark, stage, read_drops(spark, data_dir), f"{out}/landing")
+    P.build_and_publish(spark, P.loaded_staging(spark, stage, f"{out}/landing"), seed, out, with_reports=False)
+    look()
+    V.restore(spark, out, 1)
+    look()
+    return spark.createDataFrame(seen, "paso int, tabla string, version int, total_filas bigint")
+
+
 def clustered_write(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write fact and bridge in their clustered layouts; fact rows per generation read back."""
     tables = P.build_model(spark, read_stage(spark, data_dir), read_seed(spark, data_dir))

@@ -142,15 +142,13 @@ def fact_by_name(entities: DataFrame) -> DataFrame:
 
 def fact_table(entities: DataFrame, type_dim: DataFrame, loaded_at, bands=S.BANDS) -> DataFrame:
     """Stored fact: estadistica_id, criatura_id, the four foreign keys, nine
-    measures and the load time (``loaded_at``, or the staged load time). The type dimension is joined twice, the
+    measures and the load time (the staged one, or else ``loaded_at``). The type dimension is joined twice, the
     secondary role as a left join because tipo_2 may be NULL."""
     t1 = type_dim.select(F.col("nombre_tipo").alias("_t1"), F.col("tipo_id").alias("tipo_1_id"))
     t2 = type_dim.select(F.col("nombre_tipo").alias("_t2"), F.col("tipo_id").alias("tipo_2_id"))
     f = entities.join(t1, entities["tipo_1"] == t1["_t1"])
     f = f.join(t2, f["tipo_2"] == t2["_t2"], "left")
-    # A given run time stamps every row; without one each row keeps its
-    # record's staged load time, so a rerun on the same input is identical.
-    stamp = F.lit(loaded_at).cast(T.TimestampNTZType()) if loaded_at is not None else F.col("fecha_carga")
+    stamp = F.coalesce("fecha_carga", F.lit(loaded_at).cast(T.TimestampNTZType()))
     return f.select(
         F.col("criatura_id").alias("estadistica_id"),
         "criatura_id", "tipo_1_id", "tipo_2_id", "generacion_id",

@@ -1,16 +1,14 @@
 """Whole jobs: build the model, validate it, publish it, run the reports.
 
 A run writes every table of a new version below its output folder, checks
-the written tables, and only then points the catalog names at them. A run
-that stops midway leaves the previous version published; a rerun on the
-same input writes identical tables, because every key is derived from the
-data alone.
+the written tables, and only then publishes them as one (see ``versions``).
+A rerun on the same input writes identical tables, because every key and load
+time is derived from the data alone.
 """
 
 from __future__ import annotations
 
 import datetime as dt
-import json
 import uuid
 
 from pyspark import StorageLevel
@@ -23,20 +21,20 @@ from starmart.operators import model as M
 from starmart.operators import quality as Q
 from starmart.operators import reports as R
 from starmart.operators.typing import cohort_dimension, typed_projection, typed_rows, value_rules
-
-LAYERS = ["carga", "modelo", "analisis"]
-
+from starmart.plans.versions import publish
 
 class IntegrityError(RuntimeError):
     """Raised when a built model breaks a declared constraint."""
 
 
 def build_model(spark: SparkSession, stage: DataFrame, seed: DataFrame,
-                loaded_at: dt.datetime | None = None) -> dict[str, DataFrame]:
+                loaded_at: dt.datetime | None = None, held: list[DataFrame] | None = None) -> dict[str, DataFrame]:
     """Every table of the raw and model layers, as lazy DataFrames.
 
     The typed records feed six tables, so they are persisted once instead of
-    rescanning staging for each.
+    rescanning staging for each. ``held`` receives the persisted frames, for
+    the caller to release once the tables are written. ``loaded_at`` is the
+    load time of fact rows whose record has none.
     """
     cohorts = cohort_dimension(seed)
     typed = typed_rows(stage, cohorts).persist(StorageLevel.MEMORY_AND_DISK)
@@ -44,6 +42,8 @@ def build_model(spark: SparkSession, stage: DataFrame, seed: DataFrame,
     entities = M.entity_rows(ok)
     types = M.category_dimension(ok).persist(StorageLevel.MEMORY_AND_DISK)
     tags = M.tag_dimension(ok).persist(StorageLevel.MEMORY_AND_DISK)
+    if held is not None:
+        held += [typed, types, tags]
     return {
         S.STAGE_TABLE: stage.select(*[f.name for f in S.STAGE_SCHEMA.fields]),
         S.QUARANTINE_TABLE: typed_projection(typed.where(~F.col("aceptada"))),
@@ -145,55 +145,6 @@ def read_version(spark: SparkSession, paths: dict[str, str]) -> dict[str, DataFr
     return {name: spark.read.parquet(p) for name, p in paths.items()}
 
 
-def publish(spark: SparkSession, paths: dict[str, str], descriptions: dict[str, str], out: str) -> None:
-    """Point the catalog names at a written version and record it in ``out/current/``.
-
-    A table that keeps its columns moves to its new files in one step, so
-    every name stays readable if the run stops midway. Tables that the new
-    version lacks are dropped last.
-    """
-    held = set()
-    for layer in LAYERS:
-        where = f"{out.rstrip('/')}/catalog/{layer}.db".replace("'", "\\'")
-        spark.sql(f"CREATE DATABASE IF NOT EXISTS {layer} LOCATION '{where}'")
-        held |= {f"{layer}.{t.name}" for t in spark.catalog.listTables(layer) if t.tableType != "TEMPORARY"}
-    for name, path in paths.items():
-        comment = descriptions.get(name, name).replace("'", "\\'")
-        location = path.replace("'", "\\'")
-        if name in held and spark.table(name).schema == spark.read.parquet(path).schema:
-            spark.sql(f"ALTER TABLE {name} SET LOCATION '{location}'")
-            spark.catalog.refreshTable(name)
-        else:
-            spark.sql(f"DROP TABLE IF EXISTS {name}")
-            spark.sql(f"CREATE TABLE {name} USING parquet LOCATION '{location}' COMMENT '{comment}'")
-    for name in sorted(held - set(paths)):
-        spark.sql(f"DROP TABLE IF EXISTS {name}")
-    # One pointer file per published version, named to sort by time; the
-    # newest names the current version and no earlier file is touched.
-    stamp = f"{dt.datetime.now():%Y%m%dT%H%M%S%f}-{uuid.uuid4().hex[:8]}"
-    _write_text(spark, f"{out.rstrip('/')}/current/{stamp}.json", json.dumps(paths, sort_keys=True))
-
-
-def _write_text(spark: SparkSession, path: str, text: str) -> None:
-    """Write a small new file (the path must not exist yet)."""
-    jvm = spark.sparkContext._jvm
-    conf = spark.sparkContext._jsc.hadoopConfiguration()
-    target = jvm.org.apache.hadoop.fs.Path(path)
-    stream = target.getFileSystem(conf).create(target, False)
-    stream.write(bytearray(text.encode("utf-8")))
-    stream.close()
-
-
-def current_version(spark: SparkSession, out: str) -> dict[str, str]:
-    """Table paths of the version last published below ``out``."""
-    jvm = spark.sparkContext._jvm
-    folder = jvm.org.apache.hadoop.fs.Path(f"{out.rstrip('/')}/current")
-    fs = folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    names = sorted(st.getPath().getName() for st in fs.listStatus(folder))
-    text = spark.sparkContext.wholeTextFiles(f"{out.rstrip('/')}/current/{names[-1]}").first()[1]
-    return json.loads(text)
-
-
 def row_counts(spark: SparkSession, names: list[str]) -> DataFrame:
     """tabla, total_filas for catalog tables read back by name."""
     out = None
@@ -291,10 +242,17 @@ def with_staged_times(entities: DataFrame, stage: DataFrame) -> DataFrame:
 def build_and_publish(spark: SparkSession, stage: DataFrame, seed: DataFrame, out: str,
                       loaded_at: dt.datetime | None = None, with_reports: bool = True) -> DataFrame:
     """Build, write, validate and publish the three layers; returns the
-    published tables with their row counts read back by name. Every fact row is
-    stamped with ``loaded_at``, or else with the time of this run."""
-    tables = build_model(spark, stage, seed, loaded_at or dt.datetime.now())
+    published tables with their row counts read back by name.
+
+    Fact rows keep their record's load time. Those without one get the latest
+    time in staging or, if staging has none at all, ``loaded_at`` or the time
+    of this run. So a rerun on the same staging gives identical tables."""
+    latest = stage.agg(F.max("fecha_carga")).first()[0]
+    held: list[DataFrame] = []
+    tables = build_model(spark, stage, seed, latest or loaded_at or dt.datetime.now(), held)
     version_dir, paths = write_version(spark, tables, out)
+    for df in held:
+        df.unpersist()
     written = read_version(spark, paths)
     validate(written)
     descriptions = dict(S.TABLE_DESCRIPTIONS)
@@ -387,23 +345,36 @@ RETURN SELECT p, n, mh, ma, md, mt, mx FROM (
 LOADED_IDS = 1 << 40
 
 
+def loaded_staging(spark: SparkSession, stage: DataFrame, landing: str) -> DataFrame:
+    """Staged records and the loaded records of the deliveries in force at ``landing``."""
+    from starmart.sources.csv_drops import read_loaded
+
+    columns = [f.name for f in S.STAGE_SCHEMA.fields]
+    return stage.select(*columns).unionByName(read_loaded(spark, landing).select(*columns))
+
+
+def load_beside(spark: SparkSession, stage: DataFrame, drops: DataFrame, landing: str, run_time: dt.datetime | None = None,
+                **how) -> None:
+    """Load new deliveries into ``landing``, with raw ids from ``LOADED_IDS`` on,
+    so that staging can grow beside them."""
+    from starmart.sources.csv_drops import load_drops
+
+    if (stage.agg(F.max("raw_id")).first()[0] or 0) >= LOADED_IDS:
+        raise ValueError("staged raw ids reach into the range of loaded records")
+    load_drops(spark, drops, landing, loaded_at=run_time or dt.datetime.now(), first_id=LOADED_IDS, **how)
+
+
 def refresh(spark: SparkSession, stage: DataFrame, drops: DataFrame, seed: DataFrame, out: str,
             run_time: dt.datetime | None = None) -> DataFrame:
     """Single entry point: load new CSV deliveries, rebuild, validate and
     publish the model and refresh every report.
 
-    New records land in ``out/landing`` (see ``csv_drops.load_drops``) with
-    raw ids from ``LOADED_IDS`` on, so that staging can grow beside them; a restart resumes without loading
-    a file twice, and a rerun with no new deliveries republishes the same
-    tables. Nothing is published unless every check passes.
+    New records land in ``out/landing`` (see ``csv_drops.load_drops``); a
+    restart resumes without loading a file twice, and a rerun with no new
+    deliveries republishes the same tables. Nothing is published unless every
+    check passes.
     """
-    from starmart.sources.csv_drops import load_drops, read_loaded
-
     landing = f"{out.rstrip('/')}/landing"
-    if (stage.agg(F.max("raw_id")).first()[0] or 0) >= LOADED_IDS:
-        raise ValueError("staged raw ids reach into the range of loaded records")
-    load_drops(spark, drops, landing, loaded_at=run_time or dt.datetime.now(), first_id=LOADED_IDS)
-    loaded = read_loaded(spark, landing).select(*[f.name for f in S.STAGE_SCHEMA.fields])
-    staging = stage.select(*[f.name for f in S.STAGE_SCHEMA.fields]).unionByName(loaded)
-    counts = build_and_publish(spark, staging, seed, out, loaded_at=run_time, with_reports=True)
+    load_beside(spark, stage, drops, landing, run_time)
+    counts = build_and_publish(spark, loaded_staging(spark, stage, landing), seed, out, loaded_at=run_time)
     return counts.where(F.col("tabla").isin(S.MODEL_TABLES))

@@ -15,17 +15,6 @@ def table_path(data_dir: str, name: str) -> str:
     return f"{data_dir.rstrip('/')}/{name}.parquet"
 
 
-def spread(df: DataFrame, key: str) -> DataFrame:
-    """Spread a scan over the session's cores when it has fewer input splits
-    than cores (a table stored as a few large row groups), hashing on
-    ``key`` so that the placement is deterministic. A large input already
-    has a split per block and is returned unchanged, without a shuffle."""
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < cores:
-        return df.repartition(cores, key)
-    return df
-
-
 def read_stage(spark: SparkSession, data_dir: str) -> DataFrame:
     """Staged catalogue records: raw_id, the 31 text fields and fecha_carga."""
     return spark.read.schema(S.STAGE_SCHEMA).parquet(table_path(data_dir, "dex_stage"))

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from starmart import schema as S
 from starmart.plans import pipeline as P
+from starmart.plans import versions as V
 from starmart.sources.tables import read_seed, read_stage
 
 from fixture_rows import seed_rows, stage_rows
@@ -21,9 +22,11 @@ def test_publish_and_rerun_give_identical_tables(spark, sf0001, scratch):
     types_1 = spark.table(S.TYPE_TABLE).collect()
     bridge_1 = spark.table(S.BRIDGE_TABLE)
     bridge_1 = bridge_1.collect()
+    fact_1 = sorted(spark.table(S.FACT_TABLE).collect(), key=str)
     P.build_and_publish(spark, stage, seed, scratch, with_reports=False)
     assert sorted(spark.table(S.TYPE_TABLE).collect()) == sorted(types_1)
     assert sorted(spark.table(S.BRIDGE_TABLE).collect()) == sorted(bridge_1)
+    assert sorted(spark.table(S.FACT_TABLE).collect(), key=str) == fact_1
     layers = P.published_layers(spark, S.MODEL_TABLES).collect()
     assert all(r["descripcion"] for r in layers)
     assert {r["capa"] for r in layers} == {"carga", "modelo"}
@@ -83,9 +86,9 @@ def test_current_version_points_at_the_last_publish(spark, sf0001, scratch):
 
     stage, seed = read_stage(spark, sf0001), read_seed(spark, sf0001)
     P.build_and_publish(spark, stage, seed, scratch, with_reports=False)
-    first = P.current_version(spark, scratch)
+    first = V.current_version(spark, scratch)
     P.build_and_publish(spark, stage, seed, scratch, with_reports=False)
-    second = P.current_version(spark, scratch)
+    second = V.current_version(spark, scratch)
     assert set(second) == set(S.MODEL_TABLES) and second != first
     assert spark.read.parquet(second[S.FACT_TABLE]).count() == spark.table(S.FACT_TABLE).count()
 
