@@ -13,14 +13,19 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starmart import schema as S
+from starmart.operators import catalogue as K
 from starmart.operators import constraints as C
 from starmart.operators import estimates as E
 from starmart.operators import graph as G
 from starmart.operators import learning as L
+from starmart.operators import history as H
 from starmart.operators import model as M
 from starmart.operators import quality as Q
 from starmart.operators import reports as R
+from starmart.operators import trends as D
 from starmart.operators.keys import with_surrogate_key
+from starmart.operators.similar import STATS
+from starmart.operators.similar import similar_creatures as similar_creatures_of
 from starmart.operators.typing import accepted, cohort_dimension, typed_rows
 from starmart.operators.typing import typed_projection as _typed_projection
 from starmart.plans import pipeline as P
@@ -286,6 +291,60 @@ def latest_record_per_entity(spark: SparkSession, data_dir: str) -> DataFrame:
     return R.latest_per_key(_entities(spark, data_dir))
 
 
+def catalogue_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store and return every version of each creature's values with the time it was valid."""
+    return H.add_to_history(spark, accepted(_typed(spark, data_dir)), scratch_path(spark, "history"))
+
+
+def similar_creatures(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The five creatures with the most similar base stats to each one of the current catalogue."""
+    current = K.current_entities(_entities(spark, data_dir), *STATS)
+    return similar_creatures_of(current.withColumnRenamed("criatura_id", "raw_id"))
+
+
+def evolution_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    return K.evolution_lines(_entities(spark, data_dir))
+
+
+def catalogue_pages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write one nested page per catalogue number to the analysis layer and read them back."""
+    descriptions = dim_entity(spark, data_dir).select("criatura_id", "texto_descriptivo")
+    path = scratch_path(spark, "pages") + "/analisis/paginas_catalogo"
+    K.catalogue_pages(_entities(spark, data_dir), descriptions).write.parquet(path)
+    return spark.read.parquet(path)
+
+
+def conform_names(spark: SparkSession, data_dir: str) -> DataFrame:
+    entities = _entities(spark, data_dir)
+    return K.conform_names(entities, R.tag_rows(entities))
+
+
+def ability_by_band(spark: SparkSession, data_dir: str) -> DataFrame:
+    return K.ability_by_band(R.tag_rows(_entities(spark, data_dir)))
+
+
+def reconcile_deliveries(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load the deliveries into a fresh folder and compare their creatures with the staged ones."""
+    target = scratch_path(spark, "reconciled")
+    load_drops(spark, read_drops(spark, data_dir), target)
+    # Raw ids of loaded records follow the time, path and position of their delivery.
+    delivered = accepted(typed_rows(read_loaded(spark, target), _cohorts(spark, data_dir)))
+    return K.compare_catalogues(K.current_records(accepted(_typed(spark, data_dir)), K.VALUES, ["fecha_carga", "raw_id"]),
+                                K.current_records(delivered, K.VALUES, ["raw_id"]))
+
+
+def measure_correlations(spark: SparkSession, data_dir: str) -> DataFrame:
+    return D.measure_correlations(_entities(spark, data_dir))
+
+
+def load_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    return D.load_drift(_entities(spark, data_dir))
+
+
+def quarantine_trend(spark: SparkSession, data_dir: str) -> DataFrame:
+    return D.quarantine_trend(_typed(spark, data_dir))
+
+
 def forms_per_number(spark: SparkSession, data_dir: str) -> DataFrame:
     return R.forms_per_number(_entities(spark, data_dir))
 

@@ -122,9 +122,8 @@ def typed_rows(stage: DataFrame, cohorts: DataFrame) -> DataFrame:
     reasons += [_case(f"NOT coalesce({rule}, true)", f"{model}: fuera de rango") for model, rule in VALUE_RULES]
     reasons += [_case(f"length({t(c)}) > {limit}", f"{c}: demasiado largo") for c, limit in S.TEXT_LIMITS.items()]
     reasons.append(_case(
-        f"exists(habilidades, x -> length(x) > {S.ABILITY_LIMIT}) OR length({t('hidden_ability')}) > {S.ABILITY_LIMIT}",
-        "abilities: demasiado largo",
-    ))
+        f"exists(habilidades, x -> length(x) > {S.ABILITY_LIMIT})", "abilities: demasiado largo"))
+    reasons.append(_case(f"length({t('hidden_ability')}) > {S.ABILITY_LIMIT}", "hidden_ability: demasiado largo"))
     reasons.append(_case("generacion_id IS NOT NULL AND _known IS NULL", "generacion_id: sin generacion"))
 
     # The generation dimension has at most nine rows: a proven bound.
