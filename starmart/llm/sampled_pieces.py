@@ -30,6 +30,8 @@ _BYTES = 1 << 24
 
 #: A worker keeps the lattices of words seen before, up to so many pieces.
 _CACHED_EDGES = 5_000_000
+#: Bytes of text whose pieces are drawn at once.
+_TEXT_AT_ONCE = 1 << 20
 #: New words whose lattices are built at once.
 _LEARNED = 20_000
 
@@ -52,22 +54,26 @@ class _Rows:
         return self.columns[name][:self.size]
 
 
+def piece_texts(sp) -> list[bytes]:
+    """What each piece of a loaded model stands for; control pieces stand for nothing."""
+    return [bytes([int(sp.id_to_piece(i)[3:5], 16)]) if sp.is_byte(i) else
+            b"" if sp.is_control(i) or sp.is_unknown(i) or sp.is_unused(i) else sp.id_to_piece(i).replace("▁", " ").encode()
+            for i in range(sp.get_piece_size())]
+
+
 class PieceSampler:
     def __init__(self, model: bytes, sharpness: float = 1.0) -> None:
         from sentencepiece import SentencePieceProcessor
 
         sp = SentencePieceProcessor(model_proto=model)
         size = sp.get_piece_size()
-        self.texts, self.byte_ids = [b""] * size, np.zeros(256, np.int64)
+        self.byte_ids = np.zeros(256, np.int64)
         hashes, ids, scores, lengths, beginnings = [], [], [], [], []
         for i in range(size):
             piece = sp.id_to_piece(i)
             if sp.is_byte(i):
-                value = int(piece[3:5], 16)
-                self.byte_ids[value] = i
-                self.texts[i] = bytes([value])
+                self.byte_ids[int(piece[3:5], 16)] = i
             elif not (sp.is_control(i) or sp.is_unknown(i) or sp.is_unused(i)):
-                self.texts[i] = piece.replace("▁", " ").encode()
                 if "▁" in piece[1:]:
                     continue  # runs of spaces are cut one by one
                 h = np.uint64(0)
@@ -232,10 +238,6 @@ class PieceSampler:
         out[np.repeat(ids >= _BYTES, size)] = np.concatenate([chars[c] for c in codes.tolist()])
         return out, np.concatenate([[0], ends])[offsets]
 
-    def decode(self, ids: np.ndarray) -> str:
-        """The text; the first piece's leading space isn't part of it."""
-        return b"".join(map(self.texts.__getitem__, ids.tolist()))[1:].decode()
-
 
 _SAMPLERS: dict[tuple[bytes, float], PieceSampler] = {}
 
@@ -264,7 +266,7 @@ def encode_pieces(docs: DataFrame, model_file: str, id_col: str = "doc_id", text
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         sampler = _sampler(model.value, sharpness)
-        for batch in slices(batches, "text"):
+        for batch in slices(batches, "text", _TEXT_AT_ONCE):
             keys = batch.column("id").fill_null(0).to_numpy(zero_copy_only=False)
             ids, offsets = sampler.encode(batch.column("text").to_pylist(), keys, seed)
             yield pa.RecordBatch.from_arrays([batch.column("id"), pa.ListArray.from_arrays(
@@ -282,11 +284,18 @@ def decode_pieces(encoded: DataFrame, model_file: str, id_col: str = "doc_id") -
         model = spark.sparkContext.broadcast(f.read())
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        sampler = _sampler(model.value, 1.0)
+        from sentencepiece import SentencePieceProcessor
+
+        texts_of = piece_texts(SentencePieceProcessor(model_proto=model.value))
+
+        def decode(ids: np.ndarray) -> str:
+            """The text; the first piece's leading space isn't part of it."""
+            return b"".join(map(texts_of.__getitem__, ids.tolist()))[1:].decode()
+
         for batch in batches:
             for a in range(0, batch.num_rows, 500):
                 part = batch.slice(a, 500)
-                texts = [sampler.decode(x.values.to_numpy(zero_copy_only=False)) if x.is_valid else ""
+                texts = [decode(x.values.to_numpy(zero_copy_only=False)) if x.is_valid else ""
                          for x in part.column("piece_ids")]
                 yield pa.RecordBatch.from_arrays([*part.columns, pa.array(texts, pa.string())],
                                                  names=["id", "piece_ids", "text"])

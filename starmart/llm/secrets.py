@@ -37,14 +37,15 @@ COMMON_RULES = (
     Rule("access", r"AKIA[A-Z0-9]+", 0, 20),
     Rule("hex", r"(?<![0-9a-f])[0-9a-f]{24,}", 0, 24),
 )
-#: From the first line of a private key to its last. Where the last line is
-#: missing, the key ends with its long runs of key characters and one more run,
-#: since a key's last row can be short.
+#: From the first line of a private key to its last: headers, long runs of key
+#: characters and one more run, since a key's last row can be short. Other text
+#: between the two lines isn't a key. The last line may be missing.
+_GAP = r"""(?:\\[nr]?|[\s"'>#,])"""  # between a key's rows, which may be quoted or escaped
+_ROWS = rf"(?:{_GAP}*+[A-Za-z0-9+/=]{{16,}}+)"
 _PRIVATE_KEY = (
-    r"-----BEGIN [A-Z ]*PRIVATE KEY-----(?:"
-    r"[^-]*+(?:-{1,4}+[^-]++)*+-----END [A-Z ]*PRIVATE KEY-----"
-    r"|(?:\s*+(?:Proc-Type|DEK-Info):[^\n]*+)*+"
-    r"(?:(?:[\s\\\"'>#,]*+[A-Za-z0-9+/=]{16,}+)++(?:[\s\\\"'>#,]++[A-Za-z0-9+/=]++)?+)?+)"
+    r"-----BEGIN [A-Z ]*PRIVATE KEY-----(?:\s*+(?:Proc-Type|DEK-Info):[^\n]*+)*+(?:"
+    rf"{_ROWS}*+(?:{_GAP}*+[A-Za-z0-9+/=]++)?+{_GAP}*+-----END [A-Z ]*PRIVATE KEY-----"
+    rf"|(?:{_ROWS}++(?:{_GAP}++[A-Za-z0-9+/=]++)?+)?+)"
 )
 #: Formats that issuers of keys document.
 ISSUED_KEY_RULES = (

@@ -14,8 +14,7 @@ reaches a threshold; linked documents form components. The search is exact.
    connected by links to pivots stay closed. The shingles that a member shares
    with anyone in its group bound its similarity to all other members. Only
    members whose bound reaches the threshold open the group, and are compared
-   with those members that share a part with them. Of parts that the same
-   members share, one is joined.
+   with each other in pairs of blocks.
 5. All links lie within components. To count them, every two sets of a
    component are compared; large components are dealt out as pairs of blocks.
 """
@@ -213,17 +212,53 @@ def _links_in_blocks(percent: int):
     return run
 
 
+def _connecting_links(percent: int):
+    """For the sets of one or two blocks: links (a, b) that connect all sets which links across the blocks connect."""
+
+    def run(table: pa.Table) -> pa.Table:
+        table = table.combine_chunks()
+        block, low, high, ids = (table[c].to_numpy() for c in ("block", "low", "high", "id"))
+        shingles = table["shingles"]
+        sizes = pc.list_value_length(shingles).to_numpy().astype(np.int64)
+        left, right = np.flatnonzero(block == low), np.flatnonzero(block == high)
+        common = _common(pc.list_flatten(shingles).to_numpy(), np.repeat(np.arange(len(sizes)), sizes), block == low, block == high)
+        linked = _similar(common, sizes[left][:, None], sizes[right][None, :], percent)
+        # Each set takes the smallest label among itself and those linked to it, until none changes.
+        label, before = np.arange(len(ids)), None
+        while len(left) and len(right) and not np.array_equal(label, before):
+            before = label.copy()
+            label[right] = np.minimum(label[right], np.where(linked, label[left][:, None], len(ids)).min(axis=0))
+            label[left] = np.minimum(label[left], np.where(linked, label[right][None, :], len(ids)).min(axis=1))
+        moved = np.flatnonzero(label != np.arange(len(ids)))
+        return pa.table({"a": ids[moved], "b": ids[label[moved]]})
+
+    return run
+
+
+def _dealt(sets: DataFrame, group: str) -> DataFrame:
+    """Deal the sets of each group into blocks, and each block to its pairs with all others.
+
+    ``sets`` has the group, id, size and whether the set is ``linked``; blocks
+    of such sets aren't paired with each other.
+    """
+    parts = F.greatest(F.ceil(F.count("*") / BLOCK_SETS), F.ceil(F.sum("size") / BLOCK_SHINGLES))
+    blocks = sets.groupBy(group, "linked").agg(parts.alias("n")).groupBy(group).agg(
+        F.coalesce(F.sum(F.when(~F.col("linked"), F.col("n"))), F.lit(0)).alias("open"),
+        F.coalesce(F.sum(F.when(F.col("linked"), F.col("n"))), F.lit(0)).alias("closed"))
+    at = F.when(F.col("linked"), F.expr("open + pmod(xxhash64(id), closed)")).otherwise(F.expr("pmod(xxhash64(id), open)"))
+    dealt = sets.join(blocks, group).withColumn("block", at).withColumn(
+        "other", F.explode(F.expr("sequence(0L, open + closed - 1)"))).where("least(block, other) < open")
+    return dealt.select(
+        *(c for c in sets.columns if c not in ("size", "linked")), "block",
+        F.least("block", "other").alias("low"), F.greatest("block", "other").alias("high"))
+
+
 def _count_links(reps: DataFrame, lists: DataFrame, percent: int) -> DataFrame:
     """rep and links, the documents with other sets that are linked to it.
 
     ``reps`` has id, size, copies and component of all linked representatives.
     """
-    blocks = reps.groupBy("component").agg(F.greatest(
-        F.ceil(F.count("*") / BLOCK_SETS), F.ceil(F.sum("size") / BLOCK_SHINGLES)).alias("blocks"))
-    dealt = reps.join(blocks, "component").withColumn("block", F.pmod(F.xxhash64("id"), "blocks")).withColumn(
-        "other", F.explode(F.sequence(F.lit(0).cast("bigint"), F.col("blocks") - 1)))
-    dealt = dealt.select("component", "id", "copies", "block", F.least("block", "other").alias("low"),
-                         F.greatest("block", "other").alias("high"))
+    dealt = _dealt(reps.select("component", "id", "size", "copies", F.lit(False).alias("linked")), "component")
     found = dealt.join(lists, "id").groupBy("component", "low", "high").applyInArrow(
         _links_in_blocks(percent), "id bigint, links bigint")
     return found.groupBy(F.col("id").alias("rep")).agg(F.sum("links").alias("links"))
@@ -231,7 +266,7 @@ def _count_links(reps: DataFrame, lists: DataFrame, percent: int) -> DataFrame:
 
 def similar_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", width: int = 5,
                       percent: int = 80, count_links: bool = True) -> DataFrame:
-    """id_col, n_shingles, n_links and component_id of every document.
+    """id_col, n_shingles, component_id and n_links of every document.
 
     A document's set holds its distinct runs of ``width`` words, A-Z taken as
     a-z; with fewer words, the whole sequence is its only shingle. Documents
@@ -279,9 +314,7 @@ def similar_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
     stars = saved(_overlaps(stars, lists, percent), "stars")
 
     families = saved(connected_components(stars.where("linked").select("a", "b")), "star-families")
-    opened = saved(_opened_pairs(stars, families, members, lists, percent), "opened-pairs")
-    links = stars.where("linked").select("a", "b").unionByName(
-        _overlaps(opened, lists, percent).where("linked").select("a", "b"))
+    links = stars.where("linked").select("a", "b").unionByName(_links_in_open_groups(stars, families, lists, percent))
     joined = connected_components(saved(links, "links")).withColumnRenamed("node", "rep")
     n_links = []
     if count_links:
@@ -290,13 +323,13 @@ def similar_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
         joined = joined.join(saved(_count_links(reps, lists, percent), "link-counts"), "rep")
         n_links = [(F.coalesce("links", F.lit(0)) + F.col("copies") - 1).alias("n_links")]
     return placed.join(joined, "rep", "left").select(
-        F.col("id").alias(id_col), F.col("size").alias("n_shingles"), *n_links,
-        F.coalesce("component", "rep").alias("component_id"))
+        F.col("id").alias(id_col), F.col("size").alias("n_shingles"),
+        F.coalesce("component", "rep").alias("component_id"), *n_links)
 
 
-def _opened_pairs(stars: DataFrame, families: DataFrame, members: DataFrame, lists: DataFrame, percent: int) -> DataFrame:
-    """Pairs (a, b) of members of one group that no links to pivots connect and
-    that the token-group matrix can't rule out."""
+def _links_in_open_groups(stars: DataFrame, families: DataFrame, lists: DataFrame, percent: int) -> DataFrame:
+    """Links (a, b) that connect those members of one group that links to pivots
+    don't connect and that the token-group matrix can't rule out."""
     inside = stars.select(F.col("b").alias("pivot"), F.col("a").alias("id")).unionByName(
         stars.select(F.col("b").alias("pivot"), F.col("b").alias("id")).distinct())
     inside = saved(inside.join(families.withColumnRenamed("node", "id"), "id", "left").select(
@@ -317,18 +350,6 @@ def _opened_pairs(stars: DataFrame, families: DataFrame, members: DataFrame, lis
         alone, ["pivot", "id"], "left").withColumn("common", F.col("size") - F.coalesce("alone", F.lit(0))).drop("alone")
     # The best partner has no shingle that this member lacks.
     bounded = saved(bounded.where(_similar(F.col("common"), F.col("size"), F.col("common"), percent)), "open-members")
-    at = members.where("id != pivot").join(bounded, ["pivot", "id"])
-    # Parts with the same members bring the same pairs together, so one of them will do.
-    held = at.groupBy("pivot", "part").agg(
-        F.min("family").alias("low"), F.max("family").alias("high"), F.count("*").alias("n"),
-        F.bit_xor(F.xxhash64("id")).alias("who_1"), F.bit_xor(F.xxhash64("id", F.lit(1))).alias("who_2")).where("low < high")
-    held = held.groupBy("pivot", "n", "who_1", "who_2").agg(F.min("part").alias("part")).select("pivot", "part")
-    at = saved(at.join(saved(held, "open-parts"), ["pivot", "part"], "left_semi"), "parts-of-members")
-    columns = ("id", "family", "size", "common")
-    a = at.where("not linked").select("part", *(F.col(c).alias(f"a_{c}") for c in columns))
-    b = at.select("part", "linked", *(F.col(c).alias(f"b_{c}") for c in columns))
-    most = F.least("a_common", "b_common")
-    return a.join(b, (a["part"] == b["part"]) & (F.col("a_family") != F.col("b_family"))
-                  & (F.col("linked") | (F.col("a_id") < F.col("b_id")))
-                  & _similar(most, F.col("a_size"), F.col("b_size"), percent)).select(
-        F.col("a_id").alias("a"), F.col("b_id").alias("b")).distinct()
+    # The pivot has been compared with all members.
+    dealt = _dealt(bounded.where("id != pivot").select("pivot", "id", "size", "linked"), "pivot")
+    return dealt.join(lists, "id").groupBy("pivot", "low", "high").applyInArrow(_connecting_links(percent), "a bigint, b bigint")

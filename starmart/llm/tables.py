@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from starmart.session import scratch_path
 from starmart.sources.tables import table_path
@@ -31,3 +32,12 @@ def saved(df: DataFrame, name: str) -> DataFrame:
     finally:
         conf.set(_FREE_SHUFFLES, before)
     return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
+def numbered(df: DataFrame, name: str) -> tuple[DataFrame, str]:
+    """The rows, saved with a number of their own, and the name of that new
+    column: an id for operators where the table's own may repeat or be NULL."""
+    row = "row_number"
+    while row.lower() in map(str.lower, df.columns):
+        row += "_"
+    return saved(df.withColumn(row, F.monotonically_increasing_id()), name), row

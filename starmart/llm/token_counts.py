@@ -105,19 +105,20 @@ class TokenCounter:
 
     def _plain(self, text: str) -> int:
         first, *words = text.split(" ")
-        known = self.spaced
-        extra = 0
+        known, long = self.spaced, []
         for word in set(words).difference(known):
             # No piece spans a single space from its left, so a word counts
             # alone unless more white space adjoins the space.
             if not word or word[0].isspace() or word[-1].isspace() or first[-1:].isspace():
+                for w in long:
+                    del known[w]
                 return self._pieces(text)
-            if len(word) <= _CACHED_LENGTH:
-                known[word] = self._pieces(" " + word)
-            else:
-                extra += self._pieces(" " + word) * words.count(word)
-                words = [w for w in words if w != word]
-        total = self._pieces(first) + extra + sum(map(known.__getitem__, words))
+            known[word] = self._pieces(" " + word)
+            if len(word) > _CACHED_LENGTH:
+                long.append(word)
+        total = self._pieces(first) + sum(map(known.__getitem__, words))
+        for word in long:
+            del known[word]
         if len(known) >= CACHE_WORDS:
             known.clear()
         return total

@@ -16,7 +16,9 @@ File layout, all numbers little-endian:
 
 from __future__ import annotations
 
+import json
 import os
+import re
 import struct
 import uuid
 from array import array
@@ -40,7 +42,10 @@ _TRAILER = struct.Struct("<QQQ8s")
 _MAGIC = b"TOKENS01"
 #: Stands for a NULL document id.
 _NO_ID = -(2**63)
-_CACHE_WORDS = 1 << 19
+#: Words whose ids a worker keeps; as many older ones are kept besides.
+_RECENT_WORDS = 1 << 19
+#: Characters that normalization may join with others, or lower-case to several.
+_JOINING = re.compile("[\u0130\u0300-\U0010ffff]")
 _AT_ONCE = 256 * BLOCK
 
 
@@ -161,17 +166,35 @@ class WordEncoder:
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_str(vocabulary)
-        self.known: dict[str, bytes] = {}
+        settings = json.loads(vocabulary)
+        self.lowers = '"Lowercase"' in json.dumps(settings["normalizer"]) and not any(
+            t["content"] != t["content"].lower() for t in settings["added_tokens"])
+        self.recent: dict[str, bytes] = {}
+        self.older: dict[str, bytes] = {}
+
+    def _learn(self, words: set[str]) -> None:
+        """Make the ids of all these words known."""
+        if len(self.recent) > _RECENT_WORDS:
+            self.older, self.recent = self.recent, {}
+        fresh = words.difference(self.recent)
+        for word in fresh.intersection(self.older):
+            self.recent[word] = self.older[word]
+        fresh.difference_update(self.recent)
+        # A comma or full stop after a letter or digit is a token of its own.
+        ended = {w for w in fresh if w[-1:] in (",", ".") and w[-2:-1].isalnum()}
+        parts = list((fresh - ended).union((w[:-1] for w in ended), (",", ".") if ended else ()).difference(self.recent))
+        for word, e in zip(parts, self.tokenizer.encode_batch_fast(parts, add_special_tokens=False)):
+            self.recent[word] = array("I", e.ids).tobytes()
+        for word in ended:
+            self.recent[word] = self.recent[word[:-1]] + self.recent[word[-1]]
 
     def encode(self, texts: list[str | None]) -> Iterator[np.ndarray]:
-        split = [(t or "").replace("\n", " ").split(" ") for t in texts]
-        if len(self.known) > _CACHE_WORDS:
-            self.known.clear()
-        fresh = list(set().union(*split).difference(self.known))
-        for word, e in zip(fresh, self.tokenizer.encode_batch_fast(fresh, add_special_tokens=False)):
-            self.known[word] = array("I", e.ids).tobytes()
+        # Lower-casing first, where it changes nothing, leaves fewer words to encode.
+        cased = (t if not t or _JOINING.search(t) or not self.lowers else t.lower() for t in texts)
+        split = [(t or "").replace("\n", " ").split(" ") for t in cased]
+        self._learn(set().union(*split))
         for words in split:
-            yield np.frombuffer(b"".join(map(self.known.__getitem__, words)), "<u4")
+            yield np.frombuffer(b"".join(map(self.recent.__getitem__, words)), "<u4")
 
 
 _ENCODERS: dict[str, WordEncoder] = {}

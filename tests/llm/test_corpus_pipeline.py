@@ -14,6 +14,18 @@ def test_documents_without_id_are_kept_and_redacted(spark):
     assert sorted(map(str, map(tuple, kept.collect()))) == sorted(map(str, rows))
 
 
+def test_repeated_ids_and_clashing_columns(spark, scratch):
+    item = " ".join(f"w{i}" for i in range(20))
+    rows = [(7, "clean text here", 15, "a", "b"), (7, "password=made-up-123 end", 24, "a", "b"), (7, item, len(item), "a", "b"),
+            (None, item, len(item), None, None), (None, "clean", 5, None, None)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, n_chars long, spans string, row_number string")
+    spark.createDataFrame([(1, item)], "item_id long, text string").write.parquet(f"{scratch}/benchmark.parquet")
+    kept = corpus_pipeline.hide_secrets(spark, corpus_pipeline.drop_contaminated(spark, docs, scratch), scratch)
+    assert kept.columns == docs.columns
+    assert sorted(map(tuple, kept.collect()), key=str) == sorted(
+        [rows[0], (7, "[secret] end", 12, "a", "b"), rows[4]], key=str)
+
+
 def test_stages(spark, scratch):
     draw = random.Random(4)
 

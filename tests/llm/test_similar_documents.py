@@ -30,7 +30,7 @@ def expected(rows, width, percent):
                 if a < b and common and common * 100 >= percent * len(sets[a] | sets[b]) and label[a] != label[b]:
                     label[a] = label[b] = min(label[a], label[b])
                     changed = True
-    return {doc: (len(sets[doc]), links[doc], label[doc]) for doc in sets}
+    return {doc: (len(sets[doc]), label[doc], links[doc]) for doc in sets}
 
 
 def texts():
