@@ -13,9 +13,9 @@ from starmart.llm import jobs
 from starmart.llm.benchmark_overlap import benchmark_overlap
 from starmart.llm.quality import keep_good
 from starmart.llm.sampled_pieces import decode_pieces, encode_pieces
-from starmart.llm.secrets import find_secrets, redact, secrets_of
+from starmart.llm.secrets import find_secrets, redact
 from starmart.llm.similar_documents import similar_documents
-from starmart.llm.tables import read_table, saved
+from starmart.llm.tables import numbered, read_table, saved
 
 
 def keep_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -32,18 +32,21 @@ def keep_one_of_similar(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents in which benchmark passages make up less than a twentieth of the words."""
-    found = benchmark_overlap(docs, read_table(spark, sf_dir, "benchmark")).where(jobs.contaminated()).select("doc_id")
-    return docs.join(saved(found, "contaminated-documents"), "doc_id", "left_anti").select(*docs.columns)
+    rows, row = numbered(docs, "documents-to-compare")
+    found = benchmark_overlap(rows, read_table(spark, sf_dir, "benchmark"), id_col=row).where(jobs.contaminated()).select(row)
+    return rows.join(saved(found, "contaminated-documents"), row, "left_anti").select(*docs.columns)
 
 
 def hide_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """All documents, with a mark in place of each secret."""
-    found = saved(find_secrets(docs.where("doc_id is not null")).where(F.size("spans") > 0), "secret-spans")
-    unnamed = docs.where("doc_id is null").withColumn("spans", secrets_of(F.col("text")))
-    unnamed = unnamed.withColumn("spans", F.when(F.size("spans") > 0, F.col("spans")))
-    text = F.when(F.col("spans").isNull(), F.col("text")).otherwise(redact(F.col("text"), F.col("spans")))
-    return docs.where("doc_id is not null").join(found, "doc_id", "left").unionByName(unnamed).withColumn("text", text).withColumn(
-        "n_chars", F.when(F.col("spans").isNull(), F.col("n_chars")).otherwise(F.length("text").cast("bigint"))).select(*docs.columns)
+    rows, row = numbered(docs, "documents-to-search")
+    found = saved(find_secrets(rows, id_col=row).where(F.size("spans") > 0), "secret-spans")
+    found = found.select(F.col(row).alias(f"{row}_found"), F.col("spans").alias(f"{row}_spans"))
+    spans = F.col(f"{row}_spans")
+    text = F.when(spans.isNull(), F.col("text")).otherwise(redact(F.col("text"), spans))
+    hidden = rows.join(found, F.col(row) == F.col(f"{row}_found"), "left").withColumn("text", text)
+    return hidden.withColumn("n_chars", F.when(spans.isNull(), F.col("n_chars")).otherwise(
+        F.length("text").cast("bigint"))).select(*docs.columns)
 
 
 def cut_into_pieces(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

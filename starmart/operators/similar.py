@@ -16,7 +16,7 @@ from starmart.session import checkpoint_dir
 
 STATS = ["hp", "ataque", "defensa", "ataque_especial", "defensa_especial", "velocidad"]
 #: Radius of each round.
-RADII = (8, 16, 32, 64, 128)
+RADII = (8, 12, 18, 27, 40, 60, 90, 128)
 #: Profiles that the few profiles far from all others are compared with at last.
 REFERENCE = 4096
 
