@@ -37,6 +37,9 @@ from starmart.session import ship_package
 
 #: Sets and shingles that a block of a component has at most, on average.
 BLOCK_SETS, BLOCK_SHINGLES = 1024, 1 << 20
+#: The matrix is filled for so many shares of the groups in turn, since it takes
+#: more room than the texts.
+MATRIX_TURNS = 4
 #: Cells of the token-set matrix that a task fills at once.
 _CELLS = 1 << 22
 
@@ -327,6 +330,20 @@ def similar_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
         F.coalesce("component", "rep").alias("component_id"), *n_links)
 
 
+def _bounded(inside: DataFrame, lists: DataFrame, percent: int) -> DataFrame:
+    """Those members of the given groups that may be linked to others, by the token-group matrix."""
+    filled = inside.join(lists, "id")
+    # Half of each hash will do: shingles taken for equal only raise the bound.
+    matrix = filled.select("pivot", "id", F.explode("shingles").alias("shingle")).withColumn(
+        "shingle", F.shiftright("shingle", 32).cast("int")).groupBy("pivot", "shingle").agg(
+        F.count("*").alias("n"), F.min("id").alias("id"))
+    alone = matrix.where("n = 1").groupBy("pivot", "id").agg(F.count("*").alias("alone"))
+    bounded = filled.select("pivot", "id", "linked", F.size("shingles").alias("size")).join(
+        alone, ["pivot", "id"], "left").withColumn("common", F.col("size") - F.coalesce("alone", F.lit(0)))
+    # The best partner has no shingle that this member lacks.
+    return bounded.where(_similar(F.col("common"), F.col("size"), F.col("common"), percent)).select("pivot", "id", "size", "linked")
+
+
 def _links_in_open_groups(stars: DataFrame, families: DataFrame, lists: DataFrame, percent: int) -> DataFrame:
     """Links (a, b) that connect those members of one group that links to pivots
     don't connect and that the token-group matrix can't rule out."""
@@ -340,16 +357,10 @@ def _links_in_open_groups(stars: DataFrame, families: DataFrame, lists: DataFram
         F.max(F.when(F.col("id") == F.col("pivot"), F.col("family"))).alias("home")).where("n > 2 and low < high")
     inside = inside.join(groups.select("pivot", "home"), "pivot").select(
         "pivot", "id", "family", (F.col("family") == F.col("home")).alias("linked"))
-    filled = saved(inside, "open-groups").join(lists, "id")
-    # Half of each hash will do: shingles taken for equal only raise the bound.
-    matrix = filled.select("pivot", "id", F.explode("shingles").alias("shingle")).withColumn(
-        "shingle", F.shiftright("shingle", 32).cast("int")).groupBy("pivot", "shingle").agg(
-        F.count("*").alias("n"), F.min("id").alias("id"))
-    alone = matrix.where("n = 1").groupBy("pivot", "id").agg(F.count("*").alias("alone"))
-    bounded = filled.select("pivot", "id", "family", "linked", F.size("shingles").alias("size")).join(
-        alone, ["pivot", "id"], "left").withColumn("common", F.col("size") - F.coalesce("alone", F.lit(0))).drop("alone")
-    # The best partner has no shingle that this member lacks.
-    bounded = saved(bounded.where(_similar(F.col("common"), F.col("size"), F.col("common"), percent)), "open-members")
+    inside, bounded = saved(inside, "open-groups"), None
+    for turn in range(MATRIX_TURNS):
+        own = saved(_bounded(inside.where(F.pmod(F.xxhash64("pivot"), F.lit(MATRIX_TURNS)) == turn), lists, percent), "open-members")
+        bounded = own if bounded is None else bounded.unionByName(own)
     # The pivot has been compared with all members.
     dealt = _dealt(bounded.where("id != pivot").select("pivot", "id", "size", "linked"), "pivot")
     return dealt.join(lists, "id").groupBy("pivot", "low", "high").applyInArrow(_connecting_links(percent), "a bigint, b bigint")
