@@ -17,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from starmart.llm.text_arrays import mix, slices
+from starmart.llm.text_arrays import mix, release_memory, slices
 from starmart.session import ship_package
 
 _SPACE = 0x2581
@@ -299,6 +299,7 @@ def decode_pieces(encoded: DataFrame, model_file: str, id_col: str = "doc_id") -
                          for x in part.column("piece_ids")]
                 yield pa.RecordBatch.from_arrays([*part.columns, pa.array(texts, pa.string())],
                                                  names=["id", "piece_ids", "text"])
+            release_memory()
 
     rows = encoded.select(F.col(id_col).cast("bigint").alias("id"), "piece_ids")
     return rows.mapInArrow(run, "id bigint, piece_ids array<int>, text string").withColumnRenamed("id", id_col)
