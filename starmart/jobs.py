@@ -4,11 +4,13 @@ and returns the result as a DataFrame.
 
 These bind the generic operators to the catalogue's tables. Jobs that write
 tables (publishing, clustered layout, streaming, loading) put them below the
-session's shared checkpoint folder and return what they read back.
+session's shared checkpoint folder and return what they read back. Those with
+a ``target`` write below that folder instead, if it is given.
 """
 
 from __future__ import annotations
 
+from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -24,16 +26,19 @@ from starmart.operators import quality as Q
 from starmart.operators import reports as R
 from starmart.operators import trends as D
 from starmart.operators.keys import with_surrogate_key
+from starmart.operators.repair import repair_records, with_recovered
 from starmart.operators.similar import STATS
 from starmart.operators.similar import similar_creatures as similar_creatures_of
-from starmart.operators.typing import accepted, cohort_dimension, typed_rows
+from starmart.operators.typing import accepted, cohort_dimension, rejected, typed_rows
 from starmart.operators.typing import typed_projection as _typed_projection
+from starmart.operators.unbeaten import unbeaten_creatures as unbeaten_creatures_of
 from starmart.plans import pipeline as P
 from starmart.plans import versions as V
 from starmart.plans.refreshes import next_run, run_log
 from starmart.session import scratch_path
-from starmart.sources.csv_drops import load_drops, read_loaded
+from starmart.sources.csv_drops import latest_deliveries, load_drops, parse_deliveries, read_loaded
 from starmart.sources.csv_drops import quarantine_by_file as quarantine_by_file_at
+from starmart.sources.csv_files import file_deliveries, release_catalogue_files, stage_deliveries
 from starmart.sources.tables import read_drops, read_seed, read_stage
 from starmart.streaming import incremental as ST
 
@@ -52,8 +57,17 @@ def _entities(spark: SparkSession, data_dir: str) -> DataFrame:
 
 # Typing and the model.
 
-def typed_projection(spark: SparkSession, data_dir: str) -> DataFrame:
-    return _typed_projection(_typed(spark, data_dir))
+def _quarantined(spark: SparkSession, typed: DataFrame, target: str | None) -> DataFrame:
+    """Write the rejected records with their reasons to a quarantine table and read it back."""
+    path = f"{target or scratch_path(spark, 'typed')}/cuarentena"
+    _typed_projection(rejected(typed)).write.parquet(path)
+    return spark.read.parquet(path)
+
+
+def typed_projection(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
+    """Every staged record with typed values; those rejected come from the quarantine table written here."""
+    typed = _typed(spark, data_dir)
+    return _typed_projection(accepted(typed)).unionByName(_quarantined(spark, typed, target))
 
 
 def dim_entity(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -76,12 +90,18 @@ def dim_tag(spark: SparkSession, data_dir: str) -> DataFrame:
     return M.tag_dimension(accepted(_typed(spark, data_dir)))
 
 
-def bridge_entity_tag(spark: SparkSession, data_dir: str) -> DataFrame:
-    return R.tag_rows(_entities(spark, data_dir)).select("criatura_id", "nombre_habilidad", "es_oculta")
+def bridge_entity_tag(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
+    """Write the bridge and the ability dimension, and show the stored pairs by name."""
+    t = P.write_tables(spark, read_stage(spark, data_dir), read_seed(spark, data_dir), [S.ABILITY_TABLE, S.BRIDGE_TABLE],
+                       target or scratch_path(spark, "bridge"))
+    return t[S.BRIDGE_TABLE].join(t[S.ABILITY_TABLE], "habilidad_id").select("criatura_id", "nombre_habilidad", "es_oculta")
 
 
-def fact_build(spark: SparkSession, data_dir: str) -> DataFrame:
-    return M.fact_by_name(_entities(spark, data_dir))
+def fact_build(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
+    """Write the fact with its keys and load times, and show the stored rows by name."""
+    t = P.write_tables(spark, read_stage(spark, data_dir), read_seed(spark, data_dir), [S.TYPE_TABLE, S.BAND_TABLE, S.FACT_TABLE],
+                       target or scratch_path(spark, "fact"))
+    return M.fact_by_name(M.fact_with_names(t[S.FACT_TABLE], t[S.TYPE_TABLE], t[S.BAND_TABLE]))
 
 
 def surrogate_keys(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -99,8 +119,20 @@ def apply_defaults(spark: SparkSession, data_dir: str) -> DataFrame:
     return C.apply_defaults(read_stage(spark, data_dir))
 
 
-def quarantine_reasons(spark: SparkSession, data_dir: str) -> DataFrame:
-    return C.quarantine_reasons(_typed(spark, data_dir))
+def quarantine_reasons(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
+    """Write the quarantine table and count its records by reason."""
+    return C.quarantine_reasons(_quarantined(spark, _typed(spark, data_dir), target))
+
+
+def repair_quarantine(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
+    """Rewrite rejected values that are only written in an unusual form, and
+    publish the model with the records that this recovers."""
+    out = target or scratch_path(spark, "repaired")
+    stage = read_stage(spark, data_dir)
+    repair_records(stage, _cohorts(spark, data_dir)).write.parquet(f"{out}/repairs")
+    repairs = spark.read.parquet(f"{out}/repairs")
+    P.build_and_publish(spark, stage, read_seed(spark, data_dir), out, with_reports=False, read_as=with_recovered(stage, repairs))
+    return repairs.select("raw_id", "recuperada", "campos_reparados")
 
 
 # Constraint checks.
@@ -165,8 +197,11 @@ def blank_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     return Q.blank_profile(read_stage(spark, data_dir))
 
 
-def fill_blank(spark: SparkSession, data_dir: str) -> DataFrame:
-    return Q.fill_blank(read_stage(spark, data_dir)).select("raw_id", "habitat")
+def fill_blank(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
+    """Write staging with blank habitats filled as a new table, and read that."""
+    path = f"{target or scratch_path(spark, 'filled')}/stg_criatura_raw_rellenada"
+    Q.fill_blank(read_stage(spark, data_dir)).write.parquet(path)
+    return spark.read.parquet(path).select("raw_id", "habitat")
 
 
 def duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -287,8 +322,24 @@ def above_cohort_mean(spark: SparkSession, data_dir: str) -> DataFrame:
     return R.above_cohort_mean(_entities(spark, data_dir))
 
 
-def latest_record_per_entity(spark: SparkSession, data_dir: str) -> DataFrame:
-    return R.latest_per_key(_entities(spark, data_dir))
+def latest_record_per_entity(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
+    """Merge the staged records into the current catalogue at ``target``, new if there is none."""
+    return H.add_to_current(spark, _entities(spark, data_dir), target or scratch_path(spark, "current"))
+
+
+def unbeaten_creatures(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Creatures of the current catalogue that no other one beats in all six base stats."""
+    current = K.current_entities(_entities(spark, data_dir), *STATS)
+    return unbeaten_creatures_of(current).select(F.col("criatura_id").alias("raw_id"), *K.KEY, *STATS)
+
+
+def release_catalogue_csv(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
+    """Write the current catalogue as CSV files to ``target``/files, and load these like deliveries."""
+    out, stage = target or scratch_path(spark, "release"), read_stage(spark, data_dir)
+    current = R.latest_per_key(_entities(spark, data_dir)).select("raw_id")
+    release_catalogue_files(stage.join(current, "raw_id", "left_semi"), f"{out}/files")
+    load_drops(spark, file_deliveries(spark, f"{out}/files"), f"{out}/loaded")
+    return read_loaded(spark, f"{out}/loaded").select(*S.CSV_FIELDS)
 
 
 def catalogue_history(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -351,6 +402,18 @@ def forms_per_number(spark: SparkSession, data_dir: str) -> DataFrame:
 
 # Loading CSV deliveries.
 
+def stage_csv(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The records of each path's latest delivery as text, with their file."""
+    records = parse_deliveries(latest_deliveries(read_drops(spark, data_dir)))
+    return records.where("valido").select("file_path", *S.CSV_FIELDS)
+
+
+def stamp_load(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The same records as staging rows: numbered by file and position, with this run's load time."""
+    staged, _ = stage_deliveries(spark, latest_deliveries(read_drops(spark, data_dir)))
+    return staged.select("raw_id", *S.CSV_FIELDS, "fecha_carga")
+
+
 def load_catalogue_csv(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load every delivered file once into a fresh staging folder and read it back."""
     target = scratch_path(spark, "staging")
@@ -618,14 +681,14 @@ def stat_profile_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     return L.stat_profile_clusters(_entities(spark, data_dir), k=8)
 
 
-def legendary_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Train on entities whose raw_id is not a multiple of 5, save the model,
-    and score the held-out ones."""
+def legendary_classifier(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
+    """Train on entities whose raw_id is not a multiple of 5, save the model to
+    ``target``/model, and score the held-out ones with the saved model."""
     ent = _entities(spark, data_dir)
     held_out = F.col("criatura_id") % 5 == 0
-    model = L.train_legendary(ent, held_out)
-    model.write().save(scratch_path(spark, "legendary-model"))
-    return L.score_legendary(model, ent.where(held_out))
+    path = f"{target or scratch_path(spark, 'legendary')}/model"
+    L.train_legendary(ent, held_out).write().save(path)
+    return L.score_legendary(PipelineModel.load(path), ent.where(held_out))
 
 
 def stat_total_mismatch(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -17,6 +17,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from starmart.operators.reports import latest_per_key, merge_latest
 from starmart.sources.shared_files import file_names, read_file, write_file
 
 KEY = ["numero_dex", "nombre"]
@@ -64,6 +65,22 @@ def versions_of(seen: DataFrame) -> DataFrame:
         (F.coalesce("next.place", F.col("total") + 1) - F.col("place")).alias("registros"))
 
 
+def add_to_current(spark: SparkSession, entities: DataFrame, out: str) -> DataFrame:
+    """Merge a load of entities into the current catalogue stored below ``out``; returns it.
+
+    Each call writes a new table and then a record naming it, so a call that
+    stops midway changes nothing, and one that is repeated gives the same rows.
+    """
+    steps = file_names(spark, f"{out}/steps")
+    current = latest_per_key(entities)
+    if steps:
+        current = merge_latest(spark.read.parquet(read_file(spark, f"{out}/steps/{steps[-1]}")), entities)
+    path = f"{out}/tables/{len(steps) + 1:06d}-{uuid.uuid4().hex}"
+    current.write.parquet(path)
+    write_file(spark, f"{out}/steps/{len(steps) + 1:06d}", path)
+    return spark.read.parquet(path)
+
+
 def add_to_history(spark: SparkSession, accepted: DataFrame, out: str) -> DataFrame:
     """Add accepted typed records to the history stored below ``out``; returns all of it.
 

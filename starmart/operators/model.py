@@ -140,6 +140,14 @@ def fact_by_name(entities: DataFrame) -> DataFrame:
     )
 
 
+def fact_with_names(fact: DataFrame, types: DataFrame, bands: DataFrame) -> DataFrame:
+    """The stored fact with the names of its types and its band besides their ids."""
+    t1 = types.select(F.col("tipo_id").alias("tipo_1_id"), F.col("nombre_tipo").alias("tipo_1"))
+    t2 = types.select(F.col("tipo_id").alias("tipo_2_id"), F.col("nombre_tipo").alias("tipo_2"))
+    named = fact.join(t1, "tipo_1_id").join(t2, "tipo_2_id", "left")
+    return named.join(F.broadcast(bands.select("nivel_poder_id", "nombre_nivel")), "nivel_poder_id")
+
+
 def fact_table(entities: DataFrame, type_dim: DataFrame, loaded_at, bands=S.BANDS) -> DataFrame:
     """Stored fact: estadistica_id, criatura_id, the four foreign keys, nine
     measures and the load time (the staged one, or else ``loaded_at``). The type dimension is joined twice, the

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from itertools import combinations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from starmart import schema as S
@@ -33,15 +33,19 @@ def measure_correlations(entities: DataFrame) -> DataFrame:
         F.when((F.col("p.total_criaturas") > 1) & ~F.isnan("p.r"), F.greatest(F.lit(-1.0), F.least(F.lit(1.0), "p.r"))).alias("correlacion"))
 
 
+def columns_at_fault() -> Column:
+    """The staged columns that a typed record's reasons name, each once."""
+    staged = F.create_map(*(F.lit(x) for pair in STAGED.items() for x in pair))
+    columns = F.transform("motivos", lambda m: F.split_part(m, F.lit(":"), F.lit(1)))
+    return F.array_distinct(F.transform(columns, lambda c: F.coalesce(staged[c], c)))
+
+
 def quarantine_trend(typed: DataFrame) -> DataFrame:
     """Rejected records per load day and staged column at fault, with their
     share of the day's records; the rows without a column count all rejected."""
-    staged = F.create_map(*(F.lit(x) for pair in STAGED.items() for x in pair))
-    columns = F.transform("motivos", lambda m: F.split_part(m, F.lit(":"), F.lit(1)))
-    columns = F.array_distinct(F.transform(columns, lambda c: F.coalesce(staged[c], c)))
     counts = typed.select(
         F.to_date("fecha_carga").alias("dia_carga"), "aceptada",
-        F.explode(F.concat(F.array(F.lit(None).cast("string")), columns)).alias("campo")).groupBy("dia_carga", "campo").agg(
+        F.explode(F.concat(F.array(F.lit(None).cast("string")), columns_at_fault())).alias("campo")).groupBy("dia_carga", "campo").agg(
         F.count_if(~F.col("aceptada")).alias("filas"), F.count("*").alias("todas"))
     # One row per day and column; a day's row without a column has counted all its records.
     of_day = F.max(F.when(F.col("campo").isNull(), F.col("todas"))).over(Window.partitionBy("dia_carga"))

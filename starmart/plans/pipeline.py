@@ -28,16 +28,18 @@ class IntegrityError(RuntimeError):
 
 
 def build_model(spark: SparkSession, stage: DataFrame, seed: DataFrame,
-                loaded_at: dt.datetime | None = None, held: list[DataFrame] | None = None) -> dict[str, DataFrame]:
+                loaded_at: dt.datetime | None = None, held: list[DataFrame] | None = None,
+                read_as: DataFrame | None = None) -> dict[str, DataFrame]:
     """Every table of the raw and model layers, as lazy DataFrames.
 
     The typed records feed six tables, so they are persisted once instead of
     rescanning staging for each. ``held`` receives the persisted frames, for
     the caller to release once the tables are written. ``loaded_at`` is the
-    load time of fact rows whose record has none.
+    load time of fact rows whose record has none. With ``read_as``, the model
+    is built from these records, while staging keeps the text of ``stage``.
     """
     cohorts = cohort_dimension(seed)
-    typed = typed_rows(stage, cohorts).persist(StorageLevel.MEMORY_AND_DISK)
+    typed = typed_rows(stage if read_as is None else read_as, cohorts).persist(StorageLevel.MEMORY_AND_DISK)
     ok = typed.where("aceptada")
     entities = M.entity_rows(ok)
     types = M.category_dimension(ok).persist(StorageLevel.MEMORY_AND_DISK)
@@ -213,13 +215,7 @@ def model_entities(t: dict[str, DataFrame]) -> tuple[DataFrame, DataFrame, DataF
     each record's staged load time where a report needs it.
     """
     fact, ent = t[S.FACT_TABLE], t[S.ENTITY_TABLE]
-    types = t[S.TYPE_TABLE]
-    t1 = types.select(F.col("tipo_id").alias("tipo_1_id"), F.col("nombre_tipo").alias("tipo_1"))
-    t2 = types.select(F.col("tipo_id").alias("tipo_2_id"), F.col("nombre_tipo").alias("tipo_2"))
-    bands = t[S.BAND_TABLE].select("nivel_poder_id", "nombre_nivel")
-    f = fact.join(t1, "tipo_1_id")
-    f = f.join(t2, "tipo_2_id", "left")
-    f = f.join(F.broadcast(bands), "nivel_poder_id")
+    f = M.fact_with_names(fact, t[S.TYPE_TABLE], t[S.BAND_TABLE])
     attrs = ent.select("criatura_id", "numero_dex", "nombre", "es_legendario", "es_mitico", "es_bebe")
     entities = f.join(attrs, "criatura_id").select(
         "criatura_id", "numero_dex", "nombre", "tipo_1", "tipo_2", "generacion_id", "nombre_nivel",
@@ -239,17 +235,32 @@ def with_staged_times(entities: DataFrame, stage: DataFrame) -> DataFrame:
     return entities.drop("fecha_carga").join(times, "criatura_id")
 
 
+def last_load(stage: DataFrame) -> dt.datetime | None:
+    return stage.agg(F.max("fecha_carga")).first()[0]
+
+
+def write_tables(spark: SparkSession, stage: DataFrame, seed: DataFrame, names: list[str], out: str) -> dict[str, DataFrame]:
+    """Build and write only the given tables of the model, and read them back."""
+    held: list[DataFrame] = []
+    tables = build_model(spark, stage, seed, last_load(stage) or dt.datetime.now(), held)
+    _, paths = write_version(spark, {name: tables[name] for name in names}, out)
+    for df in held:
+        df.unpersist()
+    return read_version(spark, paths)
+
+
 def build_and_publish(spark: SparkSession, stage: DataFrame, seed: DataFrame, out: str,
-                      loaded_at: dt.datetime | None = None, with_reports: bool = True) -> DataFrame:
+                      loaded_at: dt.datetime | None = None, with_reports: bool = True,
+                      read_as: DataFrame | None = None) -> DataFrame:
     """Build, write, validate and publish the three layers; returns the
     published tables with their row counts read back by name.
 
     Fact rows keep their record's load time. Those without one get the latest
     time in staging or, if staging has none at all, ``loaded_at`` or the time
-    of this run. So a rerun on the same staging gives identical tables."""
-    latest = stage.agg(F.max("fecha_carga")).first()[0]
+    of this run. So a rerun on the same staging gives identical tables.
+    ``read_as`` is passed to ``build_model``."""
     held: list[DataFrame] = []
-    tables = build_model(spark, stage, seed, latest or loaded_at or dt.datetime.now(), held)
+    tables = build_model(spark, stage, seed, last_load(stage) or loaded_at or dt.datetime.now(), held, read_as)
     version_dir, paths = write_version(spark, tables, out)
     for df in held:
         df.unpersist()

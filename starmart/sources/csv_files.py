@@ -1,77 +1,71 @@
-"""Staging catalogue CSV files from a path with Spark's CSV reader.
+"""Catalogue CSV files in folders on shared storage.
 
-For files already on shared storage (rather than deliveries held in a
-table), Spark reads the 31 fields as text with a fixed schema and no
-inference. An empty unquoted field is NULL and a quoted empty field stays
-''. ``multiLine`` keeps newlines inside quoted fields, at the price of
-reading each file as one split; turn it off for files known to have none.
-Records that do not fit the schema are returned apart, with their text.
-
-Spark's reader rewrites a line break inside a quoted field to the file's
-line separator; ``sources.csv_drops`` keeps such text byte for byte.
+Files are read as deliveries, so they pass through the same exact reader as
+deliveries held in a table: line breaks inside quotes stay as they are, NULL
+and '' stay apart, and a bad record doesn't stop its file. Released files have
+the layout of the deliveries, so the loader reads them back unchanged.
 """
 
 from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark import StorageLevel
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from starmart import schema as S
-from starmart.operators.keys import ordered_row_number
 from starmart.session import checkpoint_dir
+from starmart.sources.csv_drops import number_records, parse_deliveries
+
+#: Records in a released file, on average. A task reads a file whole.
+RECORDS_PER_FILE = 20_000
+
 
-# A null marker that cannot occur in text, so only empty unquoted fields
-# become NULL.
-NEVER = "\u0000"
-
-
-def read_catalogue_files(spark: SparkSession, path: str, multiline: bool = True) -> DataFrame:
-    """Records of the CSV files under ``path``: the 31 text fields, the file
-    path, the record's position in its file and the text of a bad record."""
-    schema = T.StructType(
-        [T.StructField(c, T.StringType()) for c in S.CSV_FIELDS] + [T.StructField("_corrupt", T.StringType())]
-    )
-    records = (
-        spark.read.schema(schema)
-        .option("header", True)
-        .option("multiLine", multiline)
-        .option("quote", '"')
-        .option("escape", '"')
-        .option("nullValue", NEVER)
-        .option("encoding", "UTF-8")
-        .option("mode", "PERMISSIVE")
-        .option("columnNameOfCorruptRecord", "_corrupt")
-        .csv(path)
-    )
-    # Records of one file arrive in file order inside a task, so the id
-    # taken straight after the scan orders them within their file.
-    return records.withColumn("file_path", F.input_file_name()).withColumn(
-        "_pos", F.monotonically_increasing_id())
-
-
-def stamp_load(spark: SparkSession, records: DataFrame, order: list, loaded_at: dt.datetime | None = None,
-               first_id: int = 1) -> DataFrame:
-    """Staging rows: ``raw_id`` numbered from ``first_id`` in ``order`` (a
-    total order), the 31 text fields and the load time ``fecha_carga``."""
-    loaded_at = loaded_at or dt.datetime.now()
-    numbered = ordered_row_number(spark, records, order, "raw_id", start=first_id)
-    return numbered.select(
-        "raw_id", *S.CSV_FIELDS, F.lit(loaded_at).cast(T.TimestampNTZType()).alias("fecha_carga"))
+def file_deliveries(spark: SparkSession, path: str) -> DataFrame:
+    """The files below ``path`` as deliveries: file_path, received_at (when the
+    file was written) and body."""
+    files = spark.read.option("recursiveFileLookup", True).text(path, wholetext=True)
+    return files.select(
+        F.col("_metadata.file_path").alias("file_path"),
+        F.col("_metadata.file_modification_time").cast("timestamp_ntz").alias("received_at"), F.col("value").alias("body"))
 
 
 def stage_catalogue_files(spark: SparkSession, path: str, loaded_at: dt.datetime | None = None,
-                          first_id: int = 1, multiline: bool = True) -> tuple[DataFrame, DataFrame]:
-    """(staged, rejected): staged rows numbered from ``first_id`` by file
-    path and position, stamped with the load time; rejected rows with their
-    file and text."""
+                          first_id: int = 1) -> tuple[DataFrame, DataFrame]:
+    """(staged, rejected): staged rows numbered from ``first_id`` by file and
+    position, stamped with the load time; rejected rows with their file,
+    position and reason."""
+    return stage_deliveries(spark, file_deliveries(spark, path), loaded_at, first_id)
+
+
+def stage_deliveries(spark: SparkSession, deliveries: DataFrame, loaded_at: dt.datetime | None = None,
+                     first_id: int = 1) -> tuple[DataFrame, DataFrame]:
+    """As ``stage_catalogue_files``, for deliveries held in a table, one per path."""
+    # Splitting is the expensive step: run it once for both results.
+    records = parse_deliveries(deliveries).persist(StorageLevel.MEMORY_AND_DISK)
+    staged = number_records(spark, records.where("valido"), first_id, loaded_at or dt.datetime.now())
+    return staged, records.where("not valido").select("file_path", "record_no", "motivo")
+
+
+def csv_record(columns: list[str]) -> Column:
+    """A row as CSV text: every value in double quotes, inner quotes doubled,
+    and NULL as an empty field without quotes."""
+    quote = F.lit('"')
+    return F.concat_ws(",", *(
+        F.coalesce(F.concat(quote, F.replace(F.col(c), quote, F.lit('""')), quote), F.lit("")) for c in columns))
+
+
+def release_catalogue_files(records: DataFrame, path: str, records_per_file: int = RECORDS_PER_FILE) -> None:
+    """Write staged records (raw_id and the 31 text fields) as CSV files below
+    ``path``, each with a header line; without records, one file with just that."""
+    spark = records.sparkSession
     checkpoint_dir(spark)
-    # Parse each file once; the good and the bad records both come from the
-    # saved result (Spark will not query the bad-record column of raw files alone).
-    records = read_catalogue_files(spark, path, multiline).checkpoint(eager=True)
-    good = records.where(F.col("_corrupt").isNull()).drop("_corrupt")
-    staged = stamp_load(spark, good, [F.col("file_path"), F.col("_pos")], loaded_at, first_id)
-    rejected = records.where(F.col("_corrupt").isNotNull()).select("file_path", F.col("_corrupt").alias("registro"))
-    return staged, rejected
+    lines = records.select("raw_id", csv_record(S.CSV_FIELDS).alias("value")).checkpoint()
+    files = max(1, -(-lines.count() // records_per_file))
+    headers = spark.range(files).select(
+        F.col("id").alias("file"), F.lit(None).cast("bigint").alias("raw_id"), F.lit(",".join(S.CSV_FIELDS)).alias("value"))
+    lines = lines.withColumn("file", F.pmod(F.xxhash64("raw_id"), F.lit(files)))
+    # A header has no raw_id, so it sorts before the records of its file.
+    ordered = headers.unionByName(lines).repartition(files, "file").sortWithinPartitions("file", "raw_id")
+    ordered.select("file", "value").write.partitionBy("file").option("maxRecordsPerFile", 0).text(path, lineSep="\n")
