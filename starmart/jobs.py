@@ -32,6 +32,7 @@ from starmart.operators.similar import similar_creatures as similar_creatures_of
 from starmart.operators.typing import accepted, cohort_dimension, rejected, typed_rows
 from starmart.operators.typing import typed_projection as _typed_projection
 from starmart.operators.unbeaten import unbeaten_creatures as unbeaten_creatures_of
+from starmart.plans import analytics as A
 from starmart.plans import pipeline as P
 from starmart.plans import versions as V
 from starmart.plans.refreshes import next_run, run_log
@@ -491,6 +492,19 @@ def register_analytics(spark: SparkSession, data_dir: str) -> DataFrame:
     return P.register_analytics(spark, _entities(spark, data_dir), _cohorts(spark, data_dir))
 
 
+def reopen_analytics(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
+    """Publish the model with its views and type function, then use them from a
+    later session: save both views, and the function's row for every type."""
+    out = target or scratch_path(spark, "analytics")
+    P.build_and_publish(spark, read_stage(spark, data_dir), read_seed(spark, data_dir), out, with_reports=False)
+    A.publish_analytics(spark)
+    later = spark.newSession()
+    for view in A.VIEWS:
+        later.table(f"{A.SCHEMA}.{view}").write.parquet(f"{out}/read/{view}")
+    A.summaries_of_all_types(later).write.parquet(f"{out}/read/fn_resumen_tipo")
+    return spark.read.parquet(f"{out}/read/fn_resumen_tipo")
+
+
 def quality_audit_run(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the data-quality script on staging, writing each result as a table."""
     out = scratch_path(spark, "quality")

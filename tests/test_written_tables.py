@@ -131,3 +131,12 @@ def test_deliveries_are_staged_as_text(spark, sf0001):
     assert diff(jobs.stage_csv(spark, sf0001).collect(), loaded.select(*columns).collect()) == ""
     rows = jobs.stamp_load(spark, sf0001).collect()
     assert sorted(r.raw_id for r in rows) == list(range(1, loaded.count() + 1)) and len({r.fecha_carga for r in rows}) == 1
+
+
+def test_views_and_function_serve_a_later_session(spark, sf0001, scratch):
+    got = jobs.reopen_analytics(spark, sf0001, scratch).collect()
+    assert {r.nombre_tipo for r in got} == {r.nombre_tipo for r in jobs.dim_category(spark, sf0001).collect()}
+    for row in got[:3]:
+        assert diff([row], jobs.category_summary(spark, sf0001, row.nombre_tipo).collect()) == ""
+    for view, report in zip(jobs.A.VIEWS, (jobs.power_by_category, jobs.power_by_cohort)):
+        assert diff(spark.read.parquet(f"{scratch}/read/{view}").collect(), report(spark, sf0001).collect()) == ""
