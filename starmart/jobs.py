@@ -481,8 +481,9 @@ def restore_previous_version(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def clustered_write(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write fact and bridge in their clustered layouts; fact rows per generation read back."""
-    tables = P.build_model(spark, read_stage(spark, data_dir), read_seed(spark, data_dir))
-    paths = P.clustered_write(tables[S.FACT_TABLE], tables[S.BRIDGE_TABLE], scratch_path(spark, "clustered"))
+    out = scratch_path(spark, "clustered")
+    tables = P.write_tables(spark, read_stage(spark, data_dir), read_seed(spark, data_dir), [S.FACT_TABLE, S.BRIDGE_TABLE], out)
+    paths = P.clustered_write(tables[S.FACT_TABLE], tables[S.BRIDGE_TABLE], f"{out}/clustered")
     fact = spark.read.parquet(paths["fact"])
     return fact.groupBy("generacion_id").agg(F.count(F.lit(1)).alias("filas"))
 
@@ -522,9 +523,7 @@ def quality_audit_run(spark: SparkSession, data_dir: str) -> DataFrame:
 def analysis_report_run(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build the model, then run every report over the written model tables."""
     out = scratch_path(spark, "analysis")
-    tables = P.build_model(spark, read_stage(spark, data_dir), read_seed(spark, data_dir))
-    _, paths = P.write_version(spark, tables, out)
-    written = P.read_version(spark, paths)
+    written = P.write_tables(spark, read_stage(spark, data_dir), read_seed(spark, data_dir), S.MODEL_TABLES, out)
     entities, tag_rows_, tag_lists_ = P.model_entities(written)
     stamped = P.with_staged_times(entities, written[S.STAGE_TABLE])
     reports = P.report_tables(entities, written[S.GENERATION_TABLE], tag_rows_, tag_lists_, stamped=stamped)
