@@ -36,6 +36,8 @@ def _stage_read_schemas(df) -> list[str]:
 
 
 def test_scan_reads_only_needed_columns(spark, sf0001):
+    # A table that another test has cached would take the place of the scan.
+    spark.catalog.clearCache()
     spark.conf.set("spark.sql.maxMetadataStringLength", "100000")
     try:
         (profile,) = _stage_read_schemas(jobs.blank_profile(spark, sf0001))
