@@ -87,9 +87,12 @@ def benchmark_overlap(docs: DataFrame, items: DataFrame, id_col: str = "doc_id",
         own = items.where(F.least(F.size("words"), F.lit(window)) == length).select("item", F.explode(_bound(
             F.col("words"), lambda w: F.transform(_windows(w, length), lambda x: F.struct(
                 x["mark"].alias("mark"), _passage(w, x["start"], length).alias("passage"))))).alias("w"))
-        own = own.select("item", F.lit(length).alias("length"), "w.mark", "w.passage").distinct()
+        own = own.select("item", F.lit(length).alias("length"), "w.mark", "w.passage")
         windows = own if windows is None else windows.unionByName(own)
-    windows = saved(windows, "benchmark-windows")
+    # Passages that the same items share carry the same number, so a document's
+    # hit is one row however many items hold the passage.
+    windows = saved(windows.groupBy("length", "mark", "passage").agg(F.sort_array(F.collect_set("item")).alias("items")).withColumn(
+        "holders", F.sha2(F.to_json("items"), 256)), "benchmark-windows")
 
     marks = saved(docs.select("id", _bound(words(F.col("text")), lambda w: F.struct(
         F.size(w).alias("n_words"), *(F.array_distinct(fingerprints(w, n)).alias(f"marks_{n}") for n in lengths)
@@ -111,11 +114,12 @@ def benchmark_overlap(docs: DataFrame, items: DataFrame, id_col: str = "doc_id",
                 lambda x: F.struct(x["start"].alias("start"), _passage(w, x["start"], length).alias("passage"))))
         ).alias("w")).select("id", "length", "w.start", "w.passage")
         found = own if found is None else found.unionByName(own)
-    found = saved(found.join(windows.select("item", "length", "passage"), ["length", "passage"]).select(
-        "id", "start", "length", "item").distinct(), "benchmark-passages")
+    found = saved(found.join(windows.select("length", "passage", "holders"), ["length", "passage"]).select(
+        "id", "start", "length", "holders"), "benchmark-passages")
     covered = found.select("id", F.explode(F.sequence("start", F.col("start") + F.col("length") - 1)).alias("word")
                            ).distinct().groupBy("id").agg(F.count("*").alias("n_hit"))
-    named = found.groupBy("id").agg(F.sort_array(F.collect_set("item")).alias("items"))
+    named = found.select("id", "holders").distinct().join(windows.select("holders", "items").dropDuplicates(["holders"]), "holders").groupBy(
+        "id").agg(F.sort_array(F.array_distinct(F.flatten(F.collect_list("items")))).alias("items"))
     return marks.select("id", "n_words").join(covered.join(named, "id"), "id", "left").select(
         F.col("id").alias(id_col), F.col("n_words").cast("bigint").alias("n_words"),
         F.coalesce("n_hit", F.lit(0)).cast("bigint").alias("n_hit"),

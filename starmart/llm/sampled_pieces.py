@@ -34,6 +34,8 @@ _CACHED_EDGES = 5_000_000
 _TEXT_AT_ONCE = 1 << 20
 #: New words whose lattices are built at once.
 _LEARNED = 20_000
+#: Longer words are cut into units where no piece crosses.
+_LONG_WORD = 64
 
 
 class _Rows:
@@ -128,14 +130,16 @@ class PieceSampler:
     def _forget(self) -> None:
         """Start the table of lattices anew."""
         self.number: dict[str, int] = {}
-        self.words, self.nodes, self.edges = _Rows(first=np.int32, last=np.int32), _Rows(edge=np.int32), _Rows(
-            source=np.int32, piece=np.int32, upto=np.float32)
+        self.words, self.units = _Rows(unit=np.int32, units=np.int32), _Rows(first=np.int32, last=np.int32)
+        self.nodes, self.edges = _Rows(edge=np.int32), _Rows(source=np.int32, piece=np.int32, upto=np.float32)
 
     def _learn(self, fresh: list[str]) -> None:
         """Add the lattices of new words.
 
         A word of n characters has n + 1 nodes. Each node lists the pieces that
         end there, with the running share of the weight of all paths so far.
+        All paths of a long word meet at the nodes that no piece crosses, so the
+        units between them are summed and drawn side by side.
         """
         for w in fresh:
             self.number[w] = len(self.number)
@@ -149,8 +153,14 @@ class PieceSampler:
         piece = np.where(piece < 0, _BYTES + raw[start], piece)
         source = start + word[start]
         target = source + length
-        depth = start + length - begins[word[start]]
         size = len(raw) + len(sizes)
+        crossed = np.cumsum(np.bincount(source + 1, minlength=size + 1) - np.bincount(target, minlength=size + 1))[:size] > 0
+        first = begins + np.arange(len(sizes))
+        meets = ~crossed & np.repeat(sizes > _LONG_WORD, sizes + 1)
+        meets[first] = True
+        meets[first + sizes] = False
+        units = np.flatnonzero(meets)
+        depth = target - units[np.searchsorted(units, source, "right") - 1]
         # Stable, so that a word's pieces have the same order in every batch.
         order = np.argsort(depth * size + target, kind="stable")
         source, target, piece, weight, depth = source[order], target[order], piece[order], weight[order], depth[order]
@@ -163,7 +173,7 @@ class PieceSampler:
             top = np.maximum.reduceat(x, heads)
             x = np.exp(x - np.repeat(top, count))
             total = np.add.reduceat(x, heads)
-            reach[node[heads]] = top + np.log(total)
+            reach[node[heads]] = np.where(meets[node[heads]], 0, top + np.log(total))
             share[a:b] = x / np.repeat(total, count)
             edge[node[heads]] = a + heads
         heads = np.flatnonzero(np.concatenate([[True], target[1:] != target[:-1]]))
@@ -171,8 +181,12 @@ class PieceSampler:
         # Rounded, since the sum of other words' shares leaves a trace in the last digits.
         upto = np.round(running - np.repeat((running - share)[heads], np.diff(np.append(heads, len(target)))), 5)
         upto[np.append(heads[1:], len(target)) - 1] = 2.0
-        first = begins + np.arange(len(sizes)) + self.nodes.size
-        self.words.add(first=first, last=first + sizes)
+        of_word = np.searchsorted(first, units, "right") - 1
+        last = np.append(units[1:], size)
+        last = np.minimum(last, (first + sizes)[of_word])
+        count = np.bincount(of_word, minlength=len(sizes))
+        self.words.add(unit=np.cumsum(count) - count + self.units.size, units=count)
+        self.units.add(first=units + self.nodes.size, last=last + self.nodes.size)
         edges_before = self.edges.size
         self.edges.add(source=source + self.nodes.size, piece=piece, upto=upto)
         self.nodes.add(edge=edge + edges_before)
@@ -189,10 +203,14 @@ class PieceSampler:
         of = np.fromiter(map(self.number.__getitem__, chain.from_iterable(split)), np.int64, int(counts.sum()))
         if not len(of):
             return np.zeros(0, np.int64), np.zeros(len(texts) + 1, np.int64)
+        units = self.words["units"][of].astype(np.int64)
+        ends = np.concatenate([[0], np.cumsum(units)])
+        of = np.repeat(self.words["unit"][of] - ends[:-1], units) + np.arange(ends[-1])
+        counts = np.diff(ends[np.concatenate([[0], np.cumsum(counts)])])
         place = np.arange(len(of)) - np.repeat(np.cumsum(counts) - counts, counts)
         rows = mix(keys.astype(np.int64).view(np.uint64) + np.uint64(seed * int(_BASE) % 2**64))
         key = mix(np.repeat(rows, counts) + place.astype(np.uint64))
-        node, low = self.words["last"][of], self.words["first"][of]
+        node, low = self.units["last"][of], self.units["first"][of]
         first_edge, source, piece, upto = self.nodes["edge"], self.edges["source"], self.edges["piece"], self.edges["upto"]
         live, step, drawn = np.arange(len(of)), 0, []
         while len(live):

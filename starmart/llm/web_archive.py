@@ -24,6 +24,7 @@ from starmart.session import scratch_path, ship_package
 
 CHUNK_BYTES = 1 << 20
 _SAME_PAYLOAD = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
+_HTTP = "application/http; msgtype=response"
 
 
 def _chunks(payload: memoryview) -> Iterator[memoryview]:
@@ -64,13 +65,19 @@ def _header(fields: dict[str, object]) -> bytes:
     return ("WARC/1.1\r\n" + "\r\n".join(lines) + "\r\n\r\n").encode()
 
 
+def _http_header(size: int) -> bytes:
+    """What a web server sends before a page of so many bytes."""
+    return f"HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: {size}\r\n\r\n".encode()
+
+
 def write_archives(pages: DataFrame, folder: str, date: str = "1970-01-01T00:00:00Z", least_bytes: int = 0) -> DataFrame:
     """Write a record for each page and return the paths of the files, in a saved table.
 
     ``pages`` has page_id (unique integers), url and html; further columns are
     ignored. Of pages with equal payloads of at least ``least_bytes`` bytes, the
     one with the largest id is stored as response, and the others as revisits
-    that refer to it. NULL html is an empty payload; a NULL url is left out.
+    that refer to it. A response holds an HTTP header and the payload; digests
+    and sizes are those of the payload. NULL html is an empty payload; a NULL url is left out.
     Rows with a NULL page_id are responses without a number. ``date`` is the
     capture time of the records. ``folder`` must be reachable from all executors.
     """
@@ -93,12 +100,15 @@ def write_archives(pages: DataFrame, folder: str, date: str = "1970-01-01T00:00:
             for page, url, refers, size, known, payload in zip(*columns, _payloads(batch.column("html"))):
                 fields = {"WARC-Type": "response" if refers is None else "revisit",
                           "WARC-Record-ID": f"<urn:uuid:{uuid.uuid4()}>" if page is None else f"<urn:page:{page}>",
-                          "WARC-Date": date, "WARC-Target-URI": url, "Content-Type": "text/html"}
+                          "WARC-Date": date, "WARC-Target-URI": url, "Content-Type": _HTTP}
                 if refers is None:
                     digest = hashlib.sha1()
                     for chunk in _chunks(payload):
                         digest.update(chunk)
-                    out.write(_header(fields | {"WARC-Payload-Digest": f"sha1:{_base32(digest)}", "Content-Length": len(payload)}))
+                    http = _http_header(len(payload))
+                    out.write(_header(fields | {"WARC-Payload-Digest": f"sha1:{_base32(digest)}",
+                                                "Content-Length": len(http) + len(payload)}))
+                    out.write(http)
                     for chunk in _chunks(payload):
                         out.write(chunk)
                 else:
@@ -133,7 +143,14 @@ def read_records(source: io.BufferedIOBase) -> Iterator[tuple]:
             name, _, value = line.decode().partition(":")
             fields[name] = value.strip()
         page, kind, refers = _page(fields["WARC-Record-ID"]), fields["WARC-Type"], _page(fields.get("WARC-Refers-To"))
-        size = left = int(fields["Content-Length"])
+        size = int(fields["Content-Length"])
+        if size and fields.get("Content-Type", "").startswith("application/http"):
+            while (line := source.readline()) != b"\r\n":
+                if not line:
+                    raise ValueError("a record is cut off")
+                size -= len(line)
+            size -= len(line)
+        left = size
         digest, number = hashlib.sha1(), 0
         while left or not number:
             chunk = source.read(min(left, CHUNK_BYTES))

@@ -41,6 +41,18 @@ def test_hits(spark):
     assert {r[0]: (r[1], r[2], r[3]) for r in got.collect()} == expected(rows, items)
 
 
+def test_passage_of_many_items(spark):
+    draw = random.Random(6)
+    shared = " ".join(draw.choices("abcdefgh", k=15))
+    items = [(i, f"{shared} own{i}" if i % 3 else shared) for i in range(300)] + [(None, shared), (5, shared)]
+    docs = [(1, f"x {shared} y"), (2, f"{shared} own7 {shared}"), (3, "x y")]
+    got = benchmark_overlap(spark.createDataFrame(docs, "doc_id long, text string"),
+                            spark.createDataFrame(items, "item_id long, text string"))
+    want = expected(docs, items[:300])
+    assert {r[0]: (r[1], r[2], r[3]) for r in got.collect()} == want
+    assert len(want[1][2]) == 300
+
+
 def test_empty_tables(spark):
     docs = spark.createDataFrame([(1, "a b")], "doc_id long, text string")
     none = spark.createDataFrame([], "item_id long, text string")

@@ -2,15 +2,18 @@
 
 import hashlib
 import os
+import time
 import zlib
+from collections import Counter
 
 import numpy as np
 import pytest
+from sentencepiece import SentencePieceProcessor
 from tokenizers import Tokenizer
 
 from starmart.llm import jobs
 from starmart.llm.byte_pairs import BytePairs, decode_texts, encode_texts
-from starmart.llm.sampled_pieces import decode_pieces, encode_pieces
+from starmart.llm.sampled_pieces import PieceSampler, decode_pieces, encode_pieces, piece_texts
 from starmart.llm.token_counts import count_tokens
 from starmart.llm.token_files import BLOCK, pack, read_token_files, unpack, write_token_files
 
@@ -63,6 +66,46 @@ def test_sampled_pieces_are_lossless_and_reproducible(docs):
     assert {r[0]: r[1] for r in other} != {r[0]: r[1] for r in first}
 
 
+def _weight_of_cuts(sampler, word):
+    """The weight of each way to cut a word, by following all of them."""
+    codes = np.array([0x2581, *map(ord, word)], np.uint64)
+    pieces = list(zip(*sampler._edges(codes, np.arange(len(codes), 0, -1))))
+
+    def cuts(at):
+        if at == len(codes):
+            return {(): 1.0}
+        return {(int(p), *rest): np.exp(w) * x for start, n, p, w in pieces if start == at for rest, x in cuts(at + n).items()}
+
+    return cuts(0)
+
+
+@pytest.mark.parametrize("longest", [64, 3])
+def test_pieces_are_drawn_by_their_weight(monkeypatch, longest):
+    monkeypatch.setattr("starmart.llm.sampled_pieces._LONG_WORD", longest)
+    with open(vocabulary("piece_bpe_32k.model"), "rb") as f:
+        sampler = PieceSampler(f.read(), sharpness=0.5)
+    for word in ("there", "x1,a7"):
+        weights, n = _weight_of_cuts(sampler, word), 40_000
+        ids, offsets = sampler.encode([word] * n, np.arange(n))
+        drawn = Counter(tuple(ids[a:b].tolist()) for a, b in zip(offsets[:-1], offsets[1:]))
+        assert set(drawn) <= set(weights) and len(drawn) > 1
+        for cut, weight in weights.items():
+            share = weight / sum(weights.values())
+            assert abs(drawn[cut] / n - share) < 5 * (share / n) ** 0.5 + 1e-4
+
+
+def test_long_text_without_spaces():
+    with open(vocabulary("piece_bpe_32k.model"), "rb") as f:
+        model = f.read()
+    draw = np.random.default_rng(3)
+    text = "".join(map(chr, draw.integers(0x4E00, 0x5200, 300_000))) + "ab" * 40 + "é" * 70
+    sampler, begun = PieceSampler(model), time.process_time()
+    ids, _ = sampler.encode([text, "a " + text[:100]], np.array([1, 2]))
+    assert time.process_time() - begun < 10
+    texts = piece_texts(SentencePieceProcessor(model_proto=model))
+    assert b"".join(texts[i] for i in ids).decode() == f" {text} a {text[:100]}"
+
+
 def test_empty_table(spark, scratch):
     none = spark.createDataFrame([], SCHEMA)
     assert count_tokens(none, vocabulary("byte_bpe_50k.json")).collect() == []

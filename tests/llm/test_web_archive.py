@@ -28,5 +28,24 @@ def test_round_trip(spark, scratch):
     assert max(len(r["chunk"]) for r in rows) == CHUNK_BYTES
 
 
+def test_responses_are_http_messages(spark, scratch):
+    df = spark.createDataFrame([(1, "http://a.example/", "<p>é</p>\r\n\r\nx", None), (2, None, None, None)], SCHEMA)
+    files = write_archives(df.coalesce(1), scratch).collect()
+    data = b"".join(open(f["path"].removeprefix("file:"), "rb").read() for f in files)
+    records = {}
+    while data:
+        head, _, data = data.partition(b"\r\n\r\n")
+        fields = dict(line.split(": ", 1) for line in head.decode().split("\r\n")[1:])
+        size = int(fields["Content-Length"])
+        records[fields["WARC-Record-ID"]] = fields["Content-Type"], data[:size]
+        assert data[size: size + 4] == b"\r\n\r\n"
+        data = data[size + 4:]
+    for page, payload in ((1, "<p>é</p>\r\n\r\nx".encode()), (2, b"")):
+        kind, block = records[f"<urn:page:{page}>"]
+        status, _, body = block.partition(b"\r\n\r\n")
+        assert kind.startswith("application/http") and status.startswith(b"HTTP/1.1 200 OK\r\n") and body == payload
+        assert f"Content-Length: {len(payload)}".encode() in status
+
+
 def test_empty_table(spark, scratch):
     assert read_archives(write_archives(spark.createDataFrame([], SCHEMA), scratch)).collect() == []
