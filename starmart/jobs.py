@@ -36,7 +36,7 @@ from starmart.plans import analytics as A
 from starmart.plans import pipeline as P
 from starmart.plans import versions as V
 from starmart.plans.refreshes import next_run, run_log
-from starmart.session import scratch_path
+from starmart.session import saved, scratch_path
 from starmart.sources.csv_drops import latest_deliveries, load_drops, parse_deliveries, read_loaded
 from starmart.sources.csv_drops import quarantine_by_file as quarantine_by_file_at
 from starmart.sources.csv_files import file_deliveries, release_catalogue_files, stage_deliveries
@@ -56,6 +56,11 @@ def _entities(spark: SparkSession, data_dir: str) -> DataFrame:
     return M.entity_rows(accepted(_typed(spark, data_dir)))
 
 
+def _saved_entities(spark: SparkSession, data_dir: str, *columns: str) -> DataFrame:
+    """These columns of the entities, typed once for jobs that read them several times."""
+    return saved(_entities(spark, data_dir).select(*columns), "entities")
+
+
 # Typing and the model.
 
 def _quarantined(spark: SparkSession, typed: DataFrame, target: str | None) -> DataFrame:
@@ -142,34 +147,13 @@ def check_not_null(spark: SparkSession, data_dir: str) -> DataFrame:
     return C.check_not_null(_typed(spark, data_dir))
 
 
-def check_unique(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Uniqueness of every declared key over staging and the model built from it."""
+def check_unique(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
+    """Write the model, then look for repeated values of every declared key of
+    staging and the written tables; each check reads only its key's columns."""
     stage = read_stage(spark, data_dir)
-    typed = typed_rows(stage, _cohorts(spark, data_dir))
-    ok = accepted(typed)
-    ent = M.entity_dimension(ok)
-    types = M.category_dimension(ok)
-    tags = M.tag_dimension(ok)
-    bands = M.band_table(spark)
-    fact = M.fact_table(M.entity_rows(ok), types, None)
-    bridge = M.bridge_table(M.entity_tags(ok), tags)
-    cohorts = _cohorts(spark, data_dir)
-    return C.check_unique([
-        (S.STAGE_TABLE, stage, ["raw_id"]),
-        (S.ENTITY_TABLE, ent, ["criatura_id"]),
-        (S.ENTITY_TABLE, ent, ["raw_id_origen"]),
-        (S.TYPE_TABLE, types, ["tipo_id"]),
-        (S.TYPE_TABLE, types, ["nombre_tipo"]),
-        (S.GENERATION_TABLE, cohorts, ["generacion_id"]),
-        (S.GENERATION_TABLE, cohorts, ["nombre_generacion"]),
-        (S.BAND_TABLE, bands, ["nivel_poder_id"]),
-        (S.BAND_TABLE, bands, ["nombre_nivel"]),
-        (S.ABILITY_TABLE, tags, ["habilidad_id"]),
-        (S.ABILITY_TABLE, tags, ["nombre_habilidad"]),
-        (S.FACT_TABLE, fact, ["estadistica_id"]),
-        (S.FACT_TABLE, fact, ["criatura_id"]),
-        (S.BRIDGE_TABLE, bridge, ["criatura_id", "habilidad_id"]),
-    ])
+    written = P.write_tables(spark, stage, read_seed(spark, data_dir),
+                             [name for name in S.MODEL_TABLES if name != S.STAGE_TABLE], target or scratch_path(spark, "keys"))
+    return P.repeated_keys(written | {S.STAGE_TABLE: stage})
 
 
 def check_foreign_key(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -624,7 +608,7 @@ def tag_components(spark: SparkSession, data_dir: str) -> DataFrame:
     Each entity links its abilities as a star from its smallest one, which
     connects them all with one edge per ability instead of every pair.
     """
-    ent = _entities(spark, data_dir)
+    ent = _saved_entities(spark, data_dir, *R.TAG_COLUMNS)
     lists = R.tag_lists(ent).where(F.size("names") > 1)
     edges = lists.select(
         F.col("names")[0].alias("a"),
@@ -642,7 +626,7 @@ def lineage_components(spark: SparkSession, data_dir: str) -> DataFrame:
     Every entity links to the smallest entity of its number and of its
     chain: two edges per entity, however large a family is.
     """
-    ent = _entities(spark, data_dir).select("criatura_id", "numero_dex", "cadena_evolutiva")
+    ent = _saved_entities(spark, data_dir, "criatura_id", "numero_dex", "cadena_evolutiva")
     by_number = ent.groupBy("numero_dex").agg(F.min("criatura_id").alias("b"))
     by_chain = ent.where(F.col("cadena_evolutiva").isNotNull()).groupBy("cadena_evolutiva").agg(
         F.min("criatura_id").alias("b"))
@@ -655,7 +639,7 @@ def lineage_components(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def tag_rank(spark: SparkSession, data_dir: str) -> DataFrame:
     """Random-walk importance of each ability over the co-occurrence graph."""
-    ent = _entities(spark, data_dir)
+    ent = _saved_entities(spark, data_dir, *R.TAG_COLUMNS)
     pairs = R.tag_cooccurrence(R.tag_lists(ent)).select(
         F.col("habilidad_a").alias("a"), F.col("habilidad_b").alias("b"), F.col("total_criaturas").alias("w"))
     nodes = R.tag_rows(ent).select(F.col("nombre_habilidad").alias("node"))
@@ -691,13 +675,13 @@ def sample_per_cohort(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stat_profile_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     """Eight k-means clusters of the standardised six-stat profiles."""
-    return L.stat_profile_clusters(_entities(spark, data_dir), k=8)
+    return L.stat_profile_clusters(_saved_entities(spark, data_dir, "criatura_id", *L.SIX_STATS), k=8)
 
 
 def legendary_classifier(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """Train on entities whose raw_id is not a multiple of 5, save the model to
     ``target``/model, and score the held-out ones with the saved model."""
-    ent = _entities(spark, data_dir)
+    ent = _saved_entities(spark, data_dir, *L.LEGENDARY_COLUMNS)
     held_out = F.col("criatura_id") % 5 == 0
     path = f"{target or scratch_path(spark, 'legendary')}/model"
     L.train_legendary(ent, held_out).write().save(path)

@@ -74,28 +74,23 @@ def rank_in_groups(df: DataFrame, group: list[str], order: str, name: str, block
     )
 
 
-def ordered_row_number(spark: SparkSession, df: DataFrame, order: list[Column], name: str, start: int = 1) -> DataFrame:
-    """Add ``name``: consecutive numbers from ``start`` in the global ``order``.
+def total_before(spark: SparkSession, df: DataFrame, order: list[Column], value: str, name: str) -> DataFrame:
+    """Add ``name``: the sum of the integer column ``value`` over all rows
+    before this one in the global ``order``, which must be total.
 
     The sorted rows are checkpointed to the shared checkpoint folder so that
-    partitions and their order are fixed; each partition is then numbered
-    locally and shifted by the sizes of the partitions before it. Only one
-    count per partition reaches the driver. The order must be total.
+    partitions and their order are fixed; each partition is then summed
+    locally and shifted by the sums of the partitions before it. Only one
+    sum per partition reaches the driver.
     """
     checkpoint_dir(spark)
     ordered = df.orderBy(*order).checkpoint(eager=True)
-    placed = ordered.withColumn("_pid", F.spark_partition_id()).withColumn(
-        "_mid", F.monotonically_increasing_id()
-    )
-    sizes = dict(
-        (r["_pid"], r["count"]) for r in placed.groupBy("_pid").count().collect()
-    )
+    placed = ordered.withColumn("_pid", F.spark_partition_id())
+    sums = {r["_pid"]: r["n"] or 0 for r in placed.groupBy("_pid").agg(F.sum(value).alias("n")).collect()}
     offsets, running = [], 0
-    for pid in range(max(sizes) + 1 if sizes else 0):
+    for pid in range(max(sums) + 1 if sums else 1):
         offsets.append(running)
-        running += sizes.get(pid, 0)
-    if not offsets:
-        return ordered.withColumn(name, F.lit(None).cast("bigint"))
+        running += sums.get(pid, 0)
+    earlier = Window.partitionBy("_pid").orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
     offset = F.element_at(F.array(*[F.lit(o).cast("bigint") for o in offsets]), F.col("_pid") + 1)
-    local = F.col("_mid") - F.shiftleft(F.col("_pid").cast("bigint"), 33)
-    return placed.withColumn(name, (offset + local + F.lit(start)).cast("bigint")).drop("_pid", "_mid")
+    return placed.withColumn(name, offset + F.coalesce(F.sum(value).over(earlier), F.lit(0))).drop("_pid")

@@ -17,6 +17,8 @@ from pyspark.sql import functions as F
 
 SIX_STATS = ["hp", "ataque", "defensa", "ataque_especial", "defensa_especial", "velocidad"]
 NO_TYPE = "(sin tipo)"
+#: What the legendary model reads of an entity.
+LEGENDARY_COLUMNS = ["criatura_id", *SIX_STATS, "total_estadisticas", "tipo_1", "tipo_2", "generacion_id", "es_legendario"]
 
 
 def stat_profile_clusters(entities: DataFrame, k: int = 8, seed: int = 7) -> DataFrame:

@@ -328,6 +328,10 @@ def _listed(entities: DataFrame) -> Column:
     return F.concat("habilidades", hidden)
 
 
+#: What the ability reports read of an entity.
+TAG_COLUMNS = ["criatura_id", "habilidades", "oculta", "generacion_id", "total_estadisticas"]
+
+
 def tag_rows(entities: DataFrame) -> DataFrame:
     """Each entity's distinct abilities, regular or hidden, with its total and
     generation; es_oculta marks an ability that is only hidden. Built inside

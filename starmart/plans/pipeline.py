@@ -22,6 +22,7 @@ from starmart.operators import quality as Q
 from starmart.operators import reports as R
 from starmart.operators.typing import cohort_dimension, typed_projection, typed_rows, value_rules
 from starmart.plans.versions import publish
+from starmart.session import saved
 
 class IntegrityError(RuntimeError):
     """Raised when a built model breaks a declared constraint."""
@@ -59,6 +60,24 @@ def build_model(spark: SparkSession, stage: DataFrame, seed: DataFrame,
     }
 
 
+#: Primary keys and unique columns of staging and the model.
+UNIQUE_KEYS = [
+    (S.STAGE_TABLE, ["raw_id"]),
+    (S.ENTITY_TABLE, ["criatura_id"]), (S.ENTITY_TABLE, ["raw_id_origen"]),
+    (S.TYPE_TABLE, ["tipo_id"]), (S.TYPE_TABLE, ["nombre_tipo"]),
+    (S.GENERATION_TABLE, ["generacion_id"]), (S.GENERATION_TABLE, ["nombre_generacion"]),
+    (S.BAND_TABLE, ["nivel_poder_id"]), (S.BAND_TABLE, ["nombre_nivel"]),
+    (S.ABILITY_TABLE, ["habilidad_id"]), (S.ABILITY_TABLE, ["nombre_habilidad"]),
+    (S.FACT_TABLE, ["estadistica_id"]), (S.FACT_TABLE, ["criatura_id"]),
+    (S.BRIDGE_TABLE, ["criatura_id", "habilidad_id"]),
+]
+
+
+def repeated_keys(t: dict[str, DataFrame]) -> DataFrame:
+    """Repeated values of every declared key in the given tables."""
+    return C.check_unique([(name, t[name], columns) for name, columns in UNIQUE_KEYS])
+
+
 def model_violations(t: dict[str, DataFrame]) -> dict[str, DataFrame]:
     """Every declared constraint of the model tables, as violation frames."""
     ent, fact, bridge = t[S.ENTITY_TABLE], t[S.FACT_TABLE], t[S.BRIDGE_TABLE]
@@ -75,16 +94,7 @@ def model_violations(t: dict[str, DataFrame]) -> dict[str, DataFrame]:
         "not_null_fact": C.not_null_violations(fact, "estadistica_id", fact_required),
         "not_null_entity": C.not_null_violations(ent, "criatura_id", entity_required),
         "not_null_bridge": C.not_null_violations(bridge, "criatura_id", ["habilidad_id", "es_oculta"]),
-        "unique": C.check_unique([
-            (S.STAGE_TABLE, t[S.STAGE_TABLE], ["raw_id"]),
-            (S.ENTITY_TABLE, ent, ["criatura_id"]), (S.ENTITY_TABLE, ent, ["raw_id_origen"]),
-            (S.TYPE_TABLE, types, ["tipo_id"]), (S.TYPE_TABLE, types, ["nombre_tipo"]),
-            (S.GENERATION_TABLE, gens, ["generacion_id"]), (S.GENERATION_TABLE, gens, ["nombre_generacion"]),
-            (S.BAND_TABLE, bands, ["nivel_poder_id"]), (S.BAND_TABLE, bands, ["nombre_nivel"]),
-            (S.ABILITY_TABLE, tags, ["habilidad_id"]), (S.ABILITY_TABLE, tags, ["nombre_habilidad"]),
-            (S.FACT_TABLE, fact, ["estadistica_id"]), (S.FACT_TABLE, fact, ["criatura_id"]),
-            (S.BRIDGE_TABLE, bridge, ["criatura_id", "habilidad_id"]),
-        ]),
+        "unique": repeated_keys(t),
         "fk_fact_tipo_1": C.foreign_key_violations(fact, "tipo_1_id", types, "tipo_id"),
         "fk_fact_tipo_2": C.foreign_key_violations(fact, "tipo_2_id", types, "tipo_id"),
         "fk_fact_generacion": C.foreign_key_violations(fact, "generacion_id", F.broadcast(gens), "generacion_id"),
@@ -225,6 +235,8 @@ def model_entities(t: dict[str, DataFrame]) -> tuple[DataFrame, DataFrame, DataF
     tags = t[S.BRIDGE_TABLE].join(names, "habilidad_id").join(
         fact.select("criatura_id", "generacion_id", "total_estadisticas"), "criatura_id"
     ).select("criatura_id", "nombre_habilidad", "es_oculta", "generacion_id", "total_estadisticas")
+    # Every report reads some of these rows, so the joins are made once.
+    entities, tags = saved(entities, "report-entities"), saved(tags, "report-abilities")
     return entities, tags, R.tag_lists_from_rows(tags)
 
 

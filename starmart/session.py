@@ -5,7 +5,7 @@ from __future__ import annotations
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # Settings the pipeline is tuned for. Adaptive execution re-plans joins by
 # measured size, coalesces small shuffle partitions and splits skewed ones.
@@ -60,6 +60,16 @@ def scratch_path(spark: SparkSession, name: str) -> str:
     return f"{base}/{name}-{uuid.uuid4().hex}"
 
 
+def saved(df: DataFrame, name: str) -> DataFrame:
+    """Write an intermediate table to a fresh shared folder and read it back.
+
+    For rows that several later steps need: each step then reads just its
+    columns, and joins are planned by the table's measured size."""
+    path = scratch_path(df.sparkSession, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def ship_package(spark: SparkSession) -> None:
     """Make this package importable in the session's Python workers.
 

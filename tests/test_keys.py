@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import functions as F
 
-from starmart.operators.keys import ordered_row_number, with_surrogate_key
+from starmart.operators.keys import total_before, with_surrogate_key
 
 
 def test_keys_are_dense_and_stable(spark):
@@ -16,11 +16,11 @@ def test_keys_are_dense_and_stable(spark):
     assert a.exceptAll(b).isEmpty()
 
 
-def test_ordered_row_number(spark):
-    df = spark.range(0, 1000).select(((F.col("id") * 7919) % 1000).alias("v")).repartition(5)
-    out = ordered_row_number(spark, df, [F.col("v")], "n", start=10)
-    got = sorted((r["v"], r["n"]) for r in out.collect())
-    assert got == [(v, v + 10) for v in range(1000)]
+def test_total_before(spark):
+    df = spark.range(0, 1000).select(((F.col("id") * 7919) % 1000).alias("v")).withColumn("size", F.col("v") % 5).repartition(5)
+    got = sorted((r["v"], r["before"]) for r in total_before(spark, df, [F.col("v")], "size", "before").collect())
+    assert got == [(v, sum(x % 5 for x in range(v))) for v in range(1000)]
+    assert total_before(spark, df.limit(0), [F.col("v")], "size", "before").collect() == []
 
 
 def test_tune_keeps_explicit_settings(spark):
