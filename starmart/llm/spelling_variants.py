@@ -63,7 +63,8 @@ def neighbours(words: DataFrame) -> DataFrame:
     signed = _signatures(words)
     other = signed.select("signature", F.col("word").alias("other"), F.col("n").alias("other_n"), F.col("vector").alias("other_vector"))
     near = F.expr("bit_count(vector ^ other_vector) <= 2 and word < other and levenshtein(word, other, 1) = 1")
-    pairs = signed.join(other, "signature").where(near).select("word", "n", "other", "other_n").distinct()
+    # A word has many signatures. Spark judges them by the size of the word table, so it might send them all to every task.
+    pairs = signed.join(other.hint("merge"), "signature").where(near).select("word", "n", "other", "other_n").distinct()
     return pairs.unionByName(pairs.select(
         F.col("other").alias("word"), F.col("other_n").alias("n"), F.col("word").alias("other"), F.col("n").alias("other_n")))
 

@@ -19,6 +19,13 @@ def test_neighbours_match_brute_force(spark):
     assert got == {(a, b) for a in words for b in words if one_edit(a, b)}
 
 
+def test_signatures_are_shuffled_however_small_the_word_table(spark, scratch):
+    spark.range(100).selectExpr("concat('word', id) AS word", "id AS n").write.parquet(f"{scratch}/words")
+    pairs = neighbours(spark.read.parquet(f"{scratch}/words"))
+    assert pairs.count() > 0
+    assert "BroadcastExchange" not in pairs._jdf.queryExecution().executedPlan().toString()
+
+
 def test_forms_roots_and_ties(spark):
     words = [("letters", 1000), ("leters", 200), ("leterz", 40), ("letterz", 201), ("banana", 9), ("bananas", 30),
              ("cherry", 10), ("cherri", 50), ("cherra", 50), ("alone", 5)]
