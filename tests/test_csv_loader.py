@@ -8,10 +8,11 @@ import csv
 import datetime as dt
 import io
 
+import pyarrow as pa
 from pyspark.sql import functions as F
 
 from starmart import schema as S
-from starmart.sources.csv_drops import load_drops, parse_body, read_loaded, split_records
+from starmart.sources.csv_drops import BATCH_RECORDS, _parse_partition, load_drops, parse_body, read_loaded, split_records
 
 HEADER = ",".join(S.CSV_FIELDS)
 
@@ -139,3 +140,10 @@ def test_uncommitted_load_is_ignored_and_redone(spark, scratch):
     load_drops(spark, drops, target, loaded_at=t0)
     rows = read_loaded(spark, target).collect()
     assert [(r["file_path"], r["record_no"]) for r in rows] == [("a.csv", 1)]
+
+
+def test_records_leave_a_task_in_batches_of_bounded_size():
+    body = "\n".join([HEADER, *(",".join(_record(i)) for i in range(2 * BATCH_RECORDS + 1))])
+    deliveries = pa.RecordBatch.from_pylist([{"file_path": p, "received_at": dt.datetime(2025, 1, 1), "body": body} for p in "ab"])
+    sizes = [batch.num_rows for batch in _parse_partition(iter([deliveries]))]
+    assert sizes == [BATCH_RECORDS, BATCH_RECORDS, 1] * 2
