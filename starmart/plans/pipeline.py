@@ -22,7 +22,7 @@ from starmart.operators import quality as Q
 from starmart.operators import reports as R
 from starmart.operators.typing import cohort_dimension, typed_projection, typed_rows, value_rules
 from starmart.plans.versions import publish
-from starmart.session import saved
+from starmart.session import saved, small_shuffled_parts
 
 class IntegrityError(RuntimeError):
     """Raised when a built model breaks a declared constraint."""
@@ -129,8 +129,9 @@ def validate(tables: dict[str, DataFrame]) -> None:
     for name, v in model_violations(tables).items():
         rows = v.select(F.lit(name).alias("check"), F.to_json(F.struct(*v.columns)).alias("detail"))
         checks = rows if checks is None else checks.unionByName(rows)
-    failed = checks.groupBy("check").agg(
-        F.count(F.lit(1)).alias("violations"), F.min("detail").alias("example")).collect()
+    with small_shuffled_parts(checks.sparkSession):
+        failed = checks.groupBy("check").agg(
+            F.count(F.lit(1)).alias("violations"), F.min("detail").alias("example")).collect()
     if failed:
         summary = {r["check"]: (r["violations"], r["example"]) for r in failed}
         raise IntegrityError(f"model breaks {sorted(summary)}: {summary}")

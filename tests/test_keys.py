@@ -4,7 +4,9 @@ from __future__ import annotations
 
 from pyspark.sql import functions as F
 
+from starmart.operators.constraints import check_unique
 from starmart.operators.keys import total_before, with_surrogate_key
+from starmart.session import small_shuffled_parts
 
 
 def test_keys_are_dense_and_stable(spark):
@@ -36,3 +38,13 @@ def test_tune_keeps_explicit_settings(spark):
     finally:
         for k in set(unset_before) | {key}:
             spark.conf.unset(k)
+
+
+def test_small_shuffled_parts_spread_keys_over_more_tasks(spark):
+    ids = spark.range(1_000_000)
+    checks = check_unique([("t", ids, ["id"])] * 8)
+    usual = checks.select("valor").rdd.getNumPartitions()
+    before = spark.conf.get("spark.sql.adaptive.advisoryPartitionSizeInBytes")
+    with small_shuffled_parts(spark, "1m"):
+        assert checks.select("valor").rdd.getNumPartitions() > usual
+    assert spark.conf.get("spark.sql.adaptive.advisoryPartitionSizeInBytes") == before
