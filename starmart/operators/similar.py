@@ -1,65 +1,144 @@
 """The creatures most similar to each creature, by distance of their base stats.
 
 Creatures with equal stats share a profile, and only profiles are compared.
-Space is cut into cells, in rounds of growing size. A ball of radius r around
-a profile meets at most two cells of width 2r in each dimension, so a round
-joins each profile with those few cells. Once its k nearest lie within r, no
-closer one can be elsewhere, and the profile is done.
+Space is cut into blocks of about as many profiles each. A profile is first
+compared with those of its own block. The k nearest of them tell how far away
+a closer one can be at most, so only the blocks within that distance are
+searched as well. The result is exact.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from starmart.session import checkpoint_dir
+from starmart.session import checkpoint_dir, saved, ship_package
 
 STATS = ["hp", "ataque", "defensa", "ataque_especial", "defensa_especial", "velocidad"]
-#: Radius of each round.
-RADII = (8, 12, 18, 27, 40, 60, 90, 128)
-#: Profiles that the few profiles far from all others are compared with at last.
-REFERENCE = 4096
-
-_DISTANCE = "sqrt(" + " + ".join(f"pow(cast({s} AS double) - other.{s}, 2)" for s in STATS) + ")"
-
-
-def _nearest(pairs: DataFrame, k: int) -> DataFrame:
-    """The k nearest other profiles of each profile, as ``near``, from pairs with a struct ``other``."""
-    pairs = pairs.withColumn("distance", F.expr(_DISTANCE)).where("distance > 0")
-    order = Window.partitionBy(*STATS).orderBy("distance", *(f"other.{s}" for s in STATS))
-    # Spark keeps the first k rows of each profile before it shuffles.
-    ranked = pairs.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k)
-    return ranked.groupBy(*STATS).agg(F.array_sort(F.collect_list(F.struct("distance", "other"))).alias("near"))
+#: Profiles in a block, on average.
+BLOCK = 2048
+#: Reference profiles for each block, chosen by hash, that tell where to cut.
+REFERENCE = 32
+#: Halvings of space at most, so that the reference profiles have a bounded number.
+MOST_HALVINGS = 13
+#: Distances that a task holds at once.
+_AT_ONCE = 1 << 18
+
+_PROFILE = ", ".join(f"{s} bigint" for s in STATS)
+_NEAR = f"struct<distance: double, other: struct<{_PROFILE.replace(' ', ': ').replace(',:', ',')}>>"
+
+
+class Blocks:
+    """Space halved again and again, each time at the median of the reference
+    profiles inside and across the stat in which they differ most."""
+
+    def __init__(self, reference: np.ndarray, halvings: int) -> None:
+        inside, low, high = [reference], [np.full(len(STATS), -np.inf)], [np.full(len(STATS), np.inf)]
+        self.halvings, self.cuts = halvings, []
+        for node in range(2**halvings - 1):
+            rows, axis, cut = inside[node], 0, 0.0
+            if len(rows):
+                axis = int(np.ptp(rows, axis=0).argmax())
+                cut = float(np.floor(np.median(rows[:, axis])))
+            self.cuts.append((axis, cut))
+            upper = rows[:, axis] > cut
+            inside += [rows[~upper], rows[upper]]
+            below, above = high[node].copy(), low[node].copy()
+            below[axis], above[axis] = min(below[axis], cut), max(above[axis], cut)
+            low += [low[node], above]
+            high += [below, high[node]]
+        self.low, self.high = np.array(low[-(2**halvings):]), np.array(high[-(2**halvings):])
+
+    def of(self, profiles: np.ndarray) -> np.ndarray:
+        """The block that each profile lies in."""
+        node = np.zeros(len(profiles), np.int64)
+        axes, cuts = (np.array(x) for x in zip(*self.cuts)) if self.cuts else (None, None)
+        for _ in range(self.halvings):
+            node = 2 * node + 1 + (profiles[np.arange(len(node)), axes[node]] > cuts[node])
+        return node - (2**self.halvings - 1)
+
+    def within(self, profiles: np.ndarray, radius: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """Pairs of a profile and a block that is closer to it than its radius."""
+        for at, squares in _in_turns(profiles, len(self.low), lambda x, k: np.maximum(
+                np.maximum(self.low[:, k] - x, x - self.high[:, k]), 0)):
+            rows, blocks = np.nonzero(squares < radius[at: at + len(squares), None] ** 2)
+            yield rows + at, blocks
+
+
+def _in_turns(profiles: np.ndarray, width: int, gap) -> Iterator[tuple[int, np.ndarray]]:
+    """Sums of squares of ``gap`` over all stats, for a few profiles at a time."""
+    step = max(1, _AT_ONCE // max(1, width))
+    for at in range(0, len(profiles), step):
+        yield at, sum(gap(profiles[at: at + step, k, None], k) ** 2 for k in range(len(STATS)))
+
+
+def _numbers(table: pa.Table | pa.RecordBatch) -> np.ndarray:
+    return np.stack([table.column(s).to_numpy() for s in STATS], 1).astype(np.float64)
+
+
+def _columns(profiles: np.ndarray) -> list[pa.Array]:
+    return [pa.array(profiles[:, k].astype(np.int64)) for k in range(len(STATS))]
+
+
+def _near(squares: np.ndarray, others: np.ndarray) -> pa.Array:
+    return pa.StructArray.from_arrays(
+        [pa.array(np.sqrt(squares)), pa.StructArray.from_arrays(_columns(others), STATS)], ["distance", "other"])
 
 
 def nearest_profiles(profiles: DataFrame, k: int) -> DataFrame:
-    """The distinct rows of ``STATS`` with their k nearest others (fewer if there are fewer).
-
-    Exact but for profiles with fewer than k others within the largest radius:
-    these are compared with ``REFERENCE`` profiles chosen by hash.
-    """
-    checkpoint_dir(profiles.sparkSession)
-    other, waiting, done = F.struct(*STATS).alias("other"), profiles, None
-    for radius in RADII:
-        width = 2 * radius
-
-        def cell(shift: int):
-            return [F.floor((F.col(s).cast("bigint") + shift) / width) for s in STATS]
-
-        near_cells = waiting
-        for s, low, high in zip(STATS, cell(-radius), cell(radius)):
-            near_cells = near_cells.withColumn(f"cell_{s}", F.explode(F.array_distinct(F.array(low, high))))
-        cells = profiles.select(other, *(c.alias(f"cell_{s}") for s, c in zip(STATS, cell(0))))
-        found = _nearest(near_cells.join(cells, [f"cell_{s}" for s in STATS]), k)
-        found = waiting.join(found, STATS, "left").withColumn(
-            "exact", F.coalesce((F.size("near") == k) & (F.element_at("near", -1)["distance"] <= radius), F.lit(False)))
-        found = found.checkpoint()
-        ready = found.where("exact").select(*STATS, "near")
-        done = ready if done is None else done.unionByName(ready)
-        waiting = found.where("not exact").select(*STATS)
-    # A table of bounded size, so it may be sent to every task.
-    reference = F.broadcast(profiles.orderBy(F.xxhash64(*STATS)).limit(REFERENCE).select(other))
-    return done.unionByName(_nearest(waiting.join(reference, F.lit(True)), k))
+    """The distinct rows of ``STATS`` with their k nearest others as ``near`` (fewer if there are fewer)."""
+    spark = profiles.sparkSession
+    ship_package(spark)
+    halvings = min(MOST_HALVINGS, max(0, int(np.ceil(np.log2(max(1, profiles.count()) / BLOCK)))))
+    reference = profiles.orderBy(F.xxhash64(*STATS)).limit(REFERENCE * 2**halvings).toArrow()
+    blocks = spark.sparkContext.broadcast(Blocks(_numbers(reference), halvings))
+
+    def place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(blocks.value.of(_numbers(batch)))], names=[*STATS, "block"])
+
+    def compare_inside(group: pa.Table) -> pa.Table:
+        points, found, squares_found = _numbers(group), [], []
+        most = min(k, len(points) - 1)
+        for at, squares in _in_turns(points, len(points), lambda x, j: x - points[:, j]):
+            rows = np.arange(len(squares))
+            squares[rows, rows + at] = np.inf
+            nearest = np.argpartition(squares, max(0, most - 1), axis=1)[:, :most]
+            found.append(nearest)
+            squares_found.append(squares[rows[:, None], nearest])
+        found, squares = np.concatenate(found), np.concatenate(squares_found)
+        radius = np.sqrt(squares.max(axis=1)) if most == k else np.full(len(points), np.inf)
+        near = pa.ListArray.from_arrays(pa.array(np.arange(len(points) + 1, dtype=np.int32) * most), _near(squares.ravel(), points[found.ravel()]))
+        return pa.Table.from_arrays([*_columns(points), group.column("block"), pa.array(radius), near], names=[*STATS, "block", "radius", "near"])
+
+    def reach(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            points, radius, own = _numbers(batch), batch.column("radius").to_numpy(), batch.column("block").to_numpy()
+            for rows, others in blocks.value.within(points, radius):
+                rows, others = rows[others != own[rows]], others[others != own[rows]]
+                yield pa.RecordBatch.from_arrays([*_columns(points[rows]), pa.array(others), pa.array(radius[rows])], names=[*STATS, "block", "radius"])
+
+    def compare_across(seekers: pa.Table, group: pa.Table) -> pa.Table:
+        from_, points, radius = _numbers(seekers), _numbers(group), seekers.column("radius").to_numpy()
+        parts = [(np.zeros(0, np.int64), np.zeros(0, np.int64), np.zeros(0))]
+        for at, squares in _in_turns(from_, len(points), lambda x, j: x - points[:, j]):
+            rows, others = np.nonzero(squares < radius[at: at + len(squares), None] ** 2)
+            parts.append((rows + at, others, squares[rows, others]))
+        rows, others, squares = (np.concatenate(x) for x in zip(*parts))
+        return pa.Table.from_arrays([*_columns(from_[rows]), _near(squares, points[others])], names=[*STATS, "n"])
+
+    placed = saved(profiles.select(*(F.col(s).cast("bigint").alias(s) for s in STATS)).mapInArrow(
+        place, f"{_PROFILE}, block bigint"), "profile-blocks")
+    inside = saved(placed.groupBy("block").applyInArrow(
+        compare_inside, f"{_PROFILE}, block bigint, radius double, near array<{_NEAR}>"), "near-inside")
+    seekers = inside.select(*STATS, "block", "radius").mapInArrow(reach, f"{_PROFILE}, block bigint, radius double")
+    across = seekers.groupBy("block").cogroup(placed.groupBy("block")).applyInArrow(compare_across, f"{_PROFILE}, n {_NEAR}")
+    found = inside.select(*STATS, F.explode_outer("near").alias("n")).unionByName(across)
+    return found.groupBy(*STATS).agg(F.slice(F.array_sort(F.collect_list("n")), 1, k).alias("near"))
 
 
 def similar_creatures(creatures: DataFrame, k: int = 5) -> DataFrame:
@@ -67,7 +146,8 @@ def similar_creatures(creatures: DataFrame, k: int = 5) -> DataFrame:
 
     ``creatures`` has a unique raw_id and the six stats, none of them NULL.
     """
-    creatures = creatures.select("raw_id", *STATS)
+    checkpoint_dir(creatures.sparkSession)
+    creatures = creatures.select("raw_id", *(F.col(s).cast("bigint").alias(s) for s in STATS))
     first = Window.partitionBy(*STATS).orderBy("raw_id")
     # One member more than needed, since a creature isn't similar to itself.
     members = creatures.withColumn("rank", F.row_number().over(first)).where(F.col("rank") <= k + 1).groupBy(*STATS).agg(

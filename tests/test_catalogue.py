@@ -44,6 +44,15 @@ def test_similar_creatures_match_brute_force(spark, sf0001, monkeypatch):
     check_nearest(few, similar_creatures(spark.createDataFrame(few, schema)).collect())
 
 
+def test_similar_creatures_in_other_blocks_are_found(spark, monkeypatch):
+    # Made up: dense and sparse regions, cut into many blocks.
+    monkeypatch.setattr("starmart.operators.similar.BLOCK", 40)
+    rnd = random.Random(5)
+    rows = [(i, *(int(rnd.gauss(80, 8 if i % 3 else 60)) for _ in STATS)) for i in range(1500)]
+    schema = "raw_id long, " + ", ".join(f"{s} int" for s in STATS)
+    check_nearest(rows, similar_creatures(spark.createDataFrame(rows, schema)).collect())
+
+
 def test_history_is_the_same_in_any_batches(spark, sf0001, scratch):
     records = accepted(jobs._typed(spark, sf0001)).select(*KEY, "raw_id", "fecha_carga", *VALUES).cache()
     whole = sorted(map(tuple, jobs.catalogue_history(spark, sf0001).collect()), key=str)
