@@ -9,7 +9,7 @@ import pytest
 
 from starmart.llm.language_model import score_texts, train_language_model
 from starmart.llm.quality import judge_quality, train_quality
-from starmart.llm.toxicity import score_toxicity, train_toxicity
+from starmart.llm.toxicity import _count_evidence, score_toxicity, train_toxicity
 
 ODD = [(9001, None), (9002, ""), (9003, " \n "), (9004, "word"), (9004, "word")]
 
@@ -36,6 +36,13 @@ def test_toxicity_on_held_out_rows(spark):
     assert len(odd) == 5 and all(0 <= r["score"] < 0.5 for r in odd)
 
 
+def test_every_labelled_text_counts_as_evidence(spark):
+    rows = spark.range(10_000).selectExpr("id", "cast(id % 4 = 0 AS int) AS label", "array(7L, 7L, 8L + id % 2) AS words")
+    texts_with, texts = _count_evidence(rows)
+    assert texts.tolist() == [7500, 2500]
+    assert texts_with[:, [7, 8, 9]].tolist() == [[7500, 2500, 5000], [2500, 2500, 0]]
+
+
 def test_quality_on_held_out_rows(spark):
     rows, df = labelled(spark, 900, lambda words, draw: " ".join(w + "$$$" if i % 2 else w for i, w in enumerate(words)))
     model = train_quality(df.select("id", "text"), df.where("id < 600").selectExpr("id", "1 - bad as good"), "good")
