@@ -61,11 +61,11 @@ class Blocks:
             node = 2 * node + 1 + (profiles[np.arange(len(node)), axes[node]] > cuts[node])
         return node - (2**self.halvings - 1)
 
-    def within(self, profiles: np.ndarray, radius: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-        """Pairs of a profile and a block that is closer to it than its radius."""
+    def within(self, profiles: np.ndarray, reach: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """Pairs of a profile and a block no farther from it than its reach, a squared distance."""
         for at, squares in _in_turns(profiles, len(self.low), lambda x, k: np.maximum(
                 np.maximum(self.low[:, k] - x, x - self.high[:, k]), 0)):
-            rows, blocks = np.nonzero(squares < radius[at: at + len(squares), None] ** 2)
+            rows, blocks = np.nonzero(squares <= reach[at: at + len(squares), None])
             yield rows + at, blocks
 
 
@@ -102,31 +102,35 @@ def nearest_profiles(profiles: DataFrame, k: int) -> DataFrame:
             yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(blocks.value.of(_numbers(batch)))], names=[*STATS, "block"])
 
     def compare_inside(group: pa.Table) -> pa.Table:
-        points, found, squares_found = _numbers(group), [], []
-        most = min(k, len(points) - 1)
+        points = _numbers(group)
+        most, reach, counts, parts = min(k, len(points) - 1), [], [], []
         for at, squares in _in_turns(points, len(points), lambda x, j: x - points[:, j]):
-            rows = np.arange(len(squares))
-            squares[rows, rows + at] = np.inf
-            nearest = np.argpartition(squares, max(0, most - 1), axis=1)[:, :most]
-            found.append(nearest)
-            squares_found.append(squares[rows[:, None], nearest])
-        found, squares = np.concatenate(found), np.concatenate(squares_found)
-        radius = np.sqrt(squares.max(axis=1)) if most == k else np.full(len(points), np.inf)
-        near = pa.ListArray.from_arrays(pa.array(np.arange(len(points) + 1, dtype=np.int32) * most), _near(squares.ravel(), points[found.ravel()]))
-        return pa.Table.from_arrays([*_columns(points), group.column("block"), pa.array(radius), near], names=[*STATS, "block", "radius", "near"])
-
-    def reach(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            own = np.arange(len(squares))
+            squares[own, own + at] = np.inf
+            # Of equally near profiles all are kept, so that the choice doesn't depend on the blocks.
+            last = np.partition(squares, most - 1, axis=1)[:, most - 1] if most else np.full(len(squares), -1.0)
+            rows, others = np.nonzero(squares <= last[:, None])
+            counts.append(np.bincount(rows, minlength=len(squares)))
+            parts.append((others, squares[rows, others]))
+            reach.append(last if most == k else np.full(len(squares), np.inf))
+        others, squares = (np.concatenate(x) for x in zip(*parts))
+        offsets = np.concatenate([[0], np.cumsum(np.concatenate(counts))]).astype(np.int32)
+        near = pa.ListArray.from_arrays(pa.array(offsets), _near(squares, points[others]))
+        return pa.Table.from_arrays([*_columns(points), group.column("block"), pa.array(np.concatenate(reach)), near],
+                                    names=[*STATS, "block", "reach", "near"])
+
+    def seek(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            points, radius, own = _numbers(batch), batch.column("radius").to_numpy(), batch.column("block").to_numpy()
-            for rows, others in blocks.value.within(points, radius):
+            points, reach, own = _numbers(batch), batch.column("reach").to_numpy(), batch.column("block").to_numpy()
+            for rows, others in blocks.value.within(points, reach):
                 rows, others = rows[others != own[rows]], others[others != own[rows]]
-                yield pa.RecordBatch.from_arrays([*_columns(points[rows]), pa.array(others), pa.array(radius[rows])], names=[*STATS, "block", "radius"])
+                yield pa.RecordBatch.from_arrays([*_columns(points[rows]), pa.array(others), pa.array(reach[rows])], names=[*STATS, "block", "reach"])
 
     def compare_across(seekers: pa.Table, group: pa.Table) -> pa.Table:
-        from_, points, radius = _numbers(seekers), _numbers(group), seekers.column("radius").to_numpy()
+        from_, points, reach = _numbers(seekers), _numbers(group), seekers.column("reach").to_numpy()
         parts = [(np.zeros(0, np.int64), np.zeros(0, np.int64), np.zeros(0))]
         for at, squares in _in_turns(from_, len(points), lambda x, j: x - points[:, j]):
-            rows, others = np.nonzero(squares < radius[at: at + len(squares), None] ** 2)
+            rows, others = np.nonzero(squares <= reach[at: at + len(squares), None])
             parts.append((rows + at, others, squares[rows, others]))
         rows, others, squares = (np.concatenate(x) for x in zip(*parts))
         return pa.Table.from_arrays([*_columns(from_[rows]), _near(squares, points[others])], names=[*STATS, "n"])
@@ -134,8 +138,8 @@ def nearest_profiles(profiles: DataFrame, k: int) -> DataFrame:
     placed = saved(profiles.select(*(F.col(s).cast("bigint").alias(s) for s in STATS)).mapInArrow(
         place, f"{_PROFILE}, block bigint"), "profile-blocks")
     inside = saved(placed.groupBy("block").applyInArrow(
-        compare_inside, f"{_PROFILE}, block bigint, radius double, near array<{_NEAR}>"), "near-inside")
-    seekers = inside.select(*STATS, "block", "radius").mapInArrow(reach, f"{_PROFILE}, block bigint, radius double")
+        compare_inside, f"{_PROFILE}, block bigint, reach double, near array<{_NEAR}>"), "near-inside")
+    seekers = inside.select(*STATS, "block", "reach").mapInArrow(seek, f"{_PROFILE}, block bigint, reach double")
     across = seekers.groupBy("block").cogroup(placed.groupBy("block")).applyInArrow(compare_across, f"{_PROFILE}, n {_NEAR}")
     found = inside.select(*STATS, F.explode_outer("near").alias("n")).unionByName(across)
     return found.groupBy(*STATS).agg(F.slice(F.array_sort(F.collect_list("n")), 1, k).alias("near"))
