@@ -41,7 +41,7 @@ def test_tune_keeps_explicit_settings(spark):
 
 
 def test_small_shuffled_parts_spread_keys_over_more_tasks(spark):
-    ids = spark.range(1_000_000)
+    ids = spark.range(1_000_000).selectExpr("id * 7919 % 1000003 AS id")
     checks = check_unique([("t", ids, ["id"])] * 8)
     usual = checks.select("valor").rdd.getNumPartitions()
     before = spark.conf.get("spark.sql.adaptive.advisoryPartitionSizeInBytes")
