@@ -6,6 +6,7 @@ from __future__ import annotations
 import pytest
 
 from starmart import jobs
+from starmart.operators.constraints import unique_violations
 
 REPORTS = ["overall_summary", "power_by_category", "power_by_cohort", "top_ranked_per_cohort", "top_with_roles",
            "above_mean", "cohort_share", "duplicate_rows", "category_summary", "tag_cooccurrence", "band_by_cohort"]
@@ -83,3 +84,11 @@ def test_dimensions_are_not_forced_into_a_broadcast(spark):
         assert [tuple(r) for r in bridge.collect()] == [(1, 7, False)]
     finally:
         spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+
+
+def test_keys_are_shuffled_before_they_are_counted(spark):
+    keys = spark.createDataFrame([(1, "a"), (1, "a"), (1, "b"), (2, None), (2, None)], "k int, v string")
+    repeated = unique_violations("t", keys, ["k", "v"])
+    before_shuffle = _plan(repeated).split("Exchange hashpartitioning")[1:]
+    assert len(before_shuffle) == 1 and "Aggregate" not in before_shuffle[0]
+    assert [tuple(r) for r in repeated.collect()] == [("t", "k,v", "1|a", 2)]
