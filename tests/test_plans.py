@@ -6,7 +6,7 @@ from __future__ import annotations
 import pytest
 
 from starmart import jobs
-from starmart.operators.constraints import unique_violations
+from starmart.operators.constraints import foreign_key_violations, unique_violations
 
 REPORTS = ["overall_summary", "power_by_category", "power_by_cohort", "top_ranked_per_cohort", "top_with_roles",
            "above_mean", "cohort_share", "duplicate_rows", "category_summary", "tag_cooccurrence", "band_by_cohort"]
@@ -92,3 +92,11 @@ def test_keys_are_shuffled_before_they_are_counted(spark):
     before_shuffle = _plan(repeated).split("Exchange hashpartitioning")[1:]
     assert len(before_shuffle) == 1 and "Aggregate" not in before_shuffle[0]
     assert [tuple(r) for r in repeated.collect()] == [("t", "k,v", "1|a", 2)]
+
+
+def test_foreign_keys_are_compared_without_grouping_the_parent(spark):
+    child = spark.createDataFrame([(1,), (2,), (None,)], "fk int")
+    parent = spark.createDataFrame([(1,), (1,), (None,)], "k int")
+    missing = foreign_key_violations(child, "fk", parent, "k")
+    assert "Aggregate" not in _plan(missing)
+    assert [tuple(r) for r in missing.collect()] == [(2,)]
