@@ -7,6 +7,7 @@ import datetime as dt
 import pytest
 from pyspark.sql import functions as F
 
+from starmart import jobs
 from starmart import schema as S
 from starmart.plans import pipeline as P
 from starmart.plans import refreshes
@@ -66,6 +67,22 @@ def test_loaded_ids_lie_beyond_staged_ids_of_any_size(spark, tables, scratch, sh
     assert min(r["raw_id"] for r in read_loaded(spark, f"{scratch}/landing").collect()) > shift + 7
 
 
+@pytest.fixture()
+def large_ids(tables, scratch):
+    """A folder with the input tables: staged ids beyond 2^40, and one delivery."""
+    stage, drops, seed = tables
+    stage.withColumn("raw_id", F.col("raw_id") + (1 << 40)).write.parquet(f"{scratch}/dex_stage.parquet")
+    drops.where("file_path = 'b.csv'").write.parquet(f"{scratch}/dex_csv_drops.parquet")
+    seed.write.parquet(f"{scratch}/generation_seed.parquet")
+    return scratch
+
+
+def test_versions_are_published_and_restored_with_large_staged_ids(spark, large_ids):
+    seen = jobs.restore_previous_version(spark, large_ids).where(F.col("tabla") == S.STAGE_TABLE)
+    assert sorted(tuple(r) for r in seen.collect()) == [
+        (1, S.STAGE_TABLE, 1, 7), (2, S.STAGE_TABLE, 2, 8), (3, S.STAGE_TABLE, 1, 7)]
+
+
 @pytest.mark.parametrize("stops_in", ["load_beside", "build_and_publish", "write_file"])
 def test_a_stopped_run_changes_nothing(spark, tables, scratch, monkeypatch, stops_in):
     real, calls = getattr(refreshes, stops_in), []
