@@ -83,6 +83,10 @@ def test_versions_are_published_and_restored_with_large_staged_ids(spark, large_
         (1, S.STAGE_TABLE, 1, 7), (2, S.STAGE_TABLE, 2, 8), (3, S.STAGE_TABLE, 1, 7)]
 
 
+def test_successive_runs_continue_beside_large_staged_ids(spark, large_ids):
+    assert sorted(tuple(r) for r in jobs.successive_refreshes(spark, large_ids).collect()) == [(1, 1, 8, 8), (2, 0, 8, 8)]
+
+
 @pytest.mark.parametrize("stops_in", ["load_beside", "build_and_publish", "write_file"])
 def test_a_stopped_run_changes_nothing(spark, tables, scratch, monkeypatch, stops_in):
     real, calls = getattr(refreshes, stops_in), []
