@@ -26,8 +26,10 @@ def keep_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame
 def keep_one_of_similar(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """The document with the smallest id of each group of near-duplicates, and
     all documents without an id."""
-    firsts = saved(similar_documents(docs, count_links=False).where("doc_id = component_id").select("doc_id"), "first-documents")
-    return docs.join(firsts, "doc_id", "left_semi").select(*docs.columns).unionByName(docs.where("doc_id is null"))
+    found = similar_documents(docs, count_links=False).where("doc_id is not null")
+    # Far fewer documents go than stay, so their ids seldom need a shuffle of the texts.
+    others = found.groupBy("doc_id").agg(F.bool_or(F.expr("doc_id = component_id")).alias("first")).where("not first")
+    return docs.join(saved(others.select("doc_id"), "later-documents"), "doc_id", "left_anti").select(*docs.columns)
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

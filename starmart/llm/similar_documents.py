@@ -8,13 +8,16 @@ reaches a threshold; linked documents form components. The search is exact.
    so they agree in at least one whole part: equal parts bring similar
    documents together, and texts that share only a passage rarely meet.
 3. Of the documents that share a part, the best connected one becomes the
-   pivot of a group. Every member is compared with its pivot only.
+   pivot of a group. Every member is compared with its pivot only. A sketch of
+   a few bits a shingle rules out most pairs, so the shingles themselves are
+   made and moved only for documents that may be linked.
 4. A token-group matrix holds the union of the shingles of each group, with
    the number of members that have each. Groups whose members are already
-   connected by links to pivots stay closed. The shingles that a member shares
-   with anyone in its group bound its similarity to all other members. Only
-   members whose bound reaches the threshold open the group, and are compared
-   with each other in pairs of blocks.
+   connected by links to pivots stay closed, and so do members whose sketches
+   rule out all links to others that they aren't connected with. The shingles
+   that a member shares with anyone in its group bound its similarity to all
+   other members. Only members whose bound reaches the threshold open the
+   group, and are compared with each other in pairs of blocks.
 5. All links lie within components. To count them, every two sets of a
    component are compared; large components are dealt out as pairs of blocks.
 """
@@ -42,6 +45,8 @@ BLOCK_SETS, BLOCK_SHINGLES = 1024, 1 << 20
 MATRIX_TURNS = 4
 #: Cells of the token-set matrix that a task fills at once.
 _CELLS = 1 << 22
+#: Least bits of a sketch for each shingle of its set.
+SKETCH_BITS = 2
 
 
 class Parts:
@@ -118,8 +123,23 @@ def _sets(batch: pa.RecordBatch, width: int) -> tuple[np.ndarray, np.ndarray]:
     return T.distinct_by_row(*T.shingles_of(words, width), batch.num_rows)
 
 
+def _sketches(values: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Sketches of the sets as 64-bit words, and their offsets by set.
+
+    Every shingle flips one bit, so two sketches of equal length differ in at
+    most as many bits as their sets differ in shingles. A sketch has a power of
+    two of words; its halves, combined by XOR, are the sketch of half the length.
+    """
+    sizes = np.diff(offsets)
+    words = np.where(sizes > 0, 1 << np.ceil(np.log2(np.maximum(sizes * SKETCH_BITS / 64, 1))).astype(np.int64), 0)
+    at = np.concatenate([[0], np.cumsum(words)])
+    bit = values & np.repeat((words * 64 - 1).astype(np.uint64), sizes)
+    flips = np.bincount(np.repeat(at[:-1] * 64, sizes) + bit.astype(np.int64), minlength=int(at[-1]) * 64)
+    return np.packbits((flips & 1).astype(np.uint8), bitorder="little").view("<u8"), at
+
+
 def shingle_digests(docs: DataFrame, width: int) -> DataFrame:
-    """id, size of its shingle set and two digests of the set."""
+    """id, size of its shingle set, two digests and a sketch of the set."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in T.slices(batches, "text"):
@@ -129,10 +149,10 @@ def shingle_digests(docs: DataFrame, width: int) -> DataFrame:
             sums = [np.where(sizes > 0, np.add.reduceat(x, offsets[:-1]), np.uint64(0))
                     for x in (padded, T.mix(padded + np.uint64(1)))]
             yield pa.RecordBatch.from_arrays(
-                [batch.column("id"), pa.array(sizes), *(pa.array(x.view(np.int64)) for x in sums)],
-                names=["id", "size", "digest_1", "digest_2"])
+                [batch.column("id"), pa.array(sizes), *(pa.array(x.view(np.int64)) for x in sums), T.lists(*_sketches(values, offsets)[::-1])],
+                names=["id", "size", "digest_1", "digest_2", "sketch"])
 
-    return docs.select("id", "text").mapInArrow(run, "id bigint, size bigint, digest_1 bigint, digest_2 bigint")
+    return docs.select("id", "text").mapInArrow(run, "id bigint, size bigint, digest_1 bigint, digest_2 bigint, sketch array<bigint>")
 
 
 def shingle_parts(docs: DataFrame, width: int, percent: int) -> DataFrame:
@@ -161,6 +181,56 @@ def _similar(common, size_a, size_b, percent: int):
     return common * 100 >= (size_a + size_b - common) * percent
 
 
+def _possible_pairs(pairs: DataFrame, sketches: DataFrame, percent: int) -> DataFrame:
+    """Those pairs (a, b) whose sketches allow a link."""
+    of_a, of_b = (sketches.select(F.col("id").alias(x), F.col("size").alias(f"size_{x}"), F.col("sketch").alias(f"of_{x}")) for x in "ab")
+    # Linked sets differ too little in size for sketches of more than twice the length.
+    half = "zip_with(slice({0}, 1, size({0}) div 2), slice({0}, size({0}) div 2 + 1, size({0}) div 2), (x, y) -> x ^ y)"
+    bits = "aggregate(zip_with({}, {}, (x, y) -> bit_count(x ^ y)), 0, (n, x) -> n + x)"
+    differ = F.expr(f"""CASE WHEN size(of_a) = size(of_b) THEN {bits.format('of_a', 'of_b')}
+        WHEN size(of_a) = 2 * size(of_b) THEN {bits.format(half.format('of_a'), 'of_b')}
+        WHEN size(of_b) = 2 * size(of_a) THEN {bits.format('of_a', half.format('of_b'))} END""")
+    common = (F.col("size_a") + F.col("size_b") - differ) / 2
+    return pairs.join(of_a, "a").join(of_b, "b").where(_similar(common, F.col("size_a"), F.col("size_b"), percent)).select(*pairs.columns)
+
+
+def _differing_bits(left: np.ndarray, right: np.ndarray) -> np.ndarray:
+    """In how many bits each sketch in ``left`` differs from each in ``right``; all have the same length."""
+    same = np.zeros((len(left), len(right)), np.float32)
+    step = max(1, _CELLS // (64 * max(1, len(left), len(right))))
+    for at in range(0, left.shape[1], step):
+        x, y = (1 - 2 * np.unpackbits(np.ascontiguousarray(s[:, at: at + step]).view(np.uint8), axis=1).astype(np.float32) for s in (left, right))
+        same += x @ y.T
+    return (left.shape[1] * 64 - same) / 2
+
+
+def _possible_partners(percent: int):
+    """Those members of a group whose sketches allow a link to a member of another family."""
+
+    def run(table: pa.Table) -> pa.Table:
+        table = table.combine_chunks()
+        sizes, family = table["size"].to_numpy(), table["family"].to_numpy()
+        words = pc.list_value_length(table["sketch"]).to_numpy()
+        possible, sketches = np.zeros(len(sizes), bool), {}
+        for n in np.unique(words).tolist():
+            at = np.flatnonzero(words == n)
+            own = pc.list_flatten(table["sketch"].take(pa.array(at))).to_numpy().reshape(-1, n)
+            sketches[n, n] = at, own
+            if n > 1:
+                sketches[n, n // 2] = at, own[:, : n // 2] ^ own[:, n // 2:]
+        for (_, length), (left, x) in sketches.items():
+            # Sets are compared with those that have sketches of the same or half the length.
+            right, y = sketches.get((length, length), (left[:0], x[:0]))
+            differ = _differing_bits(x, y)
+            size_a, size_b = sizes[left][:, None], sizes[right][None, :]
+            near = _similar((size_a + size_b - differ) / 2, size_a, size_b, percent) & (family[left][:, None] != family[right][None, :])
+            possible[left] |= near.any(axis=1)
+            possible[right] |= near.any(axis=0)
+        return table.select(["pivot", "id", "linked"]).filter(pa.array(possible))
+
+    return run
+
+
 def _overlaps(pairs: DataFrame, lists: DataFrame, percent: int) -> DataFrame:
     """Compare the pairs (a, b), a saved table: adds whether they are linked."""
     left = lists.select(F.col("id").alias("a"), F.col("shingles").alias("of_a"))
@@ -296,7 +366,8 @@ def similar_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
         F.when(F.col("id").isNotNull() & F.col("n").isNotNull(), F.col("n")).otherwise(1).alias("copies"))
     placed = saved(placed, "classes")
 
-    repeats = placed.where("id != rep").select("id")
+    # Saved for its size: without copies to speak of, leaving them out needs no shuffle of the parts.
+    repeats = saved(placed.where("id != rep").select("id"), "copies")
     # The parts take about as much room as the texts, so they aren't saved but made here.
     parts = shingle_parts(docs.where("id is not null"), width, percent).join(repeats, "id", "left_anti").select(
         "id", F.explode("parts").alias("part"))
@@ -311,13 +382,19 @@ def similar_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
         F.max(F.struct("weight", (-F.col("id")).alias("id"))).alias("top")).select("part", (-F.col("top.id")).alias("pivot"))
     members = saved(shared.select("id", "part").join(pivots, "part"), "part-members")
 
-    alike = saved(members.select("id").distinct(), "members")
-    lists = saved(shingle_lists(docs.join(alike, "id", "left_semi"), width), "shingle-lists")
     stars = saved(members.where("id != pivot").select(F.col("id").alias("a"), F.col("pivot").alias("b")).distinct(), "star-pairs")
-    stars = saved(_overlaps(stars, lists, percent), "stars")
-
-    families = saved(connected_components(stars.where("linked").select("a", "b")), "star-families")
-    links = stars.where("linked").select("a", "b").unionByName(_links_in_open_groups(stars, families, lists, percent))
+    sketches = sets.where("size > 0 and id is not null").select("id", "size", "sketch")
+    near = saved(_possible_pairs(stars, sketches, percent), "possible-stars")
+    alike = saved(near.select(F.explode(F.array("a", "b")).alias("id")).distinct(), "members")
+    lists = saved(shingle_lists(docs.join(alike, "id", "left_semi"), width), "shingle-lists")
+    links = saved(_overlaps(near, lists, percent).where("linked").select("a", "b"), "star-links")
+
+    families = saved(connected_components(links), "star-families")
+    inside = _open_groups(stars, families, sketches, percent)
+    # Few members of open groups have no list yet.
+    others = saved(inside.select("id").distinct().join(alike, "id", "left_anti"), "other-members")
+    lists = lists.unionByName(saved(shingle_lists(docs.join(others, "id", "left_semi"), width), "other-lists"))
+    links = links.unionByName(_links_in_open_groups(inside, lists, percent))
     joined = connected_components(saved(links, "links")).withColumnRenamed("node", "rep")
     n_links = []
     if count_links:
@@ -344,9 +421,9 @@ def _bounded(inside: DataFrame, lists: DataFrame, percent: int) -> DataFrame:
     return bounded.where(_similar(F.col("common"), F.col("size"), F.col("common"), percent)).select("pivot", "id", "size", "linked")
 
 
-def _links_in_open_groups(stars: DataFrame, families: DataFrame, lists: DataFrame, percent: int) -> DataFrame:
-    """Links (a, b) that connect those members of one group that links to pivots
-    don't connect and that the token-group matrix can't rule out."""
+def _open_groups(stars: DataFrame, families: DataFrame, sketches: DataFrame, percent: int) -> DataFrame:
+    """pivot, id and whether the member is ``linked`` to the pivot, directly or
+    not, of all members that may have links which connect families."""
     inside = stars.select(F.col("b").alias("pivot"), F.col("a").alias("id")).unionByName(
         stars.select(F.col("b").alias("pivot"), F.col("b").alias("id")).distinct())
     inside = saved(inside.join(families.withColumnRenamed("node", "id"), "id", "left").select(
@@ -355,12 +432,21 @@ def _links_in_open_groups(stars: DataFrame, families: DataFrame, lists: DataFram
     groups = inside.groupBy("pivot").agg(
         F.count("*").alias("n"), F.min("family").alias("low"), F.max("family").alias("high"),
         F.max(F.when(F.col("id") == F.col("pivot"), F.col("family"))).alias("home")).where("n > 2 and low < high")
-    inside = inside.join(groups.select("pivot", "home"), "pivot").select(
-        "pivot", "id", "family", (F.col("family") == F.col("home")).alias("linked"))
-    inside, bounded = saved(inside, "open-groups"), None
+    # The pivot has been compared with all members.
+    inside = saved(inside.where("id != pivot").join(groups.select("pivot", "home", "n"), "pivot").select(
+        "pivot", "id", "family", (F.col("family") == F.col("home")).alias("linked"), "n"), "unconnected-groups")
+    # Comparing all sketches of a group takes the square of its size, so larger groups go to the matrix whole.
+    small = inside.where(F.col("n") <= BLOCK_SETS).join(sketches, "id").groupBy("pivot").applyInArrow(
+        _possible_partners(percent), "pivot bigint, id bigint, linked boolean")
+    return saved(small.unionByName(inside.where(F.col("n") > BLOCK_SETS).select("pivot", "id", "linked")), "open-groups")
+
+
+def _links_in_open_groups(inside: DataFrame, lists: DataFrame, percent: int) -> DataFrame:
+    """Links (a, b) that connect those members of one group that links to pivots
+    don't connect and that the token-group matrix can't rule out."""
+    bounded = None
     for turn in range(MATRIX_TURNS):
         own = saved(_bounded(inside.where(F.pmod(F.xxhash64("pivot"), F.lit(MATRIX_TURNS)) == turn), lists, percent), "open-members")
         bounded = own if bounded is None else bounded.unionByName(own)
-    # The pivot has been compared with all members.
-    dealt = _dealt(bounded.where("id != pivot").select("pivot", "id", "size", "linked"), "pivot")
+    dealt = _dealt(bounded, "pivot")
     return dealt.join(lists, "id").groupBy("pivot", "low", "high").applyInArrow(_connecting_links(percent), "a bigint, b bigint")

@@ -5,7 +5,8 @@ import random
 import numpy as np
 import pytest
 
-from starmart.llm.similar_documents import Parts, similar_documents
+from starmart.llm import tables
+from starmart.llm.similar_documents import Parts, _sketches, similar_documents
 
 SCHEMA = "doc_id bigint, text string, id bigint, part string, size int"
 
@@ -83,3 +84,39 @@ def test_links_across_blocks(spark, monkeypatch):
 
 def test_empty_table(spark):
     assert similar_documents(spark.createDataFrame([], SCHEMA)).collect() == []
+
+
+def test_sketches_rule_out_unlike_sets_only():
+    draw = np.random.default_rng(5)
+    near_kept = far_kept = 0
+    for size in (1, 5, 31, 33, 60, 64, 70, 300, 1100):
+        for _ in range(20):
+            a = np.unique(draw.integers(0, 2**64, size, np.uint64))
+            for changed in (size // 10, size // 2):
+                b = np.concatenate([a[changed:], draw.integers(0, 2**64, changed, np.uint64)])
+                words, at = _sketches(np.concatenate([a, b]), np.array([0, len(a), len(a) + len(b)]))
+                differ = np.bitwise_count(words[: at[1]] ^ words[at[1]:]).sum()
+                assert differ <= 2 * changed
+                if size >= 60:
+                    possible = (len(a) + len(b) - differ) / 2 * 100 >= 80 * (len(a) + len(b) + differ) / 2
+                    near_kept += possible and changed == size // 10
+                    far_kept += possible and changed == size // 2
+    assert near_kept == 100 and far_kept == 0
+
+
+def test_shared_passages_alone_make_no_shingle_lists(spark, monkeypatch):
+    """Made-up texts: half of each is the same, so they meet in parts but none are alike."""
+    draw, kept = random.Random(4), {}
+    words = [f"w{i}" for i in range(3000)]
+    passage = draw.choices(words, k=150)
+    rows = [(i, " ".join(passage + draw.choices(words, k=150))) for i in range(30)]
+
+    def saved(df, name):
+        kept[name] = tables.saved(df, name)
+        return kept[name]
+
+    monkeypatch.setattr("starmart.llm.similar_documents.saved", saved)
+    found = similar_documents(spark.createDataFrame(rows, "doc_id bigint, text string"))
+    assert [r["component_id"] for r in found.orderBy("doc_id").collect()] == list(range(30))
+    assert kept["star-pairs"].count() > 20
+    assert kept["shingle-lists"].count() == kept["other-lists"].count() == 0
